@@ -12,13 +12,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import reports, star
+from marketlake.operators import analytics, approx, history, learning, quality, reports, star
 from marketlake.operators.checks import check_unique
+from marketlake.operators.curated import zip_centroid
 from marketlake.plans import pipeline
 from marketlake.plans.pipeline import Tables
 from marketlake.plans.store import LayerStore
 from marketlake.settings import work_root
-from marketlake.sources.tables import SOURCE_SCHEMAS, read_source
+from marketlake.sources.tables import HISTORY_FILES, SOURCE_FILES, SOURCE_SCHEMAS, read_source, read_table
 
 
 def warehouse_root(spark: SparkSession, folder: str) -> str:
@@ -242,4 +243,228 @@ def latest_published(spark: SparkSession, folder: str, layer: str, table: str) -
     return _store(spark, folder).read(layer, table)
 
 
+# -- analyses ------------------------------------------------------------------
+
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.seller_scorecard(t.processed("order_items"), t.processed("orders"), t.processed("order_reviews"))
+
+
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.category_monthly_revenue(t.order_items_enriched, t.orders_enriched)
+
+
+def state_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.state_monthly_revenue(t.order_items_enriched, t.orders_enriched)
+
+
+def payment_type_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.payment_type_mix_monthly(t.processed("order_payments"), t.processed("orders"))
+
+
+def installment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.installment_distribution(Tables(spark, folder).processed("order_payments"))
+
+
+def delivery_delay_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.delivery_delay_by_state(t.processed("orders"), t.processed("customers"))
+
+
+def seller_customer_state_flows(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.seller_customer_state_flows(t.order_items_enriched, t.orders_enriched)
+
+
+def freight_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.freight_share_by_category(Tables(spark, folder).order_items_enriched)
+
+
+def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.review_score_by_delay(t.processed("orders"), t.processed("order_reviews"))
+
+
+def repeat_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.repeat_customers(Tables(spark, folder).orders_enriched)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_cohort_retention(Tables(spark, folder).orders_enriched)
+
+
+def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.order_status_funnel(Tables(spark, folder).processed("orders"))
+
+
+def cumulative_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cumulative_monthly_revenue(monthly_revenue(spark, folder))
+
+
+def category_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_revenue_growth(category_monthly_revenue(spark, folder))
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_customers(Tables(spark, folder).orders_enriched)
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products(Tables(spark, folder).order_items_enriched)
+
+
+def seller_customer_distance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.seller_customer_distance(
+        t.order_items_enriched, t.orders_enriched, t.processed("sellers"), zip_centroid(t.processed("geolocation"))
+    )
+
+
+def estimated_vs_actual_delivery_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.estimated_vs_actual_delivery_monthly(Tables(spark, folder).processed("orders"))
+
+
+def seller_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.seller_daily_sales(t.processed("order_items"), t.processed("orders"))
+
+
+def category_pairs_in_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_pairs_in_orders(Tables(spark, folder).order_items_enriched)
+
+
+# -- data quality ----------------------------------------------------------------
+
+
+def _given_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    names = list(SOURCE_FILES.values()) + list(HISTORY_FILES)
+    return {name: read_table(spark, folder, name) for name in names}
+
+
+def source_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.source_null_profile(_given_tables(spark, folder))
+
+
+def source_duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.source_duplicate_summary(_given_tables(spark, folder))
+
+
+def rejected_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every rejected source row with its reason to a quarantine table; count them per table and reason."""
+    store = _store(spark, folder)
+    frames = [
+        quality.rejected_rows(read_source(spark, folder, name), name, file_name)
+        for name, file_name in SOURCE_FILES.items()
+    ]
+    rejected = frames[0]
+    for f in frames[1:]:
+        rejected = rejected.unionByName(f)
+    run_id = store.new_run_id()
+    store.write("quarantine", run_id, "rejected_rows", rejected)
+    store.publish("quarantine", run_id, ["rejected_rows"])
+    return quality.rejected_counts(store.read("quarantine", "rejected_rows", run_id))
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.orphan_references({name: t.processed(name) for name in SOURCE_SCHEMAS})
+
+
+def review_id_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.review_id_reuse(Tables(spark, folder).processed("order_reviews"))
+
+
+def customer_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_id_conflicts(Tables(spark, folder).processed("customers"))
+
+
+def payment_item_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.payment_item_reconciliation(
+        t.processed("orders"), t.processed("order_items"), t.processed("order_payments")
+    )
+
+
+def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.zip_centroids(Tables(spark, folder).processed("geolocation"))
+
+
+def untranslated_categories(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.untranslated_categories(
+        t.processed("products"), t.processed("product_category_translation"), t.processed("order_items")
+    )
+
+
+# -- history -------------------------------------------------------------------
+
+
+def order_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    return history.order_latest_state(read_table(spark, folder, "order_status_log"))
+
+
+def customer_scd2_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the batch of customer moves and publish the new dimension as a new snapshot."""
+    store = _store(spark, folder)
+    new_dim = history.scd2_apply(
+        read_table(spark, folder, "customer_versions"), read_table(spark, folder, "customer_moves")
+    )
+    run_id = store.new_run_id()
+    store.write("history", run_id, "customer_versions", new_dim)
+    store.publish("history", run_id, ["customer_versions"])
+    return store.read("history", "customer_versions", run_id)
+
+
+def customer_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return history.snapshot_as_of(read_table(spark, folder, "customer_versions"))
+
+
+def customer_version_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    new_dim = history.scd2_apply(
+        read_table(spark, folder, "customer_versions"), read_table(spark, folder, "customer_moves")
+    )
+    return history.version_problems(new_dim)
+
+
+def order_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return history.order_customer_as_of(
+        read_table(spark, folder, "order_status_log"), read_table(spark, folder, "customer_versions")
+    )
+
+
+# -- approximate -----------------------------------------------------------------
+
+
+def approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_monthly_buyers(Tables(spark, folder).orders_enriched)
+
+
+def approx_delivery_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return approx.approx_delivery_hours_quantiles(t.processed("orders"), t.processed("customers"))
+
+
+def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_sellers(Tables(spark, folder).processed("order_items"))
+
+
+# -- models --------------------------------------------------------------------
+
+
+def low_review_model(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    model_path = f"{warehouse_root(spark, folder)}/models/low_review"
+    return learning.low_review_scores(
+        t.processed("orders"), t.processed("order_reviews"), t.processed("order_items"), model_path
+    )
+
+
+def zip_region_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.zip_region_clusters(quality.zip_centroids(Tables(spark, folder).processed("geolocation")))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "hashlib"}]
