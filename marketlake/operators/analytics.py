@@ -399,3 +399,210 @@ def category_pairs_in_orders(items_enriched: DataFrame) -> DataFrame:
         F.col("category_a") < F.col("category_b")
     )
     return pairs.groupBy("category_a", "category_b").agg(F.sum("orders").cast("long").alias("order_count"))
+
+
+# SQL over the source tables stating the same results (cleaned and curated tables as CTEs).
+def _sql(body: str) -> str:
+    from marketlake.operators.curated import curated_sql
+
+    return curated_sql(body)
+
+
+_DAYS_SQL = "CAST(trunc(epoch({end} - {start}) / 86400) AS INTEGER)"
+_JOINED_SQL = "order_items_enriched i JOIN orders_enriched o ON i.order_id = o.order_id"
+
+SELLER_SCORECARD_SQL = _sql("""
+, vol AS (SELECT seller_id, count(*) AS item_rows, count(DISTINCT order_id) AS order_count,
+                 sum(price) AS revenue, sum(freight_value) AS freight_total
+          FROM c_order_items WHERE seller_id IS NOT NULL GROUP BY seller_id),
+flags AS (SELECT order_id,
+                 max(CASE WHEN order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL THEN 1 ELSE 0 END) AS d,
+                 max(CASE WHEN order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+                          AND order_delivered_customer_date <= order_estimated_delivery_date THEN 1 ELSE 0 END) AS ot
+          FROM c_orders GROUP BY order_id),
+rv AS (SELECT order_id, sum(review_score) AS s, count(review_score) AS n FROM c_order_reviews
+       WHERE order_id IS NOT NULL GROUP BY order_id),
+per AS (SELECT p.seller_id, coalesce(sum(f.d), 0) AS delivered_orders, coalesce(sum(f.ot), 0) AS on_time_orders,
+               CAST(sum(rv.s) AS DOUBLE) / sum(rv.n) AS avg_review_score
+        FROM (SELECT DISTINCT seller_id, order_id FROM c_order_items WHERE seller_id IS NOT NULL) p
+        LEFT JOIN flags f ON p.order_id = f.order_id LEFT JOIN rv ON p.order_id = rv.order_id
+        GROUP BY p.seller_id)
+SELECT v.seller_id, CAST(v.item_rows AS BIGINT) AS item_rows, CAST(v.order_count AS BIGINT) AS order_count,
+       CAST(v.revenue AS DECIMAL(28,2)) AS revenue, CAST(v.freight_total AS DECIMAL(28,2)) AS freight_total,
+       CAST(per.delivered_orders AS BIGINT) AS delivered_orders, CAST(per.on_time_orders AS BIGINT) AS on_time_orders,
+       per.avg_review_score
+FROM vol v JOIN per ON v.seller_id = per.seller_id
+""")
+
+CATEGORY_MONTHLY_REVENUE_SQL = _sql(f"""
+SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year,
+       CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month,
+       i.product_category_en AS category, CAST(count(*) AS BIGINT) AS item_rows,
+       CAST(sum(i.price) AS DECIMAL(28,2)) AS revenue
+FROM {_JOINED_SQL} WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+STATE_MONTHLY_REVENUE_SQL = _sql(f"""
+SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year,
+       CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month, o.customer_state,
+       CAST(count(DISTINCT o.order_id) AS BIGINT) AS order_count,
+       CAST(count(DISTINCT o.customer_unique_id) AS BIGINT) AS buyer_count,
+       CAST(sum(i.price) AS DECIMAL(28,2)) AS revenue
+FROM {_JOINED_SQL} WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+PAYMENT_TYPE_MIX_MONTHLY_SQL = _sql("""
+SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year,
+       CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month, p.payment_type,
+       CAST(count(*) AS BIGINT) AS payment_rows, CAST(count(DISTINCT p.order_id) AS BIGINT) AS order_count,
+       CAST(sum(p.payment_value) AS DECIMAL(28,2)) AS value_total
+FROM c_order_payments p
+JOIN (SELECT DISTINCT order_id, order_purchase_timestamp FROM c_orders
+      WHERE order_purchase_timestamp IS NOT NULL) o ON p.order_id = o.order_id
+GROUP BY 1, 2, 3
+""")
+
+INSTALLMENT_DISTRIBUTION_SQL = _sql("""
+SELECT payment_type, payment_installments, CAST(count(*) AS BIGINT) AS payment_rows,
+       CAST(sum(payment_value) AS DECIMAL(28,2)) AS value_total,
+       CAST(round(sum(payment_value) / count(*), 6) AS DECIMAL(32,6)) AS avg_value
+FROM c_order_payments GROUP BY 1, 2
+""")
+
+DELIVERY_DELAY_BY_STATE_SQL = _sql(f"""
+, t AS (SELECT DISTINCT o.order_id, c.customer_state, o.order_purchase_timestamp AS p,
+               o.order_delivered_customer_date AS d, o.order_estimated_delivery_date AS e
+        FROM c_orders o JOIN c_customers c ON o.customer_id = c.customer_id
+        WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL)
+SELECT customer_state, CAST(count(*) AS BIGINT) AS delivered_orders,
+       CAST(count(*) FILTER (WHERE d <= e) AS BIGINT) AS on_time_orders,
+       avg({_DAYS_SQL.format(end='d', start='p')}) AS avg_delivery_days,
+       avg({_DAYS_SQL.format(end='d', start='e')}) AS avg_delay_days
+FROM t GROUP BY 1
+""")
+
+SELLER_CUSTOMER_STATE_FLOWS_SQL = _sql(f"""
+SELECT i.seller_state, o.customer_state, CAST(count(*) AS BIGINT) AS item_rows,
+       CAST(sum(i.price) AS DECIMAL(28,2)) AS revenue, CAST(sum(i.freight_value) AS DECIMAL(28,2)) AS freight_total,
+       CAST(round(sum(i.freight_value) / count(i.freight_value), 6) AS DECIMAL(32,6)) AS avg_freight
+FROM {_JOINED_SQL} GROUP BY 1, 2
+""")
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = _sql("""
+SELECT product_category_en AS category, CAST(count(*) AS BIGINT) AS item_rows,
+       CAST(sum(price) AS DECIMAL(28,2)) AS price_total, CAST(sum(freight_value) AS DECIMAL(28,2)) AS freight_total,
+       CASE WHEN sum(price) + sum(freight_value) <> 0
+            THEN CAST(sum(freight_value) AS DOUBLE) / CAST(sum(price) + sum(freight_value) AS DOUBLE) END AS freight_share
+FROM order_items_enriched WHERE price IS NOT NULL AND freight_value IS NOT NULL GROUP BY 1
+""")
+
+REVIEW_SCORE_BY_DELAY_SQL = _sql(f"""
+, t AS (SELECT DISTINCT order_id, order_delivered_customer_date AS d, order_estimated_delivery_date AS e
+        FROM c_orders WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+          AND order_estimated_delivery_date IS NOT NULL)
+SELECT {_DAYS_SQL.format(end='t.d', start='t.e')} AS delay_days, CAST(count(*) AS BIGINT) AS review_rows,
+       avg(r.review_score) AS avg_score, CAST(count(*) FILTER (WHERE r.review_score <= 2) AS BIGINT) AS low_scores
+FROM t JOIN c_order_reviews r ON t.order_id = r.order_id GROUP BY 1
+""")
+
+_PERSON_SPEND_SQL = """
+SELECT customer_unique_id, sum(total_amount) AS spend
+FROM (SELECT DISTINCT customer_unique_id, order_id, total_amount FROM orders_enriched
+      WHERE customer_unique_id IS NOT NULL) GROUP BY 1
+"""
+
+REPEAT_CUSTOMERS_SQL = _sql(f"""
+, spend AS ({_PERSON_SPEND_SQL})
+SELECT a.customer_unique_id, CAST(a.order_count AS BIGINT) AS order_count,
+       CAST(a.customer_id_count AS BIGINT) AS customer_id_count, CAST(s.spend AS DECIMAL(38,2)) AS spend,
+       a.first_purchase, a.last_purchase
+FROM (SELECT customer_unique_id, count(DISTINCT order_id) AS order_count,
+             count(DISTINCT customer_id) AS customer_id_count,
+             min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase
+      FROM orders_enriched WHERE customer_unique_id IS NOT NULL GROUP BY 1) a
+JOIN spend s ON a.customer_unique_id = s.customer_unique_id
+WHERE a.order_count >= 2
+""")
+
+CUSTOMER_COHORT_RETENTION_SQL = _sql("""
+, pm AS (SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS m
+         FROM orders_enriched WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL),
+co AS (SELECT customer_unique_id, min(m) AS cohort_month FROM pm GROUP BY 1),
+sz AS (SELECT cohort_month, count(*) AS cohort_size FROM co GROUP BY 1)
+SELECT co.cohort_month,
+       CAST((year(pm.m) - year(co.cohort_month)) * 12 + month(pm.m) - month(co.cohort_month) AS INTEGER) AS month_offset,
+       CAST(count(*) AS BIGINT) AS active_buyers, CAST(any_value(sz.cohort_size) AS BIGINT) AS cohort_size
+FROM pm JOIN co ON pm.customer_unique_id = co.customer_unique_id JOIN sz ON co.cohort_month = sz.cohort_month
+GROUP BY 1, 2
+""")
+
+ORDER_STATUS_FUNNEL_SQL = _sql("""
+SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year, CAST(month(order_purchase_timestamp) AS INTEGER) AS month,
+       order_status, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count
+FROM c_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+_PERSON_ORDERS_SQL = """
+SELECT customer_unique_id, count(DISTINCT order_id) AS order_count FROM orders_enriched
+WHERE customer_unique_id IS NOT NULL GROUP BY 1
+"""
+
+TOP_CUSTOMERS_SQL = _sql(f"""
+, spend AS ({_PERSON_SPEND_SQL}), po AS ({_PERSON_ORDERS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY s.spend DESC, s.customer_unique_id) AS INTEGER) AS rank_no,
+       s.customer_unique_id, CAST(s.spend AS DECIMAL(38,2)) AS spend, CAST(po.order_count AS BIGINT) AS order_count
+FROM spend s JOIN po ON s.customer_unique_id = po.customer_unique_id
+WHERE s.spend IS NOT NULL ORDER BY rank_no LIMIT 100
+""")
+
+TOP_PRODUCTS_SQL = _sql("""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank_no, product_id, category,
+       item_rows, revenue
+FROM (SELECT product_id, max(product_category_en) AS category, CAST(count(*) AS BIGINT) AS item_rows,
+             CAST(sum(price) AS DECIMAL(28,2)) AS revenue
+      FROM order_items_enriched WHERE product_id IS NOT NULL GROUP BY 1) p
+WHERE revenue IS NOT NULL ORDER BY rank_no LIMIT 10
+""")
+
+SELLER_CUSTOMER_DISTANCE_SQL = _sql("""
+, cent AS (SELECT zip_code_prefix, avg(CAST(latitude AS DOUBLE)) AS lat, avg(CAST(longitude AS DOUBLE)) AS lng
+           FROM c_geolocation GROUP BY 1),
+r AS (SELECT o.customer_state, sc.lat AS slat, sc.lng AS slng, cc.lat AS clat, cc.lng AS clng
+      FROM order_items_enriched i JOIN orders_enriched o ON i.order_id = o.order_id
+      JOIN c_sellers s ON i.seller_id = s.seller_id
+      JOIN cent sc ON s.zip_code_prefix = sc.zip_code_prefix
+      JOIN cent cc ON o.zip_code_prefix = cc.zip_code_prefix),
+d AS (SELECT customer_state, 2 * 6371.0 * asin(least(1.0, sqrt(
+            pow(sin(radians(clat - slat) / 2), 2)
+            + cos(radians(slat)) * cos(radians(clat)) * pow(sin(radians(clng - slng) / 2), 2)))) AS km FROM r)
+SELECT customer_state, CAST(count(*) AS BIGINT) AS item_rows, avg(km) AS avg_distance_km, max(km) AS max_distance_km
+FROM d GROUP BY 1
+""")
+
+ESTIMATED_VS_ACTUAL_DELIVERY_MONTHLY_SQL = _sql(f"""
+, t AS (SELECT DISTINCT order_id, order_purchase_timestamp AS p, order_delivered_customer_date AS d,
+               order_estimated_delivery_date AS e
+        FROM c_orders WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
+          AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL)
+SELECT CAST(year(p) AS INTEGER) AS year, CAST(month(p) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS delivered_orders,
+       avg({_DAYS_SQL.format(end='e', start='p')}) AS avg_promised_days,
+       avg({_DAYS_SQL.format(end='d', start='p')}) AS avg_actual_days,
+       CAST(count(*) FILTER (WHERE d > e) AS BIGINT) AS late_orders
+FROM t GROUP BY 1, 2
+""")
+
+SELLER_DAILY_SALES_SQL = _sql("""
+SELECT i.seller_id, CAST(o.order_purchase_timestamp AS DATE) AS sale_date, CAST(count(*) AS BIGINT) AS item_rows,
+       CAST(count(DISTINCT i.order_id) AS BIGINT) AS order_count, CAST(sum(i.price) AS DECIMAL(28,2)) AS revenue
+FROM c_order_items i
+JOIN (SELECT DISTINCT order_id, order_purchase_timestamp FROM c_orders
+      WHERE order_purchase_timestamp IS NOT NULL) o ON i.order_id = o.order_id
+WHERE i.seller_id IS NOT NULL GROUP BY 1, 2
+""")
+
+CATEGORY_PAIRS_IN_ORDERS_SQL = _sql("""
+, oc AS (SELECT DISTINCT order_id, product_category_en AS c FROM order_items_enriched
+         WHERE order_id IS NOT NULL AND product_category_en IS NOT NULL)
+SELECT a.c AS category_a, b.c AS category_b, CAST(count(*) AS BIGINT) AS order_count
+FROM oc a JOIN oc b ON a.order_id = b.order_id AND a.c < b.c GROUP BY 1, 2
+""")

@@ -194,3 +194,134 @@ def untranslated_categories(products: DataFrame, translation: DataFrame, items:
     return product_counts.join(item_counts, "product_category_name", "left").select(
         "product_category_name", "product_count", F.coalesce("item_rows", F.lit(0)).cast("long").alias("item_rows")
     )
+
+
+# SQL over the given tables stating the same results.
+def _profile_sql() -> str:
+    from marketlake.sources.tables import GIVEN_COLUMNS
+
+    parts = []
+    for table, cols in GIVEN_COLUMNS.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+                f"CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS null_count FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _duplicates_sql() -> str:
+    from marketlake.sources.tables import GIVEN_COLUMNS
+
+    parts = []
+    for table, cols in GIVEN_COLUMNS.items():
+        first = cols[0]
+        parts.append(
+            f"SELECT '{table}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, "
+            f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) AS distinct_rows, "
+            f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) AS repeated_rows, "
+            f"CAST(count(DISTINCT \"{first}\") AS BIGINT) AS first_column_distinct, "
+            f"CAST(count(*) FILTER (WHERE \"{first}\" IS NULL) AS BIGINT) AS first_column_nulls FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_NULL_PROFILE_SQL = _profile_sql()
+SOURCE_DUPLICATE_SUMMARY_SQL = _duplicates_sql()
+
+REJECTED_ROWS_QUARANTINE_SQL = """
+SELECT source_table, reason, CAST(count(*) AS BIGINT) AS rejected_rows FROM (
+  SELECT 'customers' AS source_table, 'customer_id' AS reason FROM customers WHERE customer_id IS NULL
+  UNION ALL SELECT 'geolocation', 'geolocation_zip_code_prefix' FROM geolocation
+    WHERE geolocation_zip_code_prefix IS NULL
+  UNION ALL SELECT 'order_items', 'order_id' FROM order_items WHERE order_id IS NULL
+  UNION ALL SELECT 'order_payments', CASE WHEN order_id IS NULL THEN 'order_id' ELSE 'payment_value' END
+    FROM order_payments WHERE order_id IS NULL OR payment_value IS NULL OR payment_value <= 0
+  UNION ALL SELECT 'order_reviews', CASE WHEN review_id IS NULL THEN 'review_id' ELSE 'review_score' END
+    FROM order_reviews WHERE review_id IS NULL OR review_score IS NULL OR review_score NOT BETWEEN 1 AND 5
+  UNION ALL SELECT 'shop_orders', CASE WHEN order_id IS NULL THEN 'order_id' ELSE 'customer_id' END
+    FROM shop_orders WHERE order_id IS NULL OR customer_id IS NULL
+  UNION ALL SELECT 'products', 'product_id' FROM products WHERE product_id IS NULL
+  UNION ALL SELECT 'sellers', 'seller_id' FROM sellers WHERE seller_id IS NULL
+  UNION ALL SELECT 'category_translation', 'product_category_name' FROM category_translation
+    WHERE product_category_name IS NULL
+) GROUP BY 1, 2
+"""
+
+
+def _orphans_sql() -> str:
+    from marketlake.operators.cleaning import CLEAN_SQL, with_sql
+
+    cte = {
+        "orders": "c_orders",
+        "order_items": "c_order_items",
+        "order_payments": "c_order_payments",
+        "order_reviews": "c_order_reviews",
+        "customers": "c_customers",
+        "products": "c_products",
+        "sellers": "c_sellers",
+        "product_category_translation": "c_translation",
+    }
+    parts = []
+    for relation, child, ck, parent, pk in REFERENCES:
+        parts.append(
+            f"SELECT '{relation}' AS relation, CAST(count(*) AS BIGINT) AS orphan_rows, "
+            f"CAST(count(DISTINCT ch.{ck}) AS BIGINT) AS orphan_keys FROM {cte[child]} ch "
+            f"WHERE ch.{ck} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {cte[parent]} pa WHERE pa.{pk} = ch.{ck})"
+        )
+    return with_sql(CLEAN_SQL, "\nUNION ALL\n".join(parts))
+
+
+ORPHAN_REFERENCES_SQL = _orphans_sql()
+
+
+def _clean(body: str) -> str:
+    from marketlake.operators.cleaning import CLEAN_SQL, with_sql
+
+    return with_sql(CLEAN_SQL, body)
+
+
+REVIEW_ID_REUSE_SQL = _clean("""
+SELECT review_id, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(DISTINCT review_score) AS BIGINT) AS score_count
+FROM c_order_reviews GROUP BY 1 HAVING count(DISTINCT order_id) > 1
+""")
+
+CUSTOMER_ID_CONFLICTS_SQL = _clean("""
+SELECT v.customer_id, CAST(v.n AS BIGINT) AS version_count, CAST(r.n AS BIGINT) AS row_count
+FROM (SELECT customer_id, count(*) AS n FROM (SELECT DISTINCT customer_id, customer_unique_id, customer_city,
+        customer_state, zip_code_prefix FROM c_customers) GROUP BY 1 HAVING count(*) > 1) v
+JOIN (SELECT customer_id, count(*) AS n FROM c_customers GROUP BY 1) r ON v.customer_id = r.customer_id
+""")
+
+PAYMENT_ITEM_RECONCILIATION_SQL = _clean("""
+SELECT o.order_id, CAST(coalesce(i.n, 0) AS BIGINT) AS item_rows, CAST(coalesce(p.n, 0) AS BIGINT) AS payment_rows,
+       CAST(i.t AS DECIMAL(28,2)) AS items_total, CAST(p.t AS DECIMAL(28,2)) AS payments_total,
+       CAST(p.t - i.t AS DECIMAL(29,2)) AS difference
+FROM (SELECT DISTINCT order_id FROM c_orders) o
+LEFT JOIN (SELECT order_id, count(*) AS n, sum(price + freight_value) AS t FROM c_order_items GROUP BY 1) i
+  ON o.order_id = i.order_id
+LEFT JOIN (SELECT order_id, count(*) AS n, sum(payment_value) AS t FROM c_order_payments GROUP BY 1) p
+  ON o.order_id = p.order_id
+""")
+
+ZIP_CENTROIDS_SQL = _clean("""
+SELECT zip_code_prefix, CAST(count(*) AS BIGINT) AS point_rows,
+       CAST(count(DISTINCT (latitude, longitude)) AS BIGINT) AS distinct_points,
+       CAST(avg(CAST(latitude AS DOUBLE)) AS DECIMAL(28,24)) AS avg_lat,
+       CAST(avg(CAST(longitude AS DOUBLE)) AS DECIMAL(28,24)) AS avg_lng,
+       CAST(count(DISTINCT city) AS BIGINT) AS city_spellings
+FROM c_geolocation GROUP BY 1
+""")
+
+UNTRANSLATED_CATEGORIES_SQL = _clean("""
+, u AS (SELECT product_id, product_category_name FROM c_products p
+        WHERE product_category_name IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM c_translation t WHERE t.product_category_name = p.product_category_name))
+SELECT u.product_category_name, CAST(count(DISTINCT u.product_id) AS BIGINT) AS product_count,
+       CAST(coalesce(any_value(ic.n), 0) AS BIGINT) AS item_rows
+FROM u LEFT JOIN (SELECT u2.product_category_name, count(*) AS n FROM c_order_items i
+                  JOIN u u2 ON i.product_id = u2.product_id GROUP BY 1) ic
+  ON u.product_category_name = ic.product_category_name
+GROUP BY 1
+""")

@@ -90,7 +90,7 @@ SELECT CAST(year(full_date) AS SMALLINT) AS year, CAST(month(full_date) AS SMALL
        CAST(sum(price) AS DECIMAL(28,2)) AS revenue,
        strftime(full_date, '%B') || ' ' || CAST(year(full_date) AS VARCHAR) AS label
 FROM fact GROUP BY 1, 2, 3, 5 ORDER BY 1, 2
-""").replace("\n, fact AS", ", fact AS")
+""")
 
 TOP_CATEGORIES_SQL = curated_sql(f"""
 , fact AS ({FACT_BY_NATURAL_KEY_SQL})
@@ -111,3 +111,40 @@ SELECT customer_state, CAST(sum(price) AS DECIMAL(28,2)) AS revenue
 FROM fact WHERE customer_state IS NOT NULL
 GROUP BY 1 ORDER BY revenue DESC NULLS FIRST, customer_state ASC LIMIT 10
 """)
+
+MONTHLY_REVENUE_ROWS_SQL = f"""
+, fact AS ({FACT_BY_NATURAL_KEY_SQL}),
+mr AS (SELECT CAST(year(full_date) AS SMALLINT) AS year, CAST(month(full_date) AS SMALLINT) AS month,
+              CAST(sum(price) AS DECIMAL(28,2)) AS revenue FROM fact GROUP BY 1, 2)
+"""
+
+CUMULATIVE_MONTHLY_REVENUE_SQL = curated_sql(f"""
+{MONTHLY_REVENUE_ROWS_SQL}
+SELECT year, month, revenue,
+       CAST(sum(revenue) OVER (ORDER BY year, month ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2)) AS cumulative_revenue,
+       lag(revenue) OVER (ORDER BY year, month) AS previous_revenue,
+       CAST(revenue - lag(revenue) OVER (ORDER BY year, month) AS DECIMAL(29,2)) AS change
+FROM mr ORDER BY year, month
+""")
+
+CATEGORY_REVENUE_GROWTH_SQL = curated_sql("""
+, cm AS (SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year,
+                CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month,
+                i.product_category_en AS category, CAST(sum(i.price) AS DECIMAL(28,2)) AS revenue
+         FROM order_items_enriched i JOIN orders_enriched o ON i.order_id = o.order_id
+         WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2, 3)
+SELECT c.year, c.month, c.category, c.revenue, p.revenue AS previous_revenue,
+       CASE WHEN p.revenue <> 0 THEN CAST(c.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) - 1 END AS growth
+FROM cm c LEFT JOIN cm p
+  ON c.category IS NOT DISTINCT FROM p.category AND c.year * 12 + c.month - 1 = p.year * 12 + p.month
+""")
+
+DASHBOARD_REPORTS_SQL = curated_sql(f"""
+, fact AS ({FACT_BY_NATURAL_KEY_SQL})
+SELECT 'monthly_revenue' AS report_name,
+       CAST(count(DISTINCT (year(full_date), month(full_date))) AS BIGINT) AS row_count FROM fact
+UNION ALL SELECT 'top_categories', CAST(least(10, count(DISTINCT product_category_en)) AS BIGINT) FROM fact
+  WHERE product_id IS NOT NULL
+UNION ALL SELECT 'review_distribution', CAST(count(DISTINCT review_score) AS BIGINT) FROM fact
+UNION ALL SELECT 'top_states', CAST(least(10, count(DISTINCT customer_state)) AS BIGINT) FROM fact
+""")

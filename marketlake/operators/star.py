@@ -188,3 +188,37 @@ def fact_key_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFram
         part = check_foreign_key(fact, surrogate, dims[table], surrogate)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# SQL over the source tables stating the date dimension and the candidate-key check.
+def _sql(body: str) -> str:
+    from marketlake.operators.curated import curated_sql
+
+    return curated_sql(body)
+
+
+DIM_DATE_SQL = _sql("""
+, d AS (SELECT DISTINCT CAST(order_purchase_timestamp AS DATE) AS full_date FROM orders_enriched
+        WHERE order_purchase_timestamp IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY full_date) AS BIGINT) AS date_id, full_date,
+       CAST(year(full_date) AS SMALLINT) AS year, CAST(quarter(full_date) AS SMALLINT) AS quarter,
+       CAST(month(full_date) AS SMALLINT) AS month, rpad(strftime(full_date, '%B'), 9, ' ') AS month_name,
+       CAST(weekofyear(full_date) AS SMALLINT) AS week, CAST(day(full_date) AS SMALLINT) AS day,
+       rpad(strftime(full_date, '%A'), 9, ' ') AS day_name, dayofweek(full_date) IN (0, 6) AS is_weekend
+FROM d
+""")
+
+DIMENSION_UNIQUE_CHECK_SQL = _sql("""
+SELECT 'dim_customer' AS table_name, customer_id AS key_value, CAST(count(*) AS BIGINT) AS row_count
+FROM (SELECT DISTINCT customer_id, customer_city, customer_state, zip_code_prefix FROM orders_enriched)
+GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_product', product_id, CAST(count(*) AS BIGINT)
+FROM (SELECT DISTINCT product_id, product_category_name, product_category_en, product_weight_g, product_length_cm,
+             product_height_cm, product_width_cm FROM order_items_enriched WHERE product_id IS NOT NULL)
+GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_seller', seller_id, CAST(count(*) AS BIGINT)
+FROM (SELECT DISTINCT seller_id, seller_city, seller_state FROM order_items_enriched WHERE seller_id IS NOT NULL)
+GROUP BY 2 HAVING count(*) > 1
+""")

@@ -262,6 +262,75 @@ def warehouse_refresh(spark: SparkSession, folder: str, root: str, loaded_at=Non
     return spark.createDataFrame(rows, LAYER_COUNT_SCHEMA)
 
 
+# SQL over the source tables stating the row counts each build reports.
+def _counts_sql(layer: str | None, tables: dict[str, str]) -> str:
+    prefix = f"'{layer}' AS layer, " if layer else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT {prefix}'{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {rel}"
+        for name, rel in tables.items()
+    )
+
+
+_PROCESSED_RELATIONS = {
+    "customers": "c_customers",
+    "geolocation": "c_geolocation",
+    "order_items": "c_order_items",
+    "order_payments": "c_order_payments",
+    "order_reviews": "c_order_reviews",
+    "orders": "c_orders",
+    "products": "c_products",
+    "sellers": "c_sellers",
+    "product_category_translation": "c_translation",
+}
+_RAW_RELATIONS = {
+    f"raw_{name}": file_name
+    for name, file_name in {
+        "customers": "customers",
+        "geolocation": "geolocation",
+        "order_items": "order_items",
+        "order_payments": "order_payments",
+        "order_reviews": "order_reviews",
+        "orders": "shop_orders",
+        "products": "products",
+        "sellers": "sellers",
+        "product_category_translation": "category_translation",
+    }.items()
+}
+_CURATED_RELATIONS = {name: name for name in CURATED_TABLES}
+_WAREHOUSE_RELATIONS = {
+    "dim_date": "(SELECT DISTINCT CAST(order_purchase_timestamp AS DATE) FROM orders_enriched "
+    "WHERE order_purchase_timestamp IS NOT NULL)",
+    "dim_customer": "(SELECT DISTINCT customer_id, customer_city, customer_state, zip_code_prefix FROM orders_enriched)",
+    "dim_product": "(SELECT DISTINCT product_id, product_category_name, product_category_en, product_weight_g, "
+    "product_length_cm, product_height_cm, product_width_cm FROM order_items_enriched WHERE product_id IS NOT NULL)",
+    "dim_seller": "(SELECT DISTINCT seller_id, seller_city, seller_state FROM order_items_enriched "
+    "WHERE seller_id IS NOT NULL)",
+    "fact_sales": "fact",
+}
+
+
+def _warehouse_sql(body: str) -> str:
+    from marketlake.operators.curated import curated_sql
+    from marketlake.operators.reports import FACT_BY_NATURAL_KEY_SQL
+
+    return curated_sql(f", fact AS ({FACT_BY_NATURAL_KEY_SQL})\n{body}")
+
+
+PROCESSED_ZONE_BUILD_SQL = _warehouse_sql(_counts_sql(None, _PROCESSED_RELATIONS))
+CURATED_ZONE_BUILD_SQL = _warehouse_sql(_counts_sql(None, _CURATED_RELATIONS))
+STAR_SCHEMA_BUILD_SQL = _warehouse_sql(_counts_sql(None, _WAREHOUSE_RELATIONS))
+WAREHOUSE_REFRESH_SQL = _warehouse_sql(
+    "\nUNION ALL\n".join(
+        [
+            _counts_sql("raw", _RAW_RELATIONS),
+            _counts_sql("processed", _PROCESSED_RELATIONS),
+            _counts_sql("curated", _CURATED_RELATIONS),
+            _counts_sql("warehouse", _WAREHOUSE_RELATIONS),
+        ]
+    )
+)
+
+
 __all__ = [
     "CheckFailed",
     "Tables",

@@ -110,3 +110,25 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All nine source tables of a data folder, by warehouse name."""
     return {name: read_source(spark, folder, name) for name in SOURCE_SCHEMAS}
+
+
+# Columns of every given table, by file name, in stored order.
+HISTORY_COLUMNS: dict[str, tuple[str, ...]] = {
+    "order_status_log": ("order_id", "customer_id", "order_status", "order_date", "updated_at"),
+    "customer_versions": (
+        "customer_id",
+        "full_name",
+        "address",
+        "city",
+        "state",
+        "valid_from",
+        "valid_to",
+        "is_current",
+    ),
+    "customer_moves": ("customer_id", "full_name", "address", "city", "state", "changed_at"),
+}
+
+GIVEN_COLUMNS: dict[str, tuple[str, ...]] = {
+    **{SOURCE_FILES[name]: tuple(f.name for f in schema.fields) for name, schema in SOURCE_SCHEMAS.items()},
+    **HISTORY_COLUMNS,
+}
