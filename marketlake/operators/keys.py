@@ -1,8 +1,8 @@
 """Dense surrogate keys (1, 2, 3, ...) without a single-partition sort.
 
 A global ``row_number()`` moves every row into one task.  These helpers
-number each partition locally and add the row counts of the partitions
-before it; only one row per partition reaches the driver-side broadcast.
+number rows inside buckets (or partitions) in parallel and add the row
+counts of the buckets before them; only one row per bucket is broadcast.
 """
 
 from __future__ import annotations
@@ -15,34 +15,67 @@ from pyspark.sql import functions as F
 _POS = "_ml_pos"
 _PART = "_ml_part"
 _START = "_ml_start"
+_BUCKET = "_ml_bucket"
 _LOW_BITS = (1 << 33) - 1
 
 
+def _offsets(counts: DataFrame, bucket: str) -> DataFrame:
+    # One row per bucket or partition: a bounded table, so one ordered window is fine.
+    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(bucket, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_START))
+
+
 def position_ids(df: DataFrame, id_col: str) -> DataFrame:
     """Number rows 1..n in partition order, then row order within each partition.
 
-    ``df`` must recompute identically, as a file scan or a checkpoint does,
-    because the row counts and the numbering are two passes over it.  No row
-    is shuffled: the per-partition counts (one row per input partition) are
-    broadcast to the scan.
+    ``df`` must recompute identically, as a file scan does, because the row
+    counts and the numbering are two passes over it.  No row is shuffled:
+    the per-partition counts (one row per input partition) are broadcast to
+    the scan.
     """
     tagged = df.withColumn(_POS, F.monotonically_increasing_id())
     counts = tagged.select(F.shiftright(F.col(_POS), 33).alias(_PART)).groupBy(_PART).count()
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_START))
-    joined = tagged.join(F.broadcast(offsets), F.shiftright(F.col(_POS), 33) == F.col(_PART))
+    joined = tagged.join(F.broadcast(_offsets(counts, _PART)), F.shiftright(F.col(_POS), 33) == F.col(_PART))
     new_id = (F.col(_START) + F.col(_POS).bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)).cast("long")
     return joined.select(new_id.alias(id_col), *[F.col(f"`{c}`") for c in df.columns])
 
 
-def rank_ids(df: DataFrame, id_col: str, order_cols: Sequence[str | Column]) -> DataFrame:
-    """Number rows 1..n in the order of ``order_cols`` (NULLs first), the same on every run.
+def bucket_ids(
+    df: DataFrame,
+    id_col: str,
+    order_cols: Sequence[str],
+    bucket: Column | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Dense ids from the row contents, the same on every run however Spark splits the work.
+
+    The bucket counts are computed first (one small aggregate job); ``df``
+    is then read again to number the rows, so it should be a table or a
+    checkpoint rather than a long chain of joins.
 
-    Rows are range-partitioned and sorted by the order columns, checkpointed
-    to the shared checkpoint folder so that the two passes of
-    :func:`position_ids` see the same partitions, and numbered there.  The
-    ids are the global ranks, so they do not depend on how Spark split the
-    work.
+    Rows fall into buckets, by default a hash of ``order_cols`` (so equal keys
+    share a bucket and buckets are even), or by a given ``bucket`` expression
+    that rises with the wanted order (such as a month index for dates, which
+    makes the ids follow that order).  Within a bucket rows are numbered by
+    ``order_cols``; each bucket starts after the row counts of the buckets
+    before it, which a small aggregate over the same input provides.
     """
-    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    return position_ids(ordered.checkpoint(eager=True), id_col)
+    if bucket is None:
+        n = max(buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+        bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in order_cols]), F.lit(n))
+    keyed = df.withColumn(_BUCKET, bucket.cast("long"))
+    # One count per bucket: a bounded list, so it comes back as plain numbers.
+    counts = sorted((r[0], r[1]) for r in keyed.groupBy(_BUCKET).count().collect() if r[0] is not None)
+    starts, total = {}, 0
+    for b, c in counts:
+        starts[b] = total
+        total += c
+    start = F.lit(0).cast("long")
+    if starts:
+        start = F.coalesce(
+            F.element_at(F.create_map(*[F.lit(x) for kv in starts.items() for x in kv]), F.col(_BUCKET)),
+            F.lit(0).cast("long"),
+        )
+    within = Window.partitionBy(_BUCKET).orderBy(*[F.asc_nulls_first(f"`{c}`") for c in order_cols])
+    numbered = keyed.withColumn(id_col, (start + F.row_number().over(within)).cast("long"))
+    return numbered.select(id_col, *[F.col(f"`{c}`") for c in df.columns])

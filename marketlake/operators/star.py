@@ -1,20 +1,24 @@
 """The star schema: four dimensions with surrogate keys and the sales fact.
 
 Dimensions hold only the members seen in enriched orders or items.  Keys
-are dense global ranks of the natural key (see
-:func:`marketlake.operators.keys.rank_ids`), so a rebuild over unchanged
-data gives the same keys and the fact is always rebuilt with its
-dimensions.
+are dense and derived from the row contents (see
+:func:`marketlake.operators.keys.bucket_ids`), so a rebuild over unchanged
+data gives the same keys; the fact is always rebuilt with its dimensions.
+
+A natural key with two attribute sets, or a NULL natural key, makes the
+surrogate key expression raise, so any job that reads the dimension fails
+instead of silently dropping or duplicating a member; no extra pass is
+needed to check it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import is_weekend, padded_day_name, padded_month_name
-from marketlake.operators.checks import check_foreign_key, check_unique, require_none
-from marketlake.operators.keys import rank_ids
+from marketlake.operators.checks import check_foreign_key
+from marketlake.operators.keys import bucket_ids
 
 DIM_CUSTOMER_ATTRS = ("customer_id", "customer_city", "customer_state", "zip_code_prefix")
 DIM_PRODUCT_ATTRS = (
@@ -64,32 +68,54 @@ def date_candidates(orders_enriched: DataFrame) -> DataFrame:
     )
 
 
-def customer_candidates(orders_enriched: DataFrame) -> DataFrame:
-    """Distinct customer attribute sets seen in enriched orders."""
-    return orders_enriched.select(*DIM_CUSTOMER_ATTRS).distinct()
+def customer_candidates(orders_enriched: DataFrame, distinct: bool = True) -> DataFrame:
+    """Customer attribute sets seen in enriched orders (distinct unless asked otherwise)."""
+    rows = orders_enriched.select(*DIM_CUSTOMER_ATTRS)
+    return rows.distinct() if distinct else rows
 
 
-def product_candidates(items_enriched: DataFrame) -> DataFrame:
-    """Distinct product attribute sets of items with a product id."""
-    return items_enriched.where(F.col("product_id").isNotNull()).select(*DIM_PRODUCT_ATTRS).distinct()
+def product_candidates(items_enriched: DataFrame, distinct: bool = True) -> DataFrame:
+    """Product attribute sets of items with a product id."""
+    rows = items_enriched.where(F.col("product_id").isNotNull()).select(*DIM_PRODUCT_ATTRS)
+    return rows.distinct() if distinct else rows
 
 
-def seller_candidates(items_enriched: DataFrame) -> DataFrame:
-    """Distinct seller attribute sets of items with a seller id."""
-    return items_enriched.where(F.col("seller_id").isNotNull()).select(*DIM_SELLER_ATTRS).distinct()
+def seller_candidates(items_enriched: DataFrame, distinct: bool = True) -> DataFrame:
+    """Seller attribute sets of items with a seller id."""
+    rows = items_enriched.where(F.col("seller_id").isNotNull()).select(*DIM_SELLER_ATTRS)
+    return rows.distinct() if distinct else rows
 
 
 def _checked_dimension(candidates: DataFrame, table: str, attrs: tuple[str, ...]) -> DataFrame:
     natural, surrogate = DIMENSION_KEYS[table]
-    numbered = rank_ids(candidates, surrogate, list(attrs))
-    require_none(check_unique(numbered, natural, table), f"{table}: {natural} is not unique")
-    require_none(numbered.where(F.col(natural).isNull()).select(natural), f"{table}: NULL {natural}")
-    return numbered.select(surrogate, *attrs)
+    rest = attrs[1:]
+    # Two attribute sets for one key show as a smallest and a largest set that differ.
+    per_key = candidates.groupBy(natural).agg(
+        F.min(F.struct(*rest)).alias("_ml_low"), F.max(F.struct(*rest)).alias("_ml_attrs")
+    ).withColumn("_ml_sets", F.when(F.col("_ml_low").eqNullSafe(F.col("_ml_attrs")), 1).otherwise(2))
+    numbered = bucket_ids(per_key, surrogate, [natural])
+    problem = F.concat(F.lit(f"{table}: {natural} "), F.coalesce(F.col(natural), F.lit("NULL")))
+
+    def guarded(c: str) -> Column:
+        # Both keys carry the check, so a join on either one evaluates it.
+        return (
+            F.when(F.col(natural).isNull(), F.raise_error(F.concat(problem, F.lit(" is NULL"))))
+            .when(F.col("_ml_sets") > 1, F.raise_error(F.concat(problem, F.lit(" has several attribute sets"))))
+            .otherwise(F.col(c))
+        )
+
+    return numbered.select(
+        guarded(surrogate).alias(surrogate),
+        guarded(natural).alias(natural),
+        *[F.col("_ml_attrs").getField(c).alias(c) for c in rest],
+    )
 
 
 def dim_date(orders_enriched: DataFrame) -> DataFrame:
     """One row per purchase date with calendar attributes; date_id follows date order from 1."""
-    numbered = rank_ids(date_candidates(orders_enriched), "date_id", ["full_date"])
+    dates = date_candidates(orders_enriched)
+    month_index = F.year("full_date") * 12 + F.month("full_date")
+    numbered = bucket_ids(dates, "date_id", ["full_date"], bucket=month_index)
     d = F.col("full_date")
     return numbered.select(
         "date_id",
@@ -107,17 +133,17 @@ def dim_date(orders_enriched: DataFrame) -> DataFrame:
 
 def dim_customer(orders_enriched: DataFrame) -> DataFrame:
     """Customers seen in enriched orders; fails if an id carries two attribute sets or is NULL."""
-    return _checked_dimension(customer_candidates(orders_enriched), "dim_customer", DIM_CUSTOMER_ATTRS)
+    return _checked_dimension(customer_candidates(orders_enriched, False), "dim_customer", DIM_CUSTOMER_ATTRS)
 
 
 def dim_product(items_enriched: DataFrame) -> DataFrame:
     """Products seen in enriched items (unknown ids with NULL attributes); fails on a repeated id."""
-    return _checked_dimension(product_candidates(items_enriched), "dim_product", DIM_PRODUCT_ATTRS)
+    return _checked_dimension(product_candidates(items_enriched, False), "dim_product", DIM_PRODUCT_ATTRS)
 
 
 def dim_seller(items_enriched: DataFrame) -> DataFrame:
     """Sellers seen in enriched items (unknown ids with NULL city and state); fails on a repeated id."""
-    return _checked_dimension(seller_candidates(items_enriched), "dim_seller", DIM_SELLER_ATTRS)
+    return _checked_dimension(seller_candidates(items_enriched, False), "dim_seller", DIM_SELLER_ATTRS)
 
 
 def fact_rows(
@@ -172,13 +198,15 @@ def fact_sales(
 ) -> DataFrame:
     """The sales fact at item-by-review grain, with surrogate keys and a dense ``sale_id``.
 
-    Reports never read ``sale_id``; ``with_sale_id=False`` skips the ranking
-    pass for them.
+    Reports never read ``sale_id``; ``with_sale_id=False`` skips the
+    numbering pass for them.
     """
     rows = fact_rows(items_enriched, orders_enriched, dates, customers, products, sellers, reviews)
     if not with_sale_id:
         return rows
-    return rank_ids(rows, "sale_id", list(FACT_COLUMNS[1:])).select(*FACT_COLUMNS)
+    # Numbering reads the rows twice (bucket counts, then ids): checkpoint the
+    # joined rows once to the shared checkpoint folder rather than join twice.
+    return bucket_ids(rows.checkpoint(eager=True), "sale_id", list(FACT_COLUMNS[1:])).select(*FACT_COLUMNS)
 
 
 def fact_key_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -97,21 +97,32 @@ class Tables:
         p = self.processed
         return curated.delivery_performance(p("orders"), p("customers"), p("order_reviews"))
 
+    # The dimensions and the fact all read the two enriched tables; they are
+    # checkpointed once to the shared checkpoint folder so that the star schema
+    # reads them instead of recomputing their joins for every dimension.
+    @cached_property
+    def star_orders(self) -> DataFrame:
+        return self.orders_enriched.checkpoint(eager=True)
+
+    @cached_property
+    def star_items(self) -> DataFrame:
+        return self.order_items_enriched.checkpoint(eager=True)
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.dim_date(self.orders_enriched)
+        return star.dim_date(self.star_orders)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return star.dim_customer(self.orders_enriched)
+        return star.dim_customer(self.star_orders)
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return star.dim_product(self.order_items_enriched)
+        return star.dim_product(self.star_items)
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return star.dim_seller(self.order_items_enriched)
+        return star.dim_seller(self.star_items)
 
     def dims(self) -> dict[str, DataFrame]:
         return {
@@ -123,8 +134,8 @@ class Tables:
 
     def fact_sales(self, with_sale_id: bool = True) -> DataFrame:
         return star.fact_sales(
-            self.order_items_enriched,
-            self.orders_enriched,
+            self.star_items,
+            self.star_orders,
             self.dim_date,
             self.dim_customer,
             self.dim_product,

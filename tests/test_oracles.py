@@ -7,7 +7,6 @@ import os
 import pytest
 
 from marketlake.operators import analytics, cleaning, curated, history, quality, reports, star
-from marketlake.operators.checks import CheckFailed
 from marketlake.plans import jobs, pipeline
 from tests.conftest import data_root
 from tests.oracle import assert_same, duckdb_rows
@@ -97,7 +96,7 @@ def test_query_matches_sql(spark, name, folder_name):
         pytest.skip(f"no {folder_name} folder")
     sql, ordered = CASES[name]
     if name in NEEDS_UNIQUE_DIMENSIONS and duckdb_rows(folder, star.DIMENSION_UNIQUE_CHECK_SQL):
-        with pytest.raises(CheckFailed):
+        with pytest.raises(Exception, match="several attribute sets|is not unique|repeated"):
             getattr(jobs, name)(spark, folder).collect()
         return
     actual = [tuple(r) for r in getattr(jobs, name)(spark, folder).collect()]
