@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions.columns import is_weekend, padded_day_name, padded_month_name
 from marketlake.operators.checks import check_foreign_key
@@ -50,6 +51,26 @@ FACT_COLUMNS = (
     "order_status",
 )
 
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("sale_id", T.LongType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("order_item_id", T.IntegerType()),
+        T.StructField("date_id", T.LongType()),
+        T.StructField("customer_sk", T.LongType()),
+        T.StructField("product_sk", T.LongType()),
+        T.StructField("seller_sk", T.LongType()),
+        T.StructField("price", T.DecimalType(18, 2)),
+        T.StructField("freight_value", T.DecimalType(18, 2)),
+        T.StructField("total_item_amount", T.DecimalType(19, 2)),
+        T.StructField("payment_total", T.DecimalType(28, 2)),
+        T.StructField("delivery_days", T.IntegerType()),
+        T.StructField("delivery_delay_days", T.IntegerType()),
+        T.StructField("review_score", T.ShortType()),
+        T.StructField("order_status", T.StringType()),
+    ]
+)
+
 # Natural key and surrogate key per dimension.
 DIMENSION_KEYS = {
     "dim_date": ("full_date", "date_id"),

@@ -468,3 +468,56 @@ def zip_region_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "hashlib"}]
+
+
+# -- files and databases -------------------------------------------------------
+
+
+def warehouse_jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the five warehouse tables in the database named by the environment; rows written and read."""
+    from marketlake.sources.jdbc import export_tables
+
+    t = Tables(spark, folder)
+    tables = {**t.dims(), "fact_sales": t.fact_sales()}
+    keys = {name: star.DIMENSION_KEYS[name][1] for name in star.DIMENSION_KEYS}
+    keys["fact_sales"] = "sale_id"
+    return export_tables(spark, tables, keys)
+
+
+def fact_sales_from_database(spark: SparkSession, partitions: int = 8) -> DataFrame:
+    """Read the exported fact back from the database in parallel sale_id ranges, with the fact's types."""
+    from marketlake.sources.jdbc import connection_from_env, read_in_ranges
+
+    url, props = connection_from_env()
+    return read_in_ranges(spark, url, "fact_sales", "sale_id", partitions, props, star.FACT_SCHEMA)
+
+
+# -- change log tables -----------------------------------------------------------
+
+
+def append_to_change_log(log_path: str, batch: DataFrame) -> None:
+    """Append a batch of full row images (inserts, updates, tombstones) to the change-log table.
+
+    Existing files are never rewritten; a batch is one more set of files.
+    """
+    batch.select(*history.LOG_COLUMNS).write.mode("append").parquet(log_path)
+
+
+def merge_order_snapshot(store: LayerStore, batch: DataFrame, layer: str = "history") -> DataFrame:
+    """Upsert a batch into the published newest-row snapshot and publish the result; returns live orders.
+
+    The snapshot keeps tombstones so that a late, older row cannot revive a
+    deleted order; applying the same batch again gives the same snapshot.
+    """
+    run_id = store.new_run_id()
+    merged = history.merge_snapshot(store.read(layer, "order_snapshot"), batch)
+    store.write(layer, run_id, "order_snapshot", merged)
+    store.publish(layer, run_id, ["order_snapshot"])
+    return history.live(store.read(layer, "order_snapshot", run_id)).select(*history.LOG_COLUMNS)
+
+
+def publish_order_snapshot(store: LayerStore, log: DataFrame, layer: str = "history") -> None:
+    """Publish the newest-row snapshot (tombstones kept) of a change log."""
+    run_id = store.new_run_id()
+    store.write(layer, run_id, "order_snapshot", history.newest_rows(log).select(*history.LOG_COLUMNS))
+    store.publish(layer, run_id, ["order_snapshot"])
