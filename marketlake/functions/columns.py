@@ -20,8 +20,23 @@ def json_pack(*cols: str) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
+def _type_sql(dtype: T.DataType | str) -> str:
+    return dtype if isinstance(dtype, str) else dtype.simpleString()
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def strict_cast(c: Column | str, dtype: T.DataType | str, what: str = "value") -> Column:
     """Cast that fails the job, rather than giving NULL, on a value that does not convert."""
+    if isinstance(c, str):
+        # One SQL expression is parsed in a single call, instead of a dozen column-builder calls.
+        name, t = f"`{c}`", _type_sql(dtype)
+        return F.expr(
+            f"CASE WHEN {name} IS NULL THEN CAST(NULL AS {t}) ELSE coalesce(try_cast({name} AS {t}), "
+            f"CAST(raise_error(concat({_quote('cannot cast ' + what + ': ')}, CAST({name} AS STRING))) AS {t})) END"
+        )
     c = _col(c)
     converted = c.try_cast(dtype)
     return F.when(c.isNull(), F.lit(None).cast(dtype)).otherwise(
@@ -36,6 +51,13 @@ def wall_clock(c: Column | str, what: str = "timestamp") -> Column:
 
 def whole_int(c: Column | str, what: str = "count") -> Column:
     """A whole-valued number as int: 40.0 gives 40, 40.5 fails the job, NULL stays NULL."""
+    if isinstance(c, str):
+        name = f"`{c}`"
+        fail = f"raise_error(concat({_quote(what + ' is not whole: ')}, CAST({name} AS STRING)))"
+        return F.expr(
+            f"CASE WHEN {name} IS NULL THEN CAST(NULL AS INT) WHEN {name} = floor({name}) THEN "
+            f"coalesce(try_cast({name} AS INT), CAST({fail} AS INT)) ELSE CAST({fail} AS INT) END"
+        )
     c = _col(c)
     return F.when(c.isNull(), F.lit(None).cast("int")).when(
         c == F.floor(c), strict_cast(c, "int", what)

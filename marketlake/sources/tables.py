@@ -102,9 +102,14 @@ def read_table(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One source table by its warehouse name (``orders`` reads ``shop_orders``), columns in source order."""
+    """One source table by its warehouse name (``orders`` reads ``shop_orders``), columns in source order.
+
+    The known schema is given to the reader, so only the needed columns are
+    read and no file footers are sampled to infer it.
+    """
     schema = SOURCE_SCHEMAS[name]
-    return read_table(spark, folder, SOURCE_FILES[name]).select(*[f.name for f in schema.fields])
+    path = f"{folder.rstrip('/')}/{SOURCE_FILES[name]}.parquet"
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
