@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import great_circle_km, on_time, whole_days
+from marketlake.functions.columns import elapsed_hours, great_circle_km, on_time, whole_days
 
 
 def _ym(ts: str) -> list[Column]:
@@ -401,6 +401,42 @@ def category_pairs_in_orders(items_enriched: DataFrame) -> DataFrame:
     return pairs.groupBy("category_a", "category_b").agg(F.sum("orders").cast("long").alias("order_count"))
 
 
+def review_response_hours(reviews: DataFrame) -> DataFrame:
+    """How fast reviews are answered, per score: rows, mean and longest hours, and answers within a day."""
+    answered = reviews.where(
+        F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
+    ).select("review_score", elapsed_hours("review_answer_timestamp", "review_creation_date").alias("hours"))
+    return answered.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("review_rows"),
+        F.avg("hours").alias("avg_response_hours"),
+        F.max("hours").alias("max_response_hours"),
+        F.count_if(F.col("hours") <= 24).alias("answered_within_day"),
+    )
+
+
+def seller_delivery_punctuality(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: items of delivered orders, items delivered late and the mean delay in whole days.
+
+    Orders are the distinct (order_id, delivered, estimated) tuples with status
+    exactly 'delivered' and both times known; each item row joins them.
+    """
+    delivered = (
+        orders.where(
+            (F.col("order_status") == "delivered")
+            & F.col("order_delivered_customer_date").isNotNull()
+            & F.col("order_estimated_delivery_date").isNotNull()
+        )
+        .select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date")
+        .distinct()
+    )
+    joined = items.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id").join(delivered, "order_id")
+    return joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_items"),
+        F.count_if(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late_items"),
+        F.avg(whole_days("order_delivered_customer_date", "order_estimated_delivery_date")).alias("avg_delay_days"),
+    )
+
+
 # SQL over the source tables stating the same results (cleaned and curated tables as CTEs).
 def _sql(body: str) -> str:
     from marketlake.operators.curated import curated_sql
@@ -606,3 +642,21 @@ CATEGORY_PAIRS_IN_ORDERS_SQL = _sql("""
 SELECT a.c AS category_a, b.c AS category_b, CAST(count(*) AS BIGINT) AS order_count
 FROM oc a JOIN oc b ON a.order_id = b.order_id AND a.c < b.c GROUP BY 1, 2
 """)
+
+REVIEW_RESPONSE_HOURS_SQL = _sql("""
+, h AS (SELECT review_score, epoch(review_answer_timestamp - review_creation_date) / 3600.0 AS hours
+        FROM c_order_reviews WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL)
+SELECT review_score, CAST(count(*) AS BIGINT) AS review_rows, avg(hours) AS avg_response_hours,
+       max(hours) AS max_response_hours, CAST(count(*) FILTER (WHERE hours <= 24) AS BIGINT) AS answered_within_day
+FROM h GROUP BY 1
+""")
+
+SELLER_DELIVERY_PUNCTUALITY_SQL = _sql(f"""
+, d AS (SELECT DISTINCT order_id, order_delivered_customer_date AS dl, order_estimated_delivery_date AS es
+        FROM c_orders WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+          AND order_estimated_delivery_date IS NOT NULL)
+SELECT i.seller_id, CAST(count(*) AS BIGINT) AS delivered_items,
+       CAST(count(*) FILTER (WHERE d.dl > d.es) AS BIGINT) AS late_items,
+       avg({_DAYS_SQL.format(end='d.dl', start='d.es')}) AS avg_delay_days
+FROM c_order_items i JOIN d ON i.order_id = d.order_id WHERE i.seller_id IS NOT NULL GROUP BY 1
+""")

@@ -337,6 +337,15 @@ def category_pairs_in_orders(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.category_pairs_in_orders(Tables(spark, folder).order_items_enriched)
 
 
+def review_response_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.review_response_hours(Tables(spark, folder).processed("order_reviews"))
+
+
+def seller_delivery_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.seller_delivery_punctuality(t.processed("order_items"), t.processed("orders"))
+
+
 # -- data quality ----------------------------------------------------------------
 
 
