@@ -64,18 +64,17 @@ def bucket_ids(
         n = max(buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
         bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in order_cols]), F.lit(n))
     keyed = df.withColumn(_BUCKET, bucket.cast("long"))
-    # One count per bucket: a bounded list, so it comes back as plain numbers.
+    # One count per bucket: a list bounded by the number of buckets, which
+    # returns to the driver as plain numbers and goes back as a broadcast
+    # table of each bucket's first id.
     counts = sorted((r[0], r[1]) for r in keyed.groupBy(_BUCKET).count().collect() if r[0] is not None)
-    starts, total = {}, 0
+    starts, total = [], 0
     for b, c in counts:
-        starts[b] = total
+        starts.append((b, total))
         total += c
-    start = F.lit(0).cast("long")
-    if starts:
-        start = F.coalesce(
-            F.element_at(F.create_map(*[F.lit(x) for kv in starts.items() for x in kv]), F.col(_BUCKET)),
-            F.lit(0).cast("long"),
-        )
+    offsets = df.sparkSession.createDataFrame(starts, f"{_BUCKET} long, {_START} long")
     within = Window.partitionBy(_BUCKET).orderBy(*[F.asc_nulls_first(f"`{c}`") for c in order_cols])
-    numbered = keyed.withColumn(id_col, (start + F.row_number().over(within)).cast("long"))
+    numbered = keyed.join(F.broadcast(offsets), _BUCKET, "left").withColumn(
+        id_col, (F.coalesce(F.col(_START), F.lit(0)) + F.row_number().over(within)).cast("long")
+    )
     return numbered.select(id_col, *[F.col(f"`{c}`") for c in df.columns])
