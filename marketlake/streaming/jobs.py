@@ -50,7 +50,10 @@ def instant_wall_day(c: Column) -> Column:
 
 
 def _upsert(store: LayerStore, layer: str, table: str, changed: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of changed keys (NULL-safe) in the published table and publish a new version."""
+    """Replace the rows of changed keys (NULL-safe) in the published table and publish a new version.
+
+    Each streamed table is its own layer, so its versions never hide another table's.
+    """
     run_id = store.new_run_id()
     try:
         current = store.read(layer, table)
@@ -92,7 +95,7 @@ def latest_state_stream(
             F.col("_n.order_date").alias("order_date"),
             F.col("_n.updated_at").alias("updated_at"),
         )
-        _upsert(store, "stream", "order_state", rows, ["order_id"])
+        _upsert(store, "order_state", "order_state", rows, ["order_id"])
 
     query = (
         newest.writeStream.outputMode("update")
@@ -106,7 +109,7 @@ def latest_state_stream(
 
 def live_orders(store: LayerStore) -> DataFrame:
     """The published order state without deleted orders or orders without a status."""
-    state = store.read("stream", "order_state")
+    state = store.read("order_state", "order_state")
     return state.where(F.col("order_status").isNotNull() & (F.col("order_status") != TOMBSTONE)).select(*LOG_COLUMNS)
 
 
@@ -196,7 +199,7 @@ def status_change_counts_stream(
             "order_status",
             "changes",
         )
-        _upsert(store, "stream", "status_changes", rows, ["window_start", "order_status"])
+        _upsert(store, "status_changes", "status_changes", rows, ["window_start", "order_status"])
 
     query = (
         counted.writeStream.outputMode("update")
@@ -210,12 +213,12 @@ def status_change_counts_stream(
 
 def status_changes(store: LayerStore) -> DataFrame:
     """The published daily status-change counts."""
-    return store.read("stream", "status_changes").select("window_start", "window_end", "order_status", "changes")
+    return store.read("status_changes", "status_changes").select("window_start", "window_end", "order_status", "changes")
 
 
 def daily_status_changes(log: DataFrame) -> DataFrame:
     """The same counts computed in one batch over the whole log."""
-    start = F.date_trunc("day", F.col("updated_at"))
+    start = F.to_date("updated_at").cast("timestamp_ntz")
     return (
         log.where(F.col("updated_at").isNotNull())
         .groupBy(start.alias("window_start"), "order_status")
