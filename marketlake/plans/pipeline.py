@@ -10,6 +10,8 @@ version and readers never see a mix of two runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,16 +151,44 @@ def _counts_frame(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
+def run_together(tasks: dict[str, Callable[[], object]], threads: int = 4) -> dict[str, object]:
+    """Run independent Spark jobs from a few driver threads so their tasks share the cluster.
+
+    Every task runs to completion; the first error is raised afterwards, so
+    a caller publishes only when all of them succeeded.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        results, errors = {}, []
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results
+
+
+def _write_and_count(store: LayerStore, layer: str, run_id: str, tables: dict[str, Callable[[], DataFrame]]):
+    def task(name: str, build: Callable[[], DataFrame]) -> Callable[[], int]:
+        def run() -> int:
+            store.write(layer, run_id, name, build())
+            return store.count(layer, run_id, name)
+
+        return run
+
+    counts = run_together({name: task(name, build) for name, build in tables.items()})
+    return [(name, counts[name]) for name in tables]
+
+
 def raw_zone_build(
     spark: SparkSession, sources: dict[str, DataFrame], store: LayerStore, loaded_at=None
 ) -> list[tuple[str, int]]:
     """Land each source as ``raw_<name>`` and publish the raw layer; returns rows per table."""
     run_id = store.new_run_id()
-    counts = []
-    for name, df in sources.items():
-        table = f"raw_{name}"
-        store.write("raw", run_id, table, raw_envelope(df, name, loaded_at))
-        counts.append((table, store.count("raw", run_id, table)))
+    builders = {f"raw_{name}": (lambda df=df, name=name: raw_envelope(df, name, loaded_at)) for name, df in sources.items()}
+    counts = _write_and_count(store, "raw", run_id, builders)
     store.publish("raw", run_id, [t for t, _ in counts])
     return counts
 
@@ -167,11 +197,15 @@ def processed_zone_build(store: LayerStore) -> list[tuple[str, int]]:
     """Clean every published raw table into the processed layer, publishing all nine or none."""
     raw_run = store.current_run("raw")
     run_id = store.new_run_id()
-    counts = []
-    for name, schema in SOURCE_SCHEMAS.items():
-        landed = unpack_payload(store.read("raw", f"raw_{name}", raw_run), schema)
-        store.write("processed", run_id, name, cleaning.CLEANERS[name](landed))
-        counts.append((name, store.count("processed", run_id, name)))
+    builders = {
+        name: (
+            lambda name=name, schema=schema: cleaning.CLEANERS[name](
+                unpack_payload(store.read("raw", f"raw_{name}", raw_run), schema)
+            )
+        )
+        for name, schema in SOURCE_SCHEMAS.items()
+    }
+    counts = _write_and_count(store, "processed", run_id, builders)
     store.publish("processed", run_id, [t for t, _ in counts])
     return counts
 
@@ -194,10 +228,7 @@ def curated_zone_build(store: LayerStore) -> list[tuple[str, int]]:
         "delivery_performance": lambda: curated.delivery_performance(p("orders"), p("customers"), p("order_reviews")),
     }
     run_id = store.new_run_id()
-    counts = []
-    for name, build in tables.items():
-        store.write("curated", run_id, name, build())
-        counts.append((name, store.count("curated", run_id, name)))
+    counts = _write_and_count(store, "curated", run_id, tables)
     store.publish("curated", run_id, [t for t, _ in counts])
     return counts
 
@@ -222,10 +253,8 @@ def star_schema_build(store: LayerStore) -> list[tuple[str, int]]:
         "dim_product": lambda: star.dim_product(items_e),
         "dim_seller": lambda: star.dim_seller(items_e),
     }
-    dims = {}
-    for name, build in builders.items():
-        store.write("warehouse", run_id, name, build())
-        dims[name] = store.read_run("warehouse", run_id, name)
+    _write_and_count(store, "warehouse", run_id, builders)
+    dims = {name: store.read_run("warehouse", run_id, name) for name in builders}
     fact = star.fact_sales(
         items_e, orders_e, dims["dim_date"], dims["dim_customer"], dims["dim_product"], dims["dim_seller"], reviews
     )
@@ -247,14 +276,26 @@ def required_column_nulls(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def verify_warehouse(tables: dict[str, DataFrame]) -> None:
-    """Raise :class:`CheckFailed` unless the warehouse passes every not-NULL, uniqueness and reference check."""
-    require_zero_nulls(required_column_nulls(tables), "required column is NULL")
+    """Raise :class:`CheckFailed` unless the warehouse passes every not-NULL, uniqueness and reference check.
+
+    The checks are independent jobs and run together.
+    """
+    checks: dict[str, Callable[[], None]] = {
+        "not_null": lambda: require_zero_nulls(required_column_nulls(tables), "required column is NULL")
+    }
     for name, (natural, surrogate) in star.DIMENSION_KEYS.items():
-        require_none(check_unique(tables[name], natural, name), f"{name}: repeated {natural}")
-        require_none(check_unique(tables[name], surrogate, name), f"{name}: repeated {surrogate}")
-    require_none(check_unique(tables["fact_sales"], "sale_id", "fact_sales"), "fact_sales: repeated sale_id")
+        for key in (natural, surrogate):
+            checks[f"{name}.{key}"] = (
+                lambda name=name, key=key: require_none(check_unique(tables[name], key, name), f"{name}: repeated {key}")
+            )
+    checks["fact_sales.sale_id"] = lambda: require_none(
+        check_unique(tables["fact_sales"], "sale_id", "fact_sales"), "fact_sales: repeated sale_id"
+    )
     dims = {name: tables[name] for name in star.DIMENSION_KEYS}
-    require_none(star.fact_key_violations(tables["fact_sales"], dims), "fact key without dimension row")
+    checks["references"] = lambda: require_none(
+        star.fact_key_violations(tables["fact_sales"], dims), "fact key without dimension row"
+    )
+    run_together(checks)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str, root: str, loaded_at=None) -> DataFrame:
