@@ -126,7 +126,20 @@ class Tables:
     def dim_seller(self) -> DataFrame:
         return star.dim_seller(self.star_items)
 
+    def prepare_star(self) -> None:
+        """Checkpoint the two enriched tables, then number the four dimensions, each step as concurrent jobs."""
+        run_together({"orders": lambda: self.star_orders, "items": lambda: self.star_items})
+        run_together(
+            {
+                "dim_date": lambda: self.dim_date,
+                "dim_customer": lambda: self.dim_customer,
+                "dim_product": lambda: self.dim_product,
+                "dim_seller": lambda: self.dim_seller,
+            }
+        )
+
     def dims(self) -> dict[str, DataFrame]:
+        self.prepare_star()
         return {
             "dim_date": self.dim_date,
             "dim_customer": self.dim_customer,
@@ -135,6 +148,7 @@ class Tables:
         }
 
     def fact_sales(self, with_sale_id: bool = True) -> DataFrame:
+        self.prepare_star()
         return star.fact_sales(
             self.star_items,
             self.star_orders,
