@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.operators import analytics, approx, history, learning, quality, reports, star
 from marketlake.operators.checks import check_unique
@@ -476,8 +475,6 @@ def zip_region_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return learning.zip_region_clusters(quality.zip_centroids(Tables(spark, folder).processed("geolocation")))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "hashlib"}]
-
 
 # -- files and databases -------------------------------------------------------
 

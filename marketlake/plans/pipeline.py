@@ -161,10 +161,6 @@ class Tables:
         )
 
 
-def _counts_frame(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
-    return spark.createDataFrame(rows, COUNT_SCHEMA)
-
-
 def run_together(tasks: dict[str, Callable[[], object]], threads: int = 4) -> dict[str, object]:
     """Run independent Spark jobs from a few driver threads so their tasks share the cluster.
 

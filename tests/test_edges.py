@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
@@ -18,10 +17,6 @@ from marketlake.sources.tables import SOURCE_SCHEMAS
 T0 = dt.datetime(2021, 1, 1, 0, 0, 0)
 
 
-def ntz(spark, rows, schema):
-    return spark.createDataFrame(rows, schema)
-
-
 def test_whole_days_truncate_toward_zero(spark):
     df = spark.createDataFrame(
         [("2021-01-02 02:00:00", "2021-01-01 00:00:00"), ("2021-01-01 00:00:00", "2021-01-02 02:00:00"),
