@@ -14,12 +14,14 @@ layer, so SQL users can query them by name.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = re.compile(r"^(\d{12})-([0-9a-z_]+)$")
+_LOG = logging.getLogger(__name__)
 
 
 class LayerStore:
@@ -68,7 +70,11 @@ class LayerStore:
         out.write(bytearray("\n".join(tables).encode("utf-8")))
         out.close()
         if self.register_catalog:
-            self._register(layer, run_id, tables)
+            try:
+                self._register(layer, run_id, tables)
+            except Exception as exc:
+                # The marker is what publishes; a catalog that cannot be written only loses the names.
+                _LOG.warning("published %s/%s but could not register it in the catalog: %s", layer, run_id, exc)
 
     def _register(self, layer: str, run_id: str, tables: list[str]) -> None:
         spark = self.spark
