@@ -66,3 +66,17 @@ def test_corrupt_payload_keeps_the_published_layer(spark, sf0001):
     with pytest.raises(Exception):
         pipeline.processed_zone_build(store)
     assert store.current_run("processed") == published
+
+
+def test_kept_plus_rejected_rows_equal_the_source(spark, sf001):
+    from marketlake.operators.cleaning import CLEANERS
+    from marketlake.operators.quality import rejected_rows
+    from marketlake.operators.raw import land
+    from marketlake.sources.tables import SOURCE_FILES
+
+    for name, file_name in SOURCE_FILES.items():
+        source = read_source(spark, sf001, name)
+        kept = CLEANERS[name](land(source)).count()
+        rejected = rejected_rows(source, name, file_name)
+        assert kept + rejected.count() == source.count(), name
+        assert rejected.where("reason IS NULL").count() == 0, name
