@@ -437,6 +437,22 @@ def seller_delivery_punctuality(items: DataFrame, orders: DataFrame) -> DataFram
     )
 
 
+def category_review_scores(items_enriched: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category (English where translated): reviewed item rows, mean score and share of low scores.
+
+    Each item row joins every review row of its order, so an order's review
+    counts once per item, as in the sales fact.
+    """
+    scored = items_enriched.select("order_id", "product_category_en").join(
+        reviews.select("order_id", "review_score"), "order_id", "inner"
+    )
+    return scored.groupBy(F.col("product_category_en").alias("category")).agg(
+        F.count(F.lit(1)).alias("reviewed_items"),
+        F.avg("review_score").cast("double").alias("avg_score"),
+        (F.count_if(F.col("review_score") <= 2) / F.count(F.lit(1))).cast("double").alias("low_share"),
+    )
+
+
 # SQL over the source tables stating the same results (cleaned and curated tables as CTEs).
 def _sql(body: str) -> str:
     from marketlake.operators.curated import curated_sql
@@ -660,3 +676,10 @@ SELECT i.seller_id, CAST(count(*) AS BIGINT) AS delivered_items,
        avg({_DAYS_SQL.format(end='d.dl', start='d.es')}) AS avg_delay_days
 FROM c_order_items i JOIN d ON i.order_id = d.order_id WHERE i.seller_id IS NOT NULL GROUP BY 1
 """)
+
+CATEGORY_REVIEW_SCORES_SQL = _sql("""
+SELECT i.product_category_en AS category, CAST(count(*) AS BIGINT) AS reviewed_items,
+       avg(r.review_score) AS avg_score,
+       CAST(count(*) FILTER (WHERE r.review_score <= 2) AS DOUBLE) / count(*) AS low_share
+FROM order_items_enriched i JOIN c_order_reviews r ON i.order_id = r.order_id GROUP BY 1
+""")

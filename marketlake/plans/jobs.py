@@ -340,6 +340,11 @@ def review_response_hours(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.review_response_hours(Tables(spark, folder).processed("order_reviews"))
 
 
+def category_review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.category_review_scores(t.order_items_enriched, t.processed("order_reviews"))
+
+
 def seller_delivery_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return analytics.seller_delivery_punctuality(t.processed("order_items"), t.processed("orders"))

@@ -54,6 +54,7 @@ CASES = {
     "category_pairs_in_orders": (analytics.CATEGORY_PAIRS_IN_ORDERS_SQL, False),
     "review_response_hours": (analytics.REVIEW_RESPONSE_HOURS_SQL, False),
     "seller_delivery_punctuality": (analytics.SELLER_DELIVERY_PUNCTUALITY_SQL, False),
+    "category_review_scores": (analytics.CATEGORY_REVIEW_SCORES_SQL, False),
     "source_null_profile": (quality.SOURCE_NULL_PROFILE_SQL, False),
     "source_duplicate_summary": (quality.SOURCE_DUPLICATE_SUMMARY_SQL, False),
     "rejected_rows_quarantine": (quality.REJECTED_ROWS_QUARANTINE_SQL, False),

@@ -18,7 +18,7 @@ READ_ONLY = [
     "repeat_customers", "customer_cohort_retention", "order_status_funnel", "cumulative_monthly_revenue",
     "category_revenue_growth", "top_customers", "top_products", "seller_customer_distance",
     "estimated_vs_actual_delivery_monthly", "seller_daily_sales", "category_pairs_in_orders",
-    "review_response_hours", "seller_delivery_punctuality", "source_null_profile", "source_duplicate_summary",
+    "review_response_hours", "seller_delivery_punctuality", "category_review_scores", "source_null_profile", "source_duplicate_summary",
     "orphan_references", "review_id_reuse", "customer_id_conflicts", "payment_item_reconciliation", "zip_centroids",
     "untranslated_categories", "order_latest_state", "customer_snapshot_as_of", "customer_version_gaps",
     "order_customer_as_of", "approx_monthly_buyers", "approx_delivery_hours_quantiles", "approx_top_sellers",
