@@ -84,13 +84,13 @@ def infer_types(text: DataFrame) -> DataFrame:
         checks.append(F.min(F.when(col.isNull(), True).otherwise(col.try_cast("double").isNotNull())).alias(f"d_{c}"))
     if not checks:
         return text
-    verdict = text.agg(*checks).first()
+    fits = text.agg(*checks).first()
     out = []
     for c in text.columns:
         col = F.col(f"`{c}`")
-        if verdict[f"l_{c}"] is True:
+        if fits[f"l_{c}"] is True:
             out.append(col.cast("long").alias(c))
-        elif verdict[f"d_{c}"] is True:
+        elif fits[f"d_{c}"] is True:
             out.append(col.cast("double").alias(c))
         else:
             out.append(col.alias(c))
