@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: landing, cleaning, enrichment, star schema, reports, history and analyses."""

@@ -1,0 +1 @@
+"""Whole jobs: the layered refresh, versioned publishing, and runnable (session, folder) jobs."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving files, with checkpointed progress and state."""
