@@ -16,6 +16,9 @@ _POS = "_ml_pos"
 _PART = "_ml_part"
 _START = "_ml_start"
 _BUCKET = "_ml_bucket"
+_MULT = "_ml_copies"
+_FIRST = "_ml_first"
+_PIECE = "_ml_piece"
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -46,35 +49,56 @@ def bucket_ids(
     order_cols: Sequence[str],
     bucket: Column | None = None,
     buckets: int | None = None,
+    rows_distinct: bool = False,
+    chunk: int = 1_000_000,
 ) -> DataFrame:
     """Dense ids from the row contents, the same on every run however Spark splits the work.
 
-    The bucket counts are computed first (one small aggregate job); ``df``
-    is then read again to number the rows, so it should be a table or a
-    checkpoint rather than a long chain of joins.
-
-    Rows fall into buckets, by default a hash of ``order_cols`` (so equal keys
-    share a bucket and buckets are even), or by a given ``bucket`` expression
-    that rises with the wanted order (such as a month index for dates, which
-    makes the ids follow that order).  Within a bucket rows are numbered by
-    ``order_cols``; each bucket starts after the row counts of the buckets
-    before it, which a small aggregate over the same input provides.
+    Identical rows are first counted together (a partial aggregate, so a
+    group of copies holding a large share of the rows never sits in one
+    task); skip that with ``rows_distinct`` when rows are already unique.
+    Distinct rows fall into buckets, by default a hash of ``order_cols``, or
+    by a given ``bucket`` expression that rises with the wanted order (such
+    as a month index for dates, which makes the ids follow that order).
+    Within a bucket, rows are ordered by ``order_cols`` and then the other
+    columns; each bucket starts after the row counts of the buckets before
+    it (one small aggregate job whose per-bucket counts are broadcast back).
+    A row seen ``m`` times takes ``m`` consecutive ids, expanded in pieces
+    of at most ``chunk`` ids that a round-robin shuffle spreads over tasks.
     """
+    cols = list(df.columns)
+    order = list(order_cols) + [c for c in cols if c not in order_cols]
+    q = [F.col(f"`{c}`") for c in cols]
+    if rows_distinct:
+        counted = df.withColumn(_MULT, F.lit(1).cast("long"))
+    else:
+        counted = df.groupBy(*q).agg(F.count(F.lit(1)).alias(_MULT))
     if bucket is None:
         n = max(buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
         bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in order_cols]), F.lit(n))
-    keyed = df.withColumn(_BUCKET, bucket.cast("long"))
+    keyed = counted.withColumn(_BUCKET, bucket.cast("long"))
     # One count per bucket: a list bounded by the number of buckets, which
     # returns to the driver as plain numbers and goes back as a broadcast
     # table of each bucket's first id.
-    counts = sorted((r[0], r[1]) for r in keyed.groupBy(_BUCKET).count().collect() if r[0] is not None)
+    totals = keyed.groupBy(_BUCKET).agg(F.sum(_MULT).alias("n")).collect()
+    counts = sorted((r[0], r[1]) for r in totals if r[0] is not None)
     starts, total = [], 0
     for b, c in counts:
         starts.append((b, total))
         total += c
     offsets = df.sparkSession.createDataFrame(starts, f"{_BUCKET} long, {_START} long")
-    within = Window.partitionBy(_BUCKET).orderBy(*[F.asc_nulls_first(f"`{c}`") for c in order_cols])
-    numbered = keyed.join(F.broadcast(offsets), _BUCKET, "left").withColumn(
-        id_col, (F.coalesce(F.col(_START), F.lit(0)) + F.row_number().over(within)).cast("long")
+    before = (
+        Window.partitionBy(_BUCKET)
+        .orderBy(*[F.asc_nulls_first(f"`{c}`") for c in order])
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return numbered.select(id_col, *[F.col(f"`{c}`") for c in df.columns])
+    first = F.coalesce(F.col(_START), F.lit(0)) + F.coalesce(F.sum(_MULT).over(before), F.lit(0)) + F.lit(1)
+    firsts = keyed.join(F.broadcast(offsets), _BUCKET, "left").select(*q, _MULT, first.alias(_FIRST))
+    if rows_distinct:
+        return firsts.select(F.col(_FIRST).cast("long").alias(id_col), *q)
+    last_piece = F.floor((F.col(_MULT) - 1) / F.lit(chunk)).cast("long")
+    pieces = firsts.withColumn(_PIECE, F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
+    spread = pieces.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    lo = (F.col(_FIRST) + F.col(_PIECE) * F.lit(chunk)).cast("long")
+    hi = (F.least(lo + F.lit(chunk), F.col(_FIRST) + F.col(_MULT)) - F.lit(1)).cast("long")
+    return spread.select(F.explode(F.sequence(lo, hi)).alias(id_col), *q)

@@ -114,7 +114,7 @@ def _checked_dimension(candidates: DataFrame, table: str, attrs: tuple[str, ...]
     per_key = candidates.groupBy(natural).agg(
         F.min(F.struct(*rest)).alias("_ml_low"), F.max(F.struct(*rest)).alias("_ml_attrs")
     ).withColumn("_ml_sets", F.when(F.col("_ml_low").eqNullSafe(F.col("_ml_attrs")), 1).otherwise(2))
-    numbered = bucket_ids(per_key, surrogate, [natural])
+    numbered = bucket_ids(per_key, surrogate, [natural], rows_distinct=True)
     problem = F.concat(F.lit(f"{table}: {natural} "), F.coalesce(F.col(natural), F.lit("NULL")))
 
     def guarded(c: str) -> Column:
@@ -136,7 +136,7 @@ def dim_date(orders_enriched: DataFrame) -> DataFrame:
     """One row per purchase date with calendar attributes; date_id follows date order from 1."""
     dates = date_candidates(orders_enriched)
     month_index = F.year("full_date") * 12 + F.month("full_date")
-    numbered = bucket_ids(dates, "date_id", ["full_date"], bucket=month_index)
+    numbered = bucket_ids(dates, "date_id", ["full_date"], bucket=month_index, rows_distinct=True)
     d = F.col("full_date")
     return numbered.select(
         "date_id",

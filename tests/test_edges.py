@@ -300,3 +300,15 @@ def test_quarantine_reason_is_the_first_failing_rule(spark):
 
 def test_period_label_strips_padding(spark):
     assert spark.range(1).select(C.period_label(F.lit("May      "), F.lit(2023))).first()[0] == "May 2023"
+
+
+def test_dense_ids_split_a_large_group_of_copies(spark):
+    copies = spark.range(0, 3000).select(F.lit("same").alias("k"), F.lit(1).alias("v"))
+    others = spark.range(0, 2000).select(F.col("id").cast("string").alias("k"), F.lit(2).alias("v"))
+    df = copies.unionByName(others)
+    a = keys.bucket_ids(df.repartition(5), "sid", ["k", "v"], chunk=500).collect()
+    b = keys.bucket_ids(df.repartition(2), "sid", ["k", "v"], chunk=500).collect()
+    assert sorted(r.sid for r in a) == list(range(1, 5001))
+    same = sorted(r.sid for r in a if r.k == "same")
+    assert same == list(range(same[0], same[0] + 3000))
+    assert sorted((r.k, r.v, r.sid) for r in a) == sorted((r.k, r.v, r.sid) for r in b)
