@@ -127,13 +127,20 @@ def load_manifest(
     A missing or unreadable file raises before anything is published.
     Returns the rows loaded per table.
     """
+    from marketlake.plans.pipeline import run_together
+
     for path in manifest.values():
         _require_path(spark, path)
     run_id = store.new_run_id()
-    counts = []
-    for name, path in manifest.items():
-        df = csv_ingest(spark, path, multi_line=(multi_line or {}).get(name, True))
-        store.write(layer, run_id, name, df)
-        counts.append((name, store.count(layer, run_id, name)))
+
+    def load(name: str, path: str):
+        def run() -> int:
+            store.write(layer, run_id, name, csv_ingest(spark, path, multi_line=(multi_line or {}).get(name, True)))
+            return store.count(layer, run_id, name)
+
+        return run
+
+    loaded = run_together({name: load(name, path) for name, path in manifest.items()})
+    counts = [(name, loaded[name]) for name in manifest]
     store.publish(layer, run_id, [name for name, _ in counts])
     return counts
