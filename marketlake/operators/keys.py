@@ -51,6 +51,7 @@ def bucket_ids(
     buckets: int | None = None,
     rows_distinct: bool = False,
     chunk: int = 1_000_000,
+    checkpoint: bool = False,
 ) -> DataFrame:
     """Dense ids from the row contents, the same on every run however Spark splits the work.
 
@@ -65,6 +66,9 @@ def bucket_ids(
     it (one small aggregate job whose per-bucket counts are broadcast back).
     A row seen ``m`` times takes ``m`` consecutive ids, expanded in pieces
     of at most ``chunk`` ids that a round-robin shuffle spreads over tasks.
+    With ``checkpoint``, the distinct rows and their counts are checkpointed
+    to the shared checkpoint folder, so the bucket counts and the numbering
+    read them instead of computing ``df`` twice.
     """
     cols = list(df.columns)
     order = list(order_cols) + [c for c in cols if c not in order_cols]
@@ -77,6 +81,8 @@ def bucket_ids(
         n = max(buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
         bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in order_cols]), F.lit(n))
     keyed = counted.withColumn(_BUCKET, bucket.cast("long"))
+    if checkpoint:
+        keyed = keyed.checkpoint(eager=True)
     # One count per bucket: a list bounded by the number of buckets, which
     # returns to the driver as plain numbers and goes back as a broadcast
     # table of each bucket's first id.

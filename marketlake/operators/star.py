@@ -225,9 +225,9 @@ def fact_sales(
     rows = fact_rows(items_enriched, orders_enriched, dates, customers, products, sellers, reviews)
     if not with_sale_id:
         return rows
-    # Numbering reads the rows twice (bucket counts, then ids): checkpoint the
-    # joined rows once to the shared checkpoint folder rather than join twice.
-    return bucket_ids(rows.checkpoint(eager=True), "sale_id", list(FACT_COLUMNS[1:])).select(*FACT_COLUMNS)
+    # Numbering reads the rows twice (bucket counts, then ids): the distinct
+    # rows are checkpointed once rather than joining twice.
+    return bucket_ids(rows, "sale_id", list(FACT_COLUMNS[1:]), checkpoint=True).select(*FACT_COLUMNS)
 
 
 def fact_key_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
