@@ -4,7 +4,8 @@ Every run of 13 consecutive words is reduced to a 64-bit hash and dealt to a
 bucket by a second hash, packed as arrays. A bucket sees all documents that
 share one of its windows, finds the smallest document id of each, and sends
 back one bit for each window: whether an earlier document has it too. The bits
-meet the texts again, and the words under marked windows are cut out.
+are gathered by document and meet the texts again, and the words under marked
+windows are cut out.
 
 The work grows in proportion to the corpus. Sending the automata of all its
 parts past every document would grow with its square.
@@ -29,6 +30,7 @@ WORDS = 13
 BUCKET_BYTES = 24 << 20  # text whose windows meet in one bucket
 SLICE = 2000
 KNOWN_WORDS = 300_000
+PACKED = {"ids": np.int64, "digests": np.uint32, "counts": np.uint32, "hashes": np.uint64}
 LAST = np.iinfo(np.int64).max
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -90,10 +92,14 @@ def dealt(rows: DataFrame, length: int, buckets: int) -> DataFrame:
     return rows.mapInArrow(run, "bucket int, ids binary, digests binary, counts binary, hashes binary")
 
 
-def marked(bucket: pd.DataFrame) -> pd.DataFrame:
-    """For each document of a bucket with a window that a smaller id has too: one bit for each of its windows there."""
-    read = lambda name, kind: np.frombuffer(b"".join(bucket[name]), kind)
-    ids, digests, counts, hashes = read("ids", np.int64), read("digests", np.uint32), read("counts", np.uint32), read("hashes", np.uint64)
+def marked(bucket: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """One bit for each window of a bucket: whether a document with a smaller id has it too.
+
+    Documents without such a window are left out. The others are packed by
+    shard, as they came: ids, digests, numbers of windows, then all bits, each
+    document's beginning with a new byte.
+    """
+    ids, digests, counts, hashes = (unpacked(bucket[n], k) for n, k in PACKED.items())
     owner = np.repeat(ids, counts)
     order = np.argsort(hashes)
     ranked = hashes[order]
@@ -104,10 +110,41 @@ def marked(bucket: pd.DataFrame) -> pd.DataFrame:
     ends = np.cumsum(counts.astype(np.int64))
     starts = ends - counts
     some = np.flatnonzero(np.add.reduceat(later, starts, dtype=np.int64))
-    return pd.DataFrame({
-        "bucket": np.int32(bucket["bucket"].iloc[0]), "id": ids[some], "digest": digests[some].astype(np.int64),
-        "bits": [np.packbits(later[a:z]).tobytes() for a, z in zip(starts[some].tolist(), ends[some].tolist())],
-    })
+    shard, out = (ids[some].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(shards), []
+    for k in np.unique(shard).tolist():
+        own = some[shard == k]
+        bits = b"".join(np.packbits(later[a:z]).tobytes() for a, z in zip(starts[own].tolist(), ends[own].tolist()))
+        out.append((k, bucket["bucket"].iloc[0], ids[own].tobytes(), digests[own].tobytes(), counts[own].tobytes(), bits))
+    return pd.DataFrame(out, columns=["shard", "bucket", "ids", "digests", "counts", "bits"])
+
+
+def gathered(shard: pd.DataFrame) -> pd.DataFrame:
+    """The bits of each document of a shard: for each bucket its number in four bytes, then the bits."""
+    found: dict[tuple[int, int], dict[int, bytes]] = {}
+    for row in shard.sort_values("bucket").itertuples(index=False):
+        sizes, at = (np.frombuffer(row.counts, np.uint32).astype(np.int64) + 7) // 8, 0
+        for key, size in zip(zip(np.frombuffer(row.ids, np.int64).tolist(), np.frombuffer(row.digests, np.uint32).tolist()), sizes.tolist()):
+            found.setdefault(key, {})[row.bucket] = row.bits[at : at + size]  # rows repeated whole have the same bits
+            at += size
+    marks = [b"".join(int(b).to_bytes(4, "little") + bits for b, bits in own.items()) for own in found.values()]
+    return pd.DataFrame({"id": [i for i, _ in found], "digest": [d for _, d in found], "marks": marks})
+
+
+def unpacked(column: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
+
+
+def lost_words(marks: bytes, bucket: np.ndarray, words: int, length: int) -> np.ndarray:
+    """Which words lie under a marked window."""
+    covered, at = np.zeros(words + 1, np.int64), 0
+    while at < len(marks):
+        own = np.flatnonzero(bucket == int.from_bytes(marks[at : at + 4], "little"))
+        size = (len(own) + 7) // 8
+        hit = own[np.unpackbits(np.frombuffer(marks, np.uint8, size, at + 4), count=len(own)).astype(bool)]
+        covered[hit] += 1
+        covered[hit + length] -= 1
+        at += 4 + size
+    return np.cumsum(covered)[:-1] > 0
 
 
 def without_repeats(docs: DataFrame, length: int = WORDS, id_col: str = "doc_id", text_col: str = "text", words_col: str = "n_words", removed_col: str = "n_removed") -> DataFrame:
@@ -123,9 +160,8 @@ def without_repeats(docs: DataFrame, length: int = WORDS, id_col: str = "doc_id"
     names = [spare_name(docs, n) for n in ("mark_id", "mark_digest", "marks")]
     rows = docs.select(*[c.alias(n) for c, n in zip(identity(id_col, text_col), names)], F.col(text_col).alias("text"))
     buckets = max(1, -(-input_bytes(rows, "text") // BUCKET_BYTES))
-    found = dealt(rows, length, buckets).groupBy("bucket").applyInPandas(marked, "bucket int, id long, digest long, bits binary")
-    # Rows repeated whole give the same bits.
-    marks = found.distinct().groupBy("id", "digest").agg(F.collect_list(F.struct("bucket", "bits")).alias("marks")).toDF(*names)
+    found = dealt(rows, length, buckets).groupBy("bucket").applyInPandas(lambda b: marked(b, buckets), "shard int, bucket int, ids binary, digests binary, counts binary, bits binary")
+    marks = found.groupBy("shard").applyInPandas(gathered, "id long, digest long, marks binary").toDF(*names)
     kept = docs.drop(words_col, removed_col)
     met = kept.withColumns(dict(zip(names, identity(id_col, text_col)))).join(marks, names[:2], "left").select(*kept.columns, names[2])
     return cut(met, length, buckets, text_col, words_col, removed_col)
@@ -150,13 +186,7 @@ def cut(docs: DataFrame, length: int, buckets: int, text_col: str, words_col: st
                     gone.append(0)
                     if marks:
                         _, bucket = windows(words, known, length, buckets)
-                        covered = np.zeros(len(words) + 1, np.int64)
-                        for mark in marks:
-                            own = np.flatnonzero(bucket == mark["bucket"])
-                            hit = own[np.unpackbits(np.frombuffer(mark["bits"], np.uint8), count=len(own)).astype(bool)]
-                            np.add.at(covered, hit, 1)
-                            np.add.at(covered, hit + length, -1)
-                        lost = np.cumsum(covered)[:-1] > 0
+                        lost = lost_words(marks, bucket, len(words), length)
                         gone[-1] = int(lost.sum())
                         texts[i] = without(data, lost)
                 columns = [pa.array(texts, c.type) if k == at else c for k, c in enumerate(batch.columns[:-1])]
