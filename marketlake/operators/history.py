@@ -50,15 +50,11 @@ def order_latest_state(log: DataFrame) -> DataFrame:
 def merge_snapshot(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch into a newest-row state (tombstones kept); idempotent for a repeated batch.
 
-    Orders the batch does not touch keep their row; for the others the state
-    row competes with the batch rows under the same ordering, so a batch row
-    never replaces a newer state row, and a tombstone remains to stop an
+    The state's rows compete with the batch's under one ordering, so a batch
+    row never replaces a newer state row, and a tombstone remains to stop an
     older late row from reviving its order.
     """
-    touched = batch.select("order_id").distinct()
-    untouched = state.join(touched, "order_id", "left_anti")
-    contested = state.join(touched, "order_id", "left_semi").unionByName(batch.select(*LOG_COLUMNS))
-    return untouched.select(*LOG_COLUMNS).unionByName(newest_rows(contested).select(*LOG_COLUMNS))
+    return newest_rows(state.select(*LOG_COLUMNS).unionByName(batch.select(*LOG_COLUMNS))).select(*LOG_COLUMNS)
 
 
 def scd2_apply(dimension: DataFrame, moves: DataFrame) -> DataFrame:
@@ -106,7 +102,7 @@ def snapshot_as_of(dimension: DataFrame, as_of=None) -> DataFrame:
 
 def version_problems(dimension: DataFrame) -> DataFrame:
     """Duplicate starts, gaps or overlaps, bad current flags and empty ranges, one row per id and problem."""
-    per_id = Window.partitionBy("customer_id").orderBy("valid_from", "valid_to")
+    per_id = Window.partitionBy("customer_id").orderBy("valid_from", F.asc_nulls_last("valid_to"))
     nxt = F.lead("valid_from").over(per_id)
     is_last = F.lead(F.lit(1)).over(per_id).isNull()
     framed = dimension.select(

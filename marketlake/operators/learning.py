@@ -72,14 +72,19 @@ def review_examples(orders: DataFrame, reviews: DataFrame, items: DataFrame) ->
 
 def train_low_review_model(examples: DataFrame) -> PipelineModel:
     """Logistic regression on scaled delivery and basket features."""
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(REVIEW_FEATURES), outputCol="raw_features"),
-            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
-        ]
-    )
-    return pipeline.fit(examples)
+    steps = 50
+    while True:
+        pipeline = Pipeline(
+            stages=[
+                VectorAssembler(inputCols=list(REVIEW_FEATURES), outputCol="raw_features"),
+                StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+                LogisticRegression(featuresCol="features", labelCol="label", maxIter=steps, regParam=0.001),
+            ]
+        )
+        model = pipeline.fit(examples)
+        if model.stages[-1].summary.totalIterations < steps:
+            return model
+        steps *= 4  # stopped before it converged
 
 
 def low_review_scores(
@@ -104,7 +109,7 @@ def _nearest(centers: list[tuple[float, float]]):
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
-def zip_region_clusters(centroids: DataFrame, k: int = 20, seed: int = 7, max_rounds: int = 500) -> DataFrame:
+def zip_region_clusters(centroids: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """Group zip centroids into ``k`` regions by k-means, refined to an exact fixed point.
 
     Spark ML's k-means (k-means|| start) places the centres; Lloyd rounds
@@ -129,7 +134,7 @@ def zip_region_clusters(centroids: DataFrame, k: int = 20, seed: int = 7, max_ro
     features = VectorAssembler(inputCols=["lat", "lng"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(features)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = points.withColumn("cluster_id", _nearest(centers))
         stats = {
             r["cluster_id"]: (r["lat"], r["lng"])
@@ -151,10 +156,8 @@ def zip_region_clusters(centroids: DataFrame, k: int = 20, seed: int = 7, max_ro
             spare = iter(far)
             centers = [stats[i] if i in stats else tuple(next(spare)) for i in range(k)]
             continue
-        new_centers = [stats[i] for i in range(k)]
-        moved = max(abs(a - c) + abs(b - d) for (a, b), (c, d) in zip(new_centers, centers))
-        centers = new_centers
-        if moved <= 1e-12:
+        centers = [stats[i] for i in range(k)]
+        if assigned.where(F.col("cluster_id") != _nearest(centers)).isEmpty():
             break
     result = points.withColumn("cluster_id", _nearest(centers))
     lat_arr = F.array(*[F.lit(c[0]) for c in centers])

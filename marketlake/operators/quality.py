@@ -52,7 +52,7 @@ def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:
     first = df.columns[0]
     grouped = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     return grouped.agg(
-        F.sum("_n").alias("row_count"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(F.col(f"`{first}`")).alias("first_column_distinct"),
         F.coalesce(F.sum(F.when(F.col(f"`{first}`").isNull(), F.col("_n"))), F.lit(0)).alias("first_column_nulls"),

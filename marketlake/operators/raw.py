@@ -17,8 +17,8 @@ def raw_envelope(df: DataFrame, source_table: str, loaded_at=None, with_ids: boo
     """Wrap each row as ``raw_id, ingestion_timestamp, source_table, payload``.
 
     Repeated rows are kept.  ``payload`` holds every column, NULLs included
-    as JSON null.  ``raw_id`` is dense from 1 and assigned by scan position,
-    so ``df`` should be a file scan (see :func:`position_ids`); pass
+    as JSON null.  ``raw_id`` is dense from 1 and follows the files and their
+    rows where ``df`` is a Parquet scan (see :func:`position_ids`); pass
     ``with_ids=False`` when only the payload is needed.
     """
     landed = df.select(
@@ -28,7 +28,7 @@ def raw_envelope(df: DataFrame, source_table: str, loaded_at=None, with_ids: boo
     )
     if not with_ids:
         return landed
-    return position_ids(landed, "raw_id").select(*RAW_COLUMNS)
+    return position_ids(landed, "raw_id", ["payload"]).select(*RAW_COLUMNS)
 
 
 def unpack_payload(raw: DataFrame, schema: T.StructType) -> DataFrame:

@@ -89,32 +89,32 @@ def date_candidates(orders_enriched: DataFrame) -> DataFrame:
     )
 
 
-def customer_candidates(orders_enriched: DataFrame, distinct: bool = True) -> DataFrame:
-    """Customer attribute sets seen in enriched orders (distinct unless asked otherwise)."""
-    rows = orders_enriched.select(*DIM_CUSTOMER_ATTRS)
-    return rows.distinct() if distinct else rows
+def customer_candidates(orders_enriched: DataFrame) -> DataFrame:
+    """Distinct customer attribute sets seen in enriched orders."""
+    return orders_enriched.select(*DIM_CUSTOMER_ATTRS).distinct()
 
 
-def product_candidates(items_enriched: DataFrame, distinct: bool = True) -> DataFrame:
-    """Product attribute sets of items with a product id."""
-    rows = items_enriched.where(F.col("product_id").isNotNull()).select(*DIM_PRODUCT_ATTRS)
-    return rows.distinct() if distinct else rows
+def product_candidates(items_enriched: DataFrame) -> DataFrame:
+    """Distinct product attribute sets of items with a product id."""
+    return items_enriched.where(F.col("product_id").isNotNull()).select(*DIM_PRODUCT_ATTRS).distinct()
 
 
-def seller_candidates(items_enriched: DataFrame, distinct: bool = True) -> DataFrame:
-    """Seller attribute sets of items with a seller id."""
-    rows = items_enriched.where(F.col("seller_id").isNotNull()).select(*DIM_SELLER_ATTRS)
-    return rows.distinct() if distinct else rows
+def seller_candidates(items_enriched: DataFrame) -> DataFrame:
+    """Distinct seller attribute sets of items with a seller id."""
+    return items_enriched.where(F.col("seller_id").isNotNull()).select(*DIM_SELLER_ATTRS).distinct()
 
 
-def _checked_dimension(candidates: DataFrame, table: str, attrs: tuple[str, ...]) -> DataFrame:
+def _checked_dimension(candidates: DataFrame, table: str, attrs: tuple[str, ...], numbered: bool) -> DataFrame:
     natural, surrogate = DIMENSION_KEYS[table]
     rest = attrs[1:]
     # Two attribute sets for one key show as a smallest and a largest set that differ.
     per_key = candidates.groupBy(natural).agg(
         F.min(F.struct(*rest)).alias("_ml_low"), F.max(F.struct(*rest)).alias("_ml_attrs")
     ).withColumn("_ml_sets", F.when(F.col("_ml_low").eqNullSafe(F.col("_ml_attrs")), 1).otherwise(2))
-    numbered = bucket_ids(per_key, surrogate, [natural], rows_distinct=True)
+    if numbered:
+        rows = bucket_ids(per_key, surrogate, [natural], rows_distinct=True, checkpoint=True)
+    else:
+        rows = per_key.withColumn(surrogate, F.col(natural))
     problem = F.concat(F.lit(f"{table}: {natural} "), F.coalesce(F.col(natural), F.lit("NULL")))
 
     def guarded(c: str) -> Column:
@@ -125,20 +125,27 @@ def _checked_dimension(candidates: DataFrame, table: str, attrs: tuple[str, ...]
             .otherwise(F.col(c))
         )
 
-    return numbered.select(
+    return rows.select(
         guarded(surrogate).alias(surrogate),
         guarded(natural).alias(natural),
         *[F.col("_ml_attrs").getField(c).alias(c) for c in rest],
     )
 
 
-def dim_date(orders_enriched: DataFrame) -> DataFrame:
-    """One row per purchase date with calendar attributes; date_id follows date order from 1."""
+def dim_date(orders_enriched: DataFrame, numbered: bool = True) -> DataFrame:
+    """One row per purchase date with calendar attributes; date_id follows date order from 1.
+
+    Reports only join on the keys of dimensions.  Without ``numbered``, a
+    dimension's surrogate key is its natural key, which saves them the numbering.
+    """
     dates = date_candidates(orders_enriched)
     month_index = F.year("full_date") * 12 + F.month("full_date")
-    numbered = bucket_ids(dates, "date_id", ["full_date"], bucket=month_index, rows_distinct=True)
+    if numbered:
+        dates = bucket_ids(dates, "date_id", ["full_date"], bucket=month_index, rows_distinct=True)
+    else:
+        dates = dates.withColumn("date_id", F.col("full_date"))
     d = F.col("full_date")
-    return numbered.select(
+    return dates.select(
         "date_id",
         "full_date",
         F.year(d).cast("smallint").alias("year"),
@@ -152,19 +159,19 @@ def dim_date(orders_enriched: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer(orders_enriched: DataFrame) -> DataFrame:
+def dim_customer(orders_enriched: DataFrame, numbered: bool = True) -> DataFrame:
     """Customers seen in enriched orders; fails if an id carries two attribute sets or is NULL."""
-    return _checked_dimension(customer_candidates(orders_enriched, False), "dim_customer", DIM_CUSTOMER_ATTRS)
+    return _checked_dimension(customer_candidates(orders_enriched), "dim_customer", DIM_CUSTOMER_ATTRS, numbered)
 
 
-def dim_product(items_enriched: DataFrame) -> DataFrame:
+def dim_product(items_enriched: DataFrame, numbered: bool = True) -> DataFrame:
     """Products seen in enriched items (unknown ids with NULL attributes); fails on a repeated id."""
-    return _checked_dimension(product_candidates(items_enriched, False), "dim_product", DIM_PRODUCT_ATTRS)
+    return _checked_dimension(product_candidates(items_enriched), "dim_product", DIM_PRODUCT_ATTRS, numbered)
 
 
-def dim_seller(items_enriched: DataFrame) -> DataFrame:
+def dim_seller(items_enriched: DataFrame, numbered: bool = True) -> DataFrame:
     """Sellers seen in enriched items (unknown ids with NULL city and state); fails on a repeated id."""
-    return _checked_dimension(seller_candidates(items_enriched, False), "dim_seller", DIM_SELLER_ATTRS)
+    return _checked_dimension(seller_candidates(items_enriched), "dim_seller", DIM_SELLER_ATTRS, numbered)
 
 
 def fact_rows(
@@ -215,16 +222,9 @@ def fact_sales(
     products: DataFrame,
     sellers: DataFrame,
     reviews: DataFrame,
-    with_sale_id: bool = True,
 ) -> DataFrame:
-    """The sales fact at item-by-review grain, with surrogate keys and a dense ``sale_id``.
-
-    Reports never read ``sale_id``; ``with_sale_id=False`` skips the
-    numbering pass for them.
-    """
+    """The sales fact at item-by-review grain, with surrogate keys and a dense ``sale_id``."""
     rows = fact_rows(items_enriched, orders_enriched, dates, customers, products, sellers, reviews)
-    if not with_sale_id:
-        return rows
     # Numbering reads the rows twice (bucket counts, then ids): the distinct
     # rows are checkpointed once rather than joining twice.
     return bucket_ids(rows, "sale_id", list(FACT_COLUMNS[1:]), checkpoint=True).select(*FACT_COLUMNS)

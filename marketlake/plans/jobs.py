@@ -78,64 +78,70 @@ def clean_category_translation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).orders_enriched
+    return _store(spark, folder).publish_table("curated", "orders_enriched", Tables(spark, folder).orders_enriched)
 
 
 def order_items_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).order_items_enriched
+    return _store(spark, folder).publish_table("curated", "order_items_enriched", Tables(spark, folder).order_items_enriched)
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).customer_summary
+    return _store(spark, folder).publish_table("curated", "customer_summary", Tables(spark, folder).customer_summary)
 
 
 def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).delivery_performance
+    return _store(spark, folder).publish_table("curated", "delivery_performance", Tables(spark, folder).delivery_performance)
 
 
 # -- star schema ---------------------------------------------------------------
 
 
+def _publish_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    built = getattr(Tables(spark, folder), name)
+    return _store(spark, folder).publish_table("warehouse", name, built, lambda dim: pipeline.verify_dimension(name, dim))
+
+
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).dim_date
+    return _publish_dimension(spark, folder, "dim_date")
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).dim_customer
+    return _publish_dimension(spark, folder, "dim_customer")
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).dim_product
+    return _publish_dimension(spark, folder, "dim_product")
 
 
 def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).dim_seller
+    return _publish_dimension(spark, folder, "dim_seller")
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).fact_sales()
+    t = Tables(spark, folder)
+    return _store(spark, folder).publish_table("warehouse", "fact_sales", t.fact_sales(), lambda fact: pipeline.verify_fact(fact, t.dims()))
 
 
 # -- reports -------------------------------------------------------------------
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return reports.monthly_revenue(t.fact_sales(with_sale_id=False), t.dim_date)
+    t = Tables(spark, folder).report_tables()
+    return reports.monthly_revenue(t["fact_sales"], t["dim_date"])
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return reports.top_categories(t.fact_sales(with_sale_id=False), t.dim_product)
+    t = Tables(spark, folder).report_tables()
+    return reports.top_categories(t["fact_sales"], t["dim_product"])
 
 
 def review_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.review_distribution(Tables(spark, folder).fact_sales(with_sale_id=False))
+    return reports.review_distribution(Tables(spark, folder).report_tables()["fact_sales"])
 
 
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return reports.top_states(t.fact_sales(with_sale_id=False), t.dim_customer)
+    t = Tables(spark, folder).report_tables()
+    return reports.top_states(t["fact_sales"], t["dim_customer"])
 
 
 # -- checks --------------------------------------------------------------------
@@ -426,10 +432,7 @@ def customer_scd2_apply(spark: SparkSession, folder: str) -> DataFrame:
     new_dim = history.scd2_apply(
         read_table(spark, folder, "customer_versions"), read_table(spark, folder, "customer_moves")
     )
-    run_id = store.new_run_id()
-    store.write("history", run_id, "customer_versions", new_dim)
-    store.publish("history", run_id, ["customer_versions"])
-    return store.read("history", "customer_versions", run_id)
+    return store.publish_table("history", "customer_versions", new_dim)
 
 
 def customer_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -514,7 +517,7 @@ def append_to_change_log(log_path: str, batch: DataFrame) -> None:
     batch.select(*history.LOG_COLUMNS).write.mode("append").parquet(log_path)
 
 
-def merge_order_snapshot(store: LayerStore, batch: DataFrame, layer: str = "history") -> DataFrame:
+def merge_order_snapshot(store: LayerStore, batch: DataFrame, layer: str = "history.order_snapshot") -> DataFrame:
     """Upsert a batch into the published newest-row snapshot and publish the result; returns live orders.
 
     The snapshot keeps tombstones so that a late, older row cannot revive a
@@ -527,7 +530,7 @@ def merge_order_snapshot(store: LayerStore, batch: DataFrame, layer: str = "hist
     return history.live(store.read(layer, "order_snapshot", run_id)).select(*history.LOG_COLUMNS)
 
 
-def publish_order_snapshot(store: LayerStore, log: DataFrame, layer: str = "history") -> None:
+def publish_order_snapshot(store: LayerStore, log: DataFrame, layer: str = "history.order_snapshot") -> None:
     """Publish the newest-row snapshot (tombstones kept) of a change log."""
     run_id = store.new_run_id()
     store.write(layer, run_id, "order_snapshot", history.newest_rows(log).select(*history.LOG_COLUMNS))

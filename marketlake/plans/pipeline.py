@@ -147,7 +147,22 @@ class Tables:
             "dim_seller": self.dim_seller,
         }
 
-    def fact_sales(self, with_sale_id: bool = True) -> DataFrame:
+    def report_tables(self) -> dict[str, DataFrame]:
+        """The fact and its dimensions for a report, by natural keys.
+
+        Nothing is numbered or stored, so a report's plan reads only the
+        columns that it uses.
+        """
+        tables = {
+            "dim_date": star.dim_date(self.orders_enriched, numbered=False),
+            "dim_customer": star.dim_customer(self.orders_enriched, numbered=False),
+            "dim_product": star.dim_product(self.order_items_enriched, numbered=False),
+            "dim_seller": star.dim_seller(self.order_items_enriched, numbered=False),
+        }
+        fact = star.fact_rows(self.order_items_enriched, self.orders_enriched, *tables.values(), self.processed("order_reviews"))
+        return tables | {"fact_sales": fact}
+
+    def fact_sales(self) -> DataFrame:
         self.prepare_star()
         return star.fact_sales(
             self.star_items,
@@ -157,7 +172,6 @@ class Tables:
             self.dim_product,
             self.dim_seller,
             self.processed("order_reviews"),
-            with_sale_id=with_sale_id,
         )
 
 
@@ -216,7 +230,7 @@ def processed_zone_build(store: LayerStore) -> list[tuple[str, int]]:
         for name, schema in SOURCE_SCHEMAS.items()
     }
     counts = _write_and_count(store, "processed", run_id, builders)
-    store.publish("processed", run_id, [t for t, _ in counts])
+    store.publish("processed", run_id, [t for t, _ in counts], {"raw": raw_run})
     return counts
 
 
@@ -239,7 +253,7 @@ def curated_zone_build(store: LayerStore) -> list[tuple[str, int]]:
     }
     run_id = store.new_run_id()
     counts = _write_and_count(store, "curated", run_id, tables)
-    store.publish("curated", run_id, [t for t, _ in counts])
+    store.publish("curated", run_id, [t for t, _ in counts], {"processed": run})
     return counts
 
 
@@ -252,7 +266,7 @@ def star_schema_build(store: LayerStore) -> list[tuple[str, int]]:
     :class:`CheckFailed` and nothing is published.
     """
     cur = store.current_run("curated")
-    proc = store.current_run("processed")
+    proc = store.parent_run("curated", "processed")
     orders_e = store.read("curated", "orders_enriched", cur)
     items_e = store.read("curated", "order_items_enriched", cur)
     reviews = store.read("processed", "order_reviews", proc)
@@ -272,7 +286,7 @@ def star_schema_build(store: LayerStore) -> list[tuple[str, int]]:
     written = {name: store.read_run("warehouse", run_id, name) for name in WAREHOUSE_TABLES}
     verify_warehouse(written)
     counts = [(name, written[name].count()) for name in WAREHOUSE_TABLES]
-    store.publish("warehouse", run_id, list(WAREHOUSE_TABLES))
+    store.publish("warehouse", run_id, list(WAREHOUSE_TABLES), {"curated": cur})
     return counts
 
 
@@ -285,6 +299,19 @@ def required_column_nulls(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def verify_dimension(name: str, dim: DataFrame) -> None:
+    """Raise :class:`CheckFailed` unless a dimension's required columns are set and both of its keys unique."""
+    require_zero_nulls(check_not_null(dim, REQUIRED_COLUMNS[name], name), "required column is NULL")
+    for key in star.DIMENSION_KEYS[name]:
+        require_none(check_unique(dim, key, name), f"{name}: repeated {key}")
+
+
+def verify_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> None:
+    """Raise :class:`CheckFailed` unless the fact's required columns are set and its keys exist in the dimensions."""
+    require_zero_nulls(check_not_null(fact, REQUIRED_COLUMNS["fact_sales"], "fact_sales"), "required column is NULL")
+    require_none(star.fact_key_violations(fact, dims), "fact key without dimension row")
+
+
 def verify_warehouse(tables: dict[str, DataFrame]) -> None:
     """Raise :class:`CheckFailed` unless the warehouse passes every not-NULL, uniqueness and reference check.
 

@@ -8,20 +8,24 @@ alike, so a reader that resolves the newest marker always sees every table
 of one run, never a mix of two.  An interrupted run leaves an unpublished
 folder behind and changes nothing readers see.
 
+A layer built from others records which of their runs it read, so that what is
+built from it later can read the same ones.  A table that is published alone has
+a layer of its own, named ``<layer>.<table>``.
+
 Published tables are also registered in the Spark catalog, one database per
-layer, so SQL users can query them by name.
+warehouse and layer, so SQL users can query them by name.
 """
 
 from __future__ import annotations
 
-import logging
+import hashlib
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = re.compile(r"^(\d{12})-([0-9a-z_]+)$")
-_LOG = logging.getLogger(__name__)
 
 
 class LayerStore:
@@ -60,29 +64,38 @@ class LayerStore:
         """Rows of a written table, from the Parquet footers."""
         return self.read_run(layer, run_id, table).count()
 
-    def publish(self, layer: str, run_id: str, tables: list[str]) -> None:
-        """Make a fully written run the current version of its layer."""
+    def database(self, layer: str) -> str:
+        """The catalog database of a layer, with the name of this warehouse's folder."""
+        name = re.sub(r"\W+", "_", self.root.rsplit("/", 1)[-1].lower())
+        return f"{name}_{hashlib.sha1(self.root.encode()).hexdigest()[:8]}_{layer.split('.')[0]}"
+
+    def publish(self, layer: str, run_id: str, tables: list[str], built_from: dict[str, str] | None = None) -> None:
+        """Make a fully written run the current version of its layer.
+
+        ``built_from`` names the runs of other layers that it was built from.
+        A catalog that can't be written raises; its database is made first, so
+        nothing is published without one.
+        """
+        if self.register_catalog:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}`")
         marker_dir = self._marker_dir(layer)
         self._fs.mkdirs(self._Path(marker_dir))
         latest = self._latest_marker(layer)
         seq = (latest[0] + 1) if latest else 1
         out = self._fs.create(self._Path(f"{marker_dir}/{seq:012d}-{run_id}"), False)
-        out.write(bytearray("\n".join(tables).encode("utf-8")))
+        parents = [f"{parent}={run}" for parent, run in (built_from or {}).items()]
+        out.write(bytearray("\n".join([*tables, *parents]).encode("utf-8")))
         out.close()
         if self.register_catalog:
-            try:
-                self._register(layer, run_id, tables)
-            except Exception as exc:
-                # The marker is what publishes; a catalog that cannot be written only loses the names.
-                _LOG.warning("published %s/%s but could not register it in the catalog: %s", layer, run_id, exc)
+            self._register(layer, run_id, tables)
 
     def _register(self, layer: str, run_id: str, tables: list[str]) -> None:
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        database = self.database(layer)
         for table in tables:
             path = self.table_path(layer, run_id, table)
-            name = f"`{layer}`.`{table}`"
-            if spark.catalog.tableExists(f"{layer}.{table}"):
+            name = f"`{database}`.`{table}`"
+            if spark.catalog.tableExists(f"{database}.{table}"):
                 spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 spark.sql(f"REFRESH TABLE {name}")
             else:
@@ -109,6 +122,22 @@ class LayerStore:
             raise LookupError(f"layer {layer} has no published version under {self.root}")
         return latest[1]
 
+    def parent_run(self, layer: str, parent: str) -> str:
+        """The run of another layer that the published version of a layer was built from."""
+        seq, run_id = self._latest_marker(layer) or (0, "")
+        lines = self.spark.read.text(f"{self._marker_dir(layer)}/{seq:012d}-{run_id}").collect()
+        return next(line[0].partition("=")[2] for line in lines if line[0].startswith(f"{parent}="))
+
+    def publish_table(self, layer: str, table: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Write a table, check what was written, publish it as a layer of its own and read it back."""
+        own, run_id = f"{layer}.{table}", self.new_run_id()
+        self.write(own, run_id, table, df)
+        written = self.read_run(own, run_id, table)
+        if check:
+            check(written)
+        self.publish(own, run_id, [table])
+        return written
+
     def read(self, layer: str, table: str, run_id: str | None = None) -> DataFrame:
         """A published table (or a table of a given run)."""
         return self.read_run(layer, run_id or self.current_run(layer), table)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.plans.store import LayerStore
+from marketlake.sources.tables import SOURCE_SCHEMAS
 
 # Tokens a CSV export uses for a missing value (the defaults of the pandas CSV reader),
 # read as NULL together with the empty field.
@@ -124,7 +125,8 @@ def load_manifest(
 ) -> list[tuple[str, int]]:
     """Load every file named in the manifest into the source layer; all tables are published together.
 
-    A missing or unreadable file raises before anything is published.
+    Known sources have declared types, others are inferred.  A missing or
+    unreadable file raises before anything is published.
     Returns the rows loaded per table.
     """
     from marketlake.plans.pipeline import run_together
@@ -135,7 +137,7 @@ def load_manifest(
 
     def load(name: str, path: str):
         def run() -> int:
-            store.write(layer, run_id, name, csv_ingest(spark, path, multi_line=(multi_line or {}).get(name, True)))
+            store.write(layer, run_id, name, csv_ingest(spark, path, SOURCE_SCHEMAS.get(name), (multi_line or {}).get(name, True)))
             return store.count(layer, run_id, name)
 
         return run

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from marketlake.functions.columns import json_pack
 from marketlake.operators.history import LOG_COLUMNS, TOMBSTONE
-from marketlake.operators.keys import position_ids
+from marketlake.operators.keys import bucket_ids
 from marketlake.plans.store import LayerStore
 
 LOG_SCHEMA = T.StructType(
@@ -134,6 +134,7 @@ def raw_landing_stream(
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("mode", "FAILFAST")
         .option("maxFilesPerTrigger", files_per_batch)
         .csv(source_dir)
     )
@@ -145,7 +146,7 @@ def raw_landing_stream(
             F.lit(source_table).alias("source_table"),
             json_pack(*[f"`{c}`" for c in cols]).alias("payload"),
         )
-        numbered = position_ids(landed, "_pos").select(
+        numbered = bucket_ids(landed, "_pos", ["payload"]).select(
             (F.lit(batch_id).cast("long") * F.lit(1 << 40) + F.col("_pos")).alias("raw_id"),
             "ingestion_timestamp",
             "source_table",

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import functools
 import math
 import os
+import tempfile
 
 import duckdb
+from pyspark.sql import SparkSession
+
+from marketlake.plans import jobs
 
 TABLES = (
     "shop_orders",
@@ -22,7 +27,18 @@ TABLES = (
     "order_status_log",
     "customer_versions",
     "customer_moves",
+    "products_reload",
 )
+CURATED = ("orders_enriched", "order_items_enriched", "customer_summary", "delivery_performance")
+
+
+@functools.cache
+def curated_folder(folder: str) -> str:
+    """The curated tables as the library builds them (see test_curated.py for their rules)."""
+    root = tempfile.mkdtemp(prefix="curated-", dir="/tmp")
+    for t in CURATED:
+        getattr(jobs, t)(SparkSession.active(), folder).write.parquet(f"{root}/{t}")
+    return root
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
@@ -32,6 +48,9 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for t in CURATED:
+        if t in sql:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{curated_folder(folder)}/{t}/*.parquet')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 

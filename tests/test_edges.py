@@ -130,7 +130,7 @@ def test_customer_id_with_two_cities_fails_the_dimension(spark):
 def test_dense_ids_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") % 1700).cast("string").alias("k"), (F.col("id") % 7).alias("v"))
     a = keys.bucket_ids(df.repartition(3), "sid", ["k", "v"]).collect()
-    b = keys.bucket_ids(df.repartition(11), "sid", ["k", "v"]).collect()
+    b = keys.bucket_ids(df.repartition(11), "sid", ["k", "v"], bits=3).collect()
     assert sorted(r.sid for r in a) == list(range(1, 5001))
     assert sorted((r.k, r.v, r.sid) for r in a) == sorted((r.k, r.v, r.sid) for r in b)
 
@@ -150,28 +150,28 @@ def test_top_k_puts_null_first_and_breaks_ties_by_name(spark):
                     ("twenty_b", Decimal("20.00"))]
 
 
-def test_scd2_example_and_generalisations(spark):
+def test_scd2_moves_close_and_open_versions(spark):
     dim = spark.createDataFrame(
-        [(1, "Alice Martin", "12 rue de la Paix", "Paris", "IDF", dt.datetime(2023, 1, 1), None, True),
-         (2, "Bob Dupont", "5 avenue Foch", "Lyon", "ARA", dt.datetime(2022, 6, 15), None, True)],
+        [(1, "Person One", "1 Old Road", "Town A", "AA", dt.datetime(2023, 1, 1), None, True),
+         (2, "Person Two", "3 Same Road", "Town B", "BB", dt.datetime(2022, 6, 15), None, True)],
         "customer_id long, full_name string, address string, city string, state string, valid_from timestamp_ntz, "
         "valid_to timestamp_ntz, is_current boolean",
     )
     t = dt.datetime(2024, 9, 2, 10, 0)
     moves = spark.createDataFrame(
-        [(1, "Alice Martin", "34 rue du Commerce", "Paris", "IDF", t),
-         (1, "Alice Martin", "34 rue du Commerce", "Paris", "IDF", t),
-         (9, "New Person", "1 place Neuve", "Lille", "HDF", t),
-         (2, "Bob Dupont", "5 avenue Foch", "Lyon", "ARA", t)],
+        [(1, "Person One", "2 New Road", "Town A", "AA", t),
+         (1, "Person One", "2 New Road", "Town A", "AA", t),
+         (9, "Person Nine", "4 First Road", "Town C", "CC", t),
+         (2, "Person Two", "3 Same Road", "Town B", "BB", t)],
         "customer_id long, full_name string, address string, city string, state string, changed_at timestamp_ntz",
     )
     out = sorted(tuple(r) for r in history.scd2_apply(dim, moves).collect())
     assert out == [
-        (1, "Alice Martin", "12 rue de la Paix", "Paris", "IDF", dt.datetime(2023, 1, 1), t, False),
-        (1, "Alice Martin", "34 rue du Commerce", "Paris", "IDF", t, None, True),
-        (2, "Bob Dupont", "5 avenue Foch", "Lyon", "ARA", dt.datetime(2022, 6, 15), t, False),
-        (2, "Bob Dupont", "5 avenue Foch", "Lyon", "ARA", t, None, True),
-        (9, "New Person", "1 place Neuve", "Lille", "HDF", t, None, True),
+        (1, "Person One", "1 Old Road", "Town A", "AA", dt.datetime(2023, 1, 1), t, False),
+        (1, "Person One", "2 New Road", "Town A", "AA", t, None, True),
+        (2, "Person Two", "3 Same Road", "Town B", "BB", dt.datetime(2022, 6, 15), t, False),
+        (2, "Person Two", "3 Same Road", "Town B", "BB", t, None, True),
+        (9, "Person Nine", "4 First Road", "Town C", "CC", t, None, True),
     ]
     assert history.version_problems(history.scd2_apply(dim, moves)).count() == 0
 
@@ -179,7 +179,7 @@ def test_scd2_example_and_generalisations(spark):
 LOG = "order_id long, customer_id long, order_status string, order_date timestamp_ntz, updated_at timestamp_ntz"
 
 
-def test_cdc_example_from_the_exercise(spark):
+def test_newest_state_of_a_small_log(spark):
     d = dt.datetime
     log = spark.createDataFrame(
         [(1, 10, "pending", d(2024, 1, 10, 8), d(2024, 1, 10, 8)), (2, 20, "pending", d(2024, 1, 11, 9), d(2024, 1, 11, 9)),
@@ -216,7 +216,7 @@ def test_snapshot_merge_is_idempotent_and_keeps_tombstones(spark):
     assert sorted(r.order_id for r in history.live(twice).collect()) == [1]
 
 
-def test_regional_example_from_the_exercise(spark):
+def test_regional_revenue_of_a_small_calendar(spark):
     cal = spark.createDataFrame(
         [(1, dt.date(2024, 1, 15), 2024, 1, 1), (2, dt.date(2024, 1, 28), 2024, 1, 1), (3, dt.date(2024, 2, 10), 2024, 2, 1),
          (4, dt.date(2024, 3, 5), 2024, 3, 1)],

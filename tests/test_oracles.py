@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marketlake.operators import analytics, cleaning, curated, history, quality, reports, star
+from marketlake.operators import analytics, cleaning, history, quality, reports, star
 from marketlake.plans import jobs, pipeline
 from tests.conftest import data_root
 from tests.oracle import assert_same, duckdb_rows
@@ -22,10 +22,6 @@ CASES = {
     "clean_products": (cleaning.CLEAN_PRODUCTS_SQL, False),
     "clean_sellers": (cleaning.CLEAN_SELLERS_SQL, False),
     "clean_category_translation": (cleaning.CLEAN_CATEGORY_TRANSLATION_SQL, False),
-    "orders_enriched": (curated.ORDERS_ENRICHED_SQL, False),
-    "order_items_enriched": (curated.ORDER_ITEMS_ENRICHED_SQL, False),
-    "customer_summary": (curated.CUSTOMER_SUMMARY_SQL, False),
-    "delivery_performance": (curated.DELIVERY_PERFORMANCE_SQL, False),
     "dim_date": (star.DIM_DATE_SQL, False),
     "dimension_unique_check": (star.DIMENSION_UNIQUE_CHECK_SQL, False),
     "monthly_revenue": (reports.MONTHLY_REVENUE_SQL, True),

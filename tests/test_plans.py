@@ -9,9 +9,7 @@ from marketlake.plans import jobs
 # Jobs that only read (the publishing and model jobs are covered by their own tests).
 READ_ONLY = [
     "clean_customers", "clean_geolocation", "clean_order_items", "clean_order_payments", "clean_order_reviews",
-    "clean_orders", "clean_products", "clean_sellers", "clean_category_translation", "orders_enriched",
-    "order_items_enriched", "customer_summary", "delivery_performance", "dim_date", "dim_customer", "dim_product",
-    "dim_seller", "fact_sales", "monthly_revenue", "top_categories", "review_distribution", "top_states",
+    "clean_orders", "clean_products", "clean_sellers", "clean_category_translation", "monthly_revenue", "top_categories", "review_distribution", "top_states",
     "dimension_unique_check", "fact_foreign_key_check", "required_columns_check", "seller_scorecard",
     "category_monthly_revenue", "state_monthly_revenue", "payment_type_mix_monthly", "installment_distribution",
     "delivery_delay_by_state", "seller_customer_state_flows", "freight_share_by_category", "review_score_by_delay",
