@@ -46,22 +46,18 @@ OPENINGS = [
     "This program is licensed under ", "This file is licensed under ", "This text is licensed under ",
 ]
 
-# Equivalent spellings, applied in this order to lower-case text without punctuation.
-SPELLINGS = [
-    (r"\blicence", "license"), (r"\bsub license", "sublicense"), (r"\bnon infringement", "noninfringement"),
-    (r"\bnon commercial", "noncommercial"), (r"\bshare alike", "sharealike"), (r"\bcopyright owners?\b", "copyright holders"),
-    (r"\bversion (?=\d)|\bv(?=\d)", ""), (r"\bthe (?=apache|mit|isc|gnu|mozilla|bsd|cc|creative|mpl)", ""),
-    (r"\bterms of ", ""), (r"(?<=\d) 0\b", ""),
-]
+# Words written apart or together, and what names of licences are written with or without; for lower-case text without punctuation.
+APART = r"\b(sub|non|share) (?=licen[cs]e|infringement|commercial|alike)"
+OPTIONAL = r"\b(?:version (?=\d)|v(?=\d)|terms of |the (?=terms of|apache|mit|isc|gnu|mozilla|bsd|cc|creative|mpl))|(?<=\d) 0\b"
+COPYRIGHT = r"^(?:(?:copyright|c) (?:c )?(?:\d{4}|by)\b|all rights reserved$|copyright (?:c )?\p{L}+(?: \p{L}+){0,3} \d{4})"
 
 
 def canonical(text: Column) -> Column:
     """A line in its one form; a copyright line is empty."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"[\p{Punct}\s©]+", " "))
-    for pattern, spelling in SPELLINGS:
-        plain = F.regexp_replace(plain, pattern, spelling)
-    own = plain.rlike(r"^(copyright|c) (c )?(\d{4}|by)\b|^all rights reserved$|^copyright (c )?\p{L}+( \p{L}+){0,3} \d{4}")
-    return F.when(own, "").otherwise(F.trim(plain))
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), r"[\p{Punct}\s©]+", " "), APART, "$1")
+    plain = F.replace(F.replace(plain, F.lit("licence"), F.lit("license")), F.lit("copyright owner"), F.lit("copyright holder"))
+    plain = F.trim(F.regexp_replace(plain, OPTIONAL, ""))
+    return F.regexp_replace(plain, COPYRIGHT + ".*", "")
 
 
 def canonical_lines(text: Column) -> Column:
