@@ -70,6 +70,70 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
     )
 
 
+def seller_monthly_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller and purchase month: item rows, revenue, delivered and late orders, mean review score."""
+    month = ["order_id", "year", "month"]
+    delivered = (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
+    late = delivered & (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+    placed = (
+        orders.where(F.col("order_purchase_timestamp").isNotNull())
+        .groupBy("order_id", F.year("order_purchase_timestamp").alias("year"), F.month("order_purchase_timestamp").alias("month"))
+        .agg(F.count_if(delivered).alias("delivered"), F.count_if(late).alias("late"))
+    )
+    scores = reviews.groupBy("order_id").agg(F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_count"))
+    # One row per seller, order and month before the months are summed, so repeated items count once as an order.
+    per_order = (
+        items.where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id", "order_id")
+        .agg(F.count(F.lit(1)).alias("item_rows"), F.sum("price").alias("revenue"))
+        .join(placed.select(*month, "delivered", "late"), "order_id", "inner")
+        .join(scores, "order_id", "left")
+    )
+    return per_order.groupBy("seller_id", "year", "month").agg(
+        F.sum("item_rows").alias("item_rows"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.count_if(F.col("delivered") > 0).alias("delivered_orders"),
+        F.count_if(F.col("late") > 0).alias("late_orders"),
+        (F.sum("score_sum").cast("double") / F.nullif(F.sum("score_count"), F.lit(0))).alias("avg_review_score"),
+    )
+
+
+def freight_per_kg_by_route(items: DataFrame, products: DataFrame, sellers: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Freight paid per kilogram of product weight from each seller state to each customer state.
+
+    Items without freight or a weight above 0 have no rate and are left out.
+    """
+    weighed = products.where(F.col("product_weight_g") > 0).select("product_id", "product_weight_g")
+    buyers = orders.join(customers, "customer_id", "inner").select("order_id", "customer_state").distinct()
+    shipped = (
+        items.where(F.col("freight_value").isNotNull())
+        .join(weighed, "product_id", "inner")
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+        .join(buyers, "order_id", "inner")
+    )
+    totals = shipped.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("item_rows"),
+        F.sum("freight_value").alias("freight_total"),
+        (F.sum("product_weight_g").cast("double") / 1000).alias("weight_kg"),
+    )
+    return totals.withColumn("freight_per_kg", F.col("freight_total").cast("double") / F.col("weight_kg"))
+
+
+def fact_revenue_reconciliation(items: DataFrame, fact: DataFrame) -> DataFrame:
+    """Orders whose items the fact leaves out or repeats, with the revenue this loses or adds."""
+
+    def totals(rows: DataFrame, name: str) -> DataFrame:
+        revenue = F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(28,2)")
+        return rows.groupBy("order_id").agg(F.count(F.lit(1)).alias(f"{name}_rows"), revenue.alias(f"{name}_revenue"))
+
+    both = totals(items, "item").join(totals(fact, "fact"), "order_id", "left").fillna(0, ["fact_rows"])
+    fact_revenue = F.coalesce("fact_revenue", F.lit(0)).cast("decimal(28,2)")
+    return both.where(F.col("item_rows") != F.col("fact_rows")).select(
+        "order_id", "item_rows", "fact_rows", "item_revenue", fact_revenue.alias("fact_revenue"),
+        (fact_revenue - F.col("item_revenue")).cast("decimal(29,2)").alias("difference"),
+    )
+
+
 def category_monthly_revenue(items_enriched: DataFrame, orders_enriched: DataFrame) -> DataFrame:
     """Item rows and revenue per purchase month and category (English where translated)."""
     joined = _items_with_orders(items_enriched, orders_enriched).where(

@@ -92,6 +92,30 @@ def scd2_apply(dimension: DataFrame, moves: DataFrame) -> DataFrame:
     return kept.unionByName(new_versions.select(*VERSION_COLUMNS))
 
 
+PRODUCT_VALUES = ("product_category_name", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+
+
+def apply_product_load(versions: DataFrame | None, load: DataFrame, loaded_at) -> DataFrame:
+    """The type 2 history of products after a load; without ``versions``, its first.
+
+    A product whose category or a measure changed gets a new version from
+    ``loaded_at``, and its open one ends there.  Products that the load lacks
+    keep their open version.  The same load again changes nothing.
+    """
+    at, never = timestamp_literal(loaded_at), F.lit(None).cast("timestamp_ntz")
+    if versions is None:
+        return load.select("product_id", *PRODUCT_VALUES, at.alias("valid_from"), never.alias("valid_to"), F.lit(True).alias("is_current"))
+    current = versions.where("is_current").select("product_id", F.struct(*PRODUCT_VALUES).alias("old"), "valid_from")
+    met = current.join(load.select("product_id", F.struct(*PRODUCT_VALUES).alias("new")), "product_id", "full")
+    changed = F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
+    before = F.struct(F.col("old").alias("is"), F.col("valid_from"), F.when(changed, at).alias("valid_to"), (~changed).alias("is_current"))
+    after = F.struct(F.col("new").alias("is"), at.alias("valid_from"), never.alias("valid_to"), F.lit(True).alias("is_current"))
+    both = F.array(F.when(F.col("old").isNotNull(), before), F.when(changed, after))
+    opened = met.select("product_id", F.explode(F.filter(both, lambda v: v.isNotNull())).alias("v"))
+    opened = opened.select("product_id", "v.is.*", "v.valid_from", "v.valid_to", "v.is_current")
+    return versions.where("not is_current").unionByName(opened)
+
+
 def snapshot_as_of(dimension: DataFrame, as_of=None) -> DataFrame:
     """The version of each customer valid at ``as_of`` (default 2023-01-01 00:00:00)."""
     moment = timestamp_literal(as_of or "2023-01-01 00:00:00")

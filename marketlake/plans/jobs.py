@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import analytics, approx, history, learning, quality, reports, star
 from marketlake.operators.checks import check_unique
+from marketlake.operators.cleaning import CLEANERS
 from marketlake.operators.curated import zip_centroid
+from marketlake.operators.raw import land
 from marketlake.plans import pipeline
 from marketlake.plans.pipeline import Tables
 from marketlake.plans.store import LayerStore
@@ -256,6 +258,21 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.seller_scorecard(t.processed("order_items"), t.processed("orders"), t.processed("order_reviews"))
 
 
+def seller_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    p = Tables(spark, folder).processed
+    return analytics.seller_monthly_scorecard(p("order_items"), p("orders"), p("order_reviews"))
+
+
+def freight_per_kg_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    p = Tables(spark, folder).processed
+    return analytics.freight_per_kg_by_route(p("order_items"), p("products"), p("sellers"), p("orders"), p("customers"))
+
+
+def fact_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return analytics.fact_revenue_reconciliation(t.processed("order_items"), t.report_tables()["fact_sales"])
+
+
 def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return analytics.category_monthly_revenue(t.order_items_enriched, t.orders_enriched)
@@ -435,6 +452,16 @@ def customer_scd2_apply(spark: SparkSession, folder: str) -> DataFrame:
     return store.publish_table("history", "customer_versions", new_dim)
 
 
+def product_scd2_apply(
+    spark: SparkSession, folder: str, first_load="2025-01-01 00:00:00", second_load="2025-02-01 00:00:00"
+) -> DataFrame:
+    """Publish the history of products over two loads of their table."""
+    reload = spark.read.schema(SOURCE_SCHEMAS["products"]).parquet(f"{folder.rstrip('/')}/products_reload.parquet")
+    versions = history.apply_product_load(None, Tables(spark, folder).processed("products"), first_load)
+    versions = history.apply_product_load(versions, CLEANERS["products"](land(reload, second_load)), second_load)
+    return _store(spark, folder).publish_table("history", "product_versions", versions)
+
+
 def customer_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return history.snapshot_as_of(read_table(spark, folder, "customer_versions"))
 
