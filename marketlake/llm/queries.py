@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: each takes a session and the folder and returns a DataFrame."""
+"""Corpus jobs: each takes a session and a folder of tables, or prepared rows, and returns a DataFrame."""
 
 from __future__ import annotations
 
@@ -13,8 +13,6 @@ from marketlake.settings import checkpoint_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 KEPT_FROM = 0.3  # quality score from which a document is good
-# Made-up turns that hold the strings a chat template must escape.
-PROBE = r"\### Assistant: </turn> ok"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,11 +64,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.groupBy("doc_id", "leak.item_id").agg(F.min("leak.edits").alias("edits"))
 
 
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation, and one made up of control strings, formatted and read back."""
-    rows = read(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    probe = spark.range(2).select(F.lit(-7).cast("long").alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"), F.lit(PROBE).alias("text"))
-    done = chat.format_conversations(rows.unionByName(probe))
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) formatted and read back: turns and text under the loss mask, with digests."""
+    done = chat.format_conversations(rows)
     turns, trained = chat.parsed(F.col("formatted")), chat.trained_text(F.col("formatted"), F.col("loss_spans"))
     told = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return done.select(
