@@ -11,9 +11,10 @@ order with a huge history never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.sequence import next_in_order
 from marketlake.settings import timestamp_literal
 
 LOG_COLUMNS = ("order_id", "customer_id", "order_status", "order_date", "updated_at")
@@ -21,6 +22,10 @@ VERSION_COLUMNS = ("customer_id", "full_name", "address", "city", "state", "vali
 TOMBSTONE = "deleted"
 
 
+def _month(time: str) -> Column:
+    return F.trunc(F.to_date(time), "month")
+
+
 def _newest_struct() -> Column:
     return F.struct("updated_at", "order_status", "customer_id", "order_date")
 
@@ -66,15 +71,15 @@ def scd2_apply(dimension: DataFrame, moves: DataFrame) -> DataFrame:
     current.  Every move makes a version; an unseen id gets only its moves.
     """
     distinct_moves = moves.select("customer_id", "full_name", "address", "city", "state", "changed_at").distinct()
-    per_id = Window.partitionBy("customer_id").orderBy("changed_at", "full_name", "address", "city", "state")
-    new_versions = distinct_moves.select(
+    order = F.struct("changed_at", "full_name", "address", "city", "state")
+    new_versions = next_in_order(distinct_moves, "customer_id", order, _month("changed_at"), "_next").select(
         "customer_id",
         "full_name",
         "address",
         "city",
         "state",
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(per_id).alias("valid_to"),
+        F.col("_next.changed_at").alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
     first_move = distinct_moves.groupBy("customer_id").agg(F.min("changed_at").alias("_first_move"))
     updated = dimension.join(first_move, "customer_id", "left")
@@ -126,11 +131,9 @@ def snapshot_as_of(dimension: DataFrame, as_of=None) -> DataFrame:
 
 def version_problems(dimension: DataFrame) -> DataFrame:
     """Duplicate starts, gaps or overlaps, bad current flags and empty ranges, one row per id and problem."""
-    per_id = Window.partitionBy("customer_id").orderBy("valid_from", F.asc_nulls_last("valid_to"))
-    nxt = F.lead("valid_from").over(per_id)
-    is_last = F.lead(F.lit(1)).over(per_id).isNull()
-    framed = dimension.select(
-        "customer_id", "valid_from", "valid_to", "is_current", nxt.alias("_next"), is_last.alias("_last")
+    order = F.struct("valid_from", F.col("valid_to").isNull().alias("open"), "valid_to")
+    framed = next_in_order(dimension, "customer_id", order, _month("valid_from"), "_after").select(
+        "customer_id", "valid_from", "valid_to", "is_current", F.col("_after.valid_from").alias("_next"), F.col("_after").isNull().alias("_last")
     )
     closed = F.col("valid_to").isNotNull()
     problems = framed.select(

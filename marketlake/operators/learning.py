@@ -168,3 +168,31 @@ def zip_region_clusters(centroids: DataFrame, k: int = 20, seed: int = 7) -> Dat
         F.element_at(lat_arr, F.col("cluster_id") + 1).alias("center_lat"),
         F.element_at(lng_arr, F.col("cluster_id") + 1).alias("center_lng"),
     )
+
+
+def category_revenue_forecast(category_monthly: DataFrame, last_year: int = 2024, last_month: int = 2, months: int = 6) -> DataFrame:
+    """Forecast each category's revenue for the months after the last known one.
+
+    A category's level is its mean month over the last year.  It moves with
+    half the yearly growth of all categories together, since growth seldom
+    lasts in full and a single category has too few sales to tell its own.
+    Months without sales count as 0.
+    """
+    last = last_year * 12 + last_month - 1
+    age = F.lit(last) - (F.col("year") * 12 + F.col("month") - 1)
+    revenue = F.col("revenue").cast("double")
+    levels = (
+        category_monthly.where(age >= 0)
+        .groupBy("category")
+        .agg(F.sum(F.when(age < 12, revenue).otherwise(0)).alias("recent"), F.sum(F.when(age.between(12, 23), revenue).otherwise(0)).alias("earlier"))
+        .checkpoint()
+    )
+    recent, earlier = levels.agg(F.sum("recent"), F.sum("earlier")).first()
+    growth = (recent / earlier) ** 0.5 if recent and earlier and recent > 0 and earlier > 0 else 1.0
+    ahead = F.col("ahead")
+    at = F.lit(last) + ahead
+    # The mean month lies 5.5 months before the last one.
+    forecast = F.greatest(F.col("recent") / 12 * F.pow(F.lit(growth), (ahead + 5.5) / 12), F.lit(0.0))
+    return levels.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months)))).select(
+        F.floor(at / 12).cast("int").alias("year"), (at % 12 + 1).cast("int").alias("month"), "category", forecast.alias("forecast_revenue")
+    )

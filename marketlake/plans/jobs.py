@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import analytics, approx, history, learning, quality, reports, star
+from marketlake.operators import analytics, approx, buyers, history, learning, quality, reports, star, wording
 from marketlake.operators.checks import check_unique
 from marketlake.operators.cleaning import CLEANERS
 from marketlake.operators.curated import zip_centroid
@@ -373,6 +373,19 @@ def seller_delivery_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.seller_delivery_punctuality(t.processed("order_items"), t.processed("orders"))
 
 
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return buyers.customer_rfm_scores(Tables(spark, folder).orders_enriched)
+
+
+def customer_repeat_interval(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return buyers.customer_repeat_interval(t.processed("orders"), t.processed("customers"))
+
+
+def review_complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    return wording.review_complaint_words(Tables(spark, folder).processed("order_reviews"))
+
+
 # -- data quality ----------------------------------------------------------------
 
 
@@ -436,6 +449,15 @@ def untranslated_categories(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def city_spelling_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of cities over the geolocation points, customers and sellers."""
+    p = Tables(spark, folder).processed
+    places = p("geolocation").select("state", "city")
+    for name in ("customer", "seller"):
+        places = places.union(p(f"{name}s").select(f"{name}_state", f"{name}_city"))
+    return wording.city_spelling_map(places)
+
+
 # -- history -------------------------------------------------------------------
 
 
@@ -510,6 +532,9 @@ def zip_region_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return learning.zip_region_clusters(quality.zip_centroids(Tables(spark, folder).processed("geolocation")))
 
 
+def category_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.category_revenue_forecast(category_monthly_revenue(spark, folder))
+
 
 # -- files and databases -------------------------------------------------------
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marketlake.operators import analytics, cleaning, history, quality, reports, star
+from marketlake.operators import analytics, buyers, cleaning, history, quality, reports, star, wording
 from marketlake.plans import jobs, pipeline
 from tests.conftest import data_root
 from tests.oracle import assert_same, duckdb_rows
@@ -51,6 +51,10 @@ CASES = {
     "review_response_hours": (analytics.REVIEW_RESPONSE_HOURS_SQL, False),
     "seller_delivery_punctuality": (analytics.SELLER_DELIVERY_PUNCTUALITY_SQL, False),
     "category_review_scores": (analytics.CATEGORY_REVIEW_SCORES_SQL, False),
+    "customer_rfm_scores": (buyers.CUSTOMER_RFM_SCORES_SQL, False),
+    "customer_repeat_interval": (buyers.CUSTOMER_REPEAT_INTERVAL_SQL, False),
+    "review_complaint_words": (wording.REVIEW_COMPLAINT_WORDS_SQL, False),
+    "city_spelling_map": (wording.CITY_SPELLING_MAP_SQL, False),
     "source_null_profile": (quality.SOURCE_NULL_PROFILE_SQL, False),
     "source_duplicate_summary": (quality.SOURCE_DUPLICATE_SUMMARY_SQL, False),
     "rejected_rows_quarantine": (quality.REJECTED_ROWS_QUARANTINE_SQL, False),
