@@ -52,16 +52,6 @@ def order_latest_state(log: DataFrame) -> DataFrame:
     return live(newest_rows(log)).select(*LOG_COLUMNS)
 
 
-def merge_snapshot(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch into a newest-row state (tombstones kept); idempotent for a repeated batch.
-
-    The state's rows compete with the batch's under one ordering, so a batch
-    row never replaces a newer state row, and a tombstone remains to stop an
-    older late row from reviving its order.
-    """
-    return newest_rows(state.select(*LOG_COLUMNS).unionByName(batch.select(*LOG_COLUMNS))).select(*LOG_COLUMNS)
-
-
 def scd2_apply(dimension: DataFrame, moves: DataFrame) -> DataFrame:
     """Apply a batch of changes to a type 2 dimension and return the whole new dimension.
 

@@ -569,21 +569,22 @@ def append_to_change_log(log_path: str, batch: DataFrame) -> None:
     batch.select(*history.LOG_COLUMNS).write.mode("append").parquet(log_path)
 
 
-def merge_order_snapshot(store: LayerStore, batch: DataFrame, layer: str = "history.order_snapshot") -> DataFrame:
-    """Upsert a batch into the published newest-row snapshot and publish the result; returns live orders.
+def merge_order_snapshot(path: str, batch: DataFrame) -> None:
+    """Upsert a batch of changes into the order snapshot, a table of the newest rows of orders.
 
-    The snapshot keeps tombstones so that a late, older row cannot revive a
-    deleted order; applying the same batch again gives the same snapshot.
+    Only the batch's own newest row of each order is written, tombstones
+    included, and :func:`order_snapshot` reads the newest of those it finds.
+    So a late, older row can't revive a deleted order, and the same batch
+    again changes nothing.
     """
-    run_id = store.new_run_id()
-    merged = history.merge_snapshot(store.read(layer, "order_snapshot"), batch)
-    store.write(layer, run_id, "order_snapshot", merged)
-    store.publish(layer, run_id, ["order_snapshot"])
-    return history.live(store.read(layer, "order_snapshot", run_id)).select(*history.LOG_COLUMNS)
+    history.newest_rows(batch).select(*history.LOG_COLUMNS).write.mode("append").parquet(path)
 
 
-def publish_order_snapshot(store: LayerStore, log: DataFrame, layer: str = "history.order_snapshot") -> None:
-    """Publish the newest-row snapshot (tombstones kept) of a change log."""
-    run_id = store.new_run_id()
-    store.write(layer, run_id, "order_snapshot", history.newest_rows(log).select(*history.LOG_COLUMNS))
-    store.publish(layer, run_id, ["order_snapshot"])
+def order_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest live row of each order of a snapshot."""
+    return history.order_latest_state(spark.read.parquet(path))
+
+
+def compact_order_snapshot(spark: SparkSession, path: str, target: str) -> None:
+    """Write a snapshot anew with one row per order, for readers after many batches."""
+    merge_order_snapshot(target, spark.read.parquet(path))

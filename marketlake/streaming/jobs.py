@@ -3,12 +3,13 @@
 Each job keeps its progress (and, for aggregations, its per-key state) in a
 checkpoint folder, so a stopped job resumes where it left off, and writes
 its result through ``foreachBatch`` in a way that gives the same table when
-Spark replays a micro-batch after a failure.
+Spark replays a micro-batch after a failure.  A micro-batch writes only the
+rows that it changed; readers take the newest of each key.
 
 * :func:`latest_state_stream` keeps the newest change-log row per order in
   the state store (``max`` of the ranking struct, the same rule as the
-  batch job) and publishes the changed orders into a snapshot table after
-  each micro-batch.
+  batch job) and adds the changed orders to an order snapshot after each
+  micro-batch.
 * :func:`raw_landing_stream` lands each new CSV file once as raw JSON
   documents; a replayed batch overwrites its own output folder.
 * :func:`status_change_counts_stream` counts changes per status and
@@ -22,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.columns import json_pack
-from marketlake.operators.history import LOG_COLUMNS, TOMBSTONE
+from marketlake.operators.history import LOG_COLUMNS
 from marketlake.operators.keys import bucket_ids
-from marketlake.plans.store import LayerStore
 
 LOG_SCHEMA = T.StructType(
     [
@@ -49,38 +49,15 @@ def instant_wall_day(c: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int")).cast("timestamp_ntz")
 
 
-def _upsert(store: LayerStore, layer: str, table: str, changed: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of changed keys (NULL-safe) in the published table and publish a new version.
-
-    Each streamed table is its own layer, so its versions never hide another table's.
-    """
-    run_id = store.new_run_id()
-    try:
-        current = store.read(layer, table)
-    except LookupError:
-        current = None
-    if current is None:
-        merged = changed
-    else:
-        cond = None
-        for k in keys:
-            c = current[k].eqNullSafe(changed[k])
-            cond = c if cond is None else cond & c
-        merged = current.join(changed, cond, "left_anti").unionByName(changed.select(*current.columns))
-    store.write(layer, run_id, table, merged)
-    store.publish(layer, run_id, [table])
-
-
 def latest_state_stream(
-    spark: SparkSession, source_dir: str, store: LayerStore, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, files_per_batch: int = 1
 ) -> None:
     """Run the order latest-state stream over the files now in ``source_dir`` and stop.
 
     The state store holds, per order, the newest row by (updated_at, status,
     customer_id) with NULLs lowest; update mode emits only the orders a
-    micro-batch changed, and those rows replace theirs in the published
-    ``order_state`` table (tombstones included, so an older late row can
-    never revive a deleted order).
+    micro-batch changed.  They are added to the order snapshot in
+    ``table_path``, which :func:`marketlake.plans.jobs.order_snapshot` reads.
     """
     stream = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     newest = stream.groupBy("order_id").agg(
@@ -88,14 +65,7 @@ def latest_state_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "order_id",
-            F.col("_n.customer_id").alias("customer_id"),
-            F.col("_n.order_status").alias("order_status"),
-            F.col("_n.order_date").alias("order_date"),
-            F.col("_n.updated_at").alias("updated_at"),
-        )
-        _upsert(store, "order_state", "order_state", rows, ["order_id"])
+        batch.select("order_id", "_n.*").select(*LOG_COLUMNS).write.mode("append").parquet(table_path)
 
     query = (
         newest.writeStream.outputMode("update")
@@ -107,12 +77,6 @@ def latest_state_stream(
     query.awaitTermination()
 
 
-def live_orders(store: LayerStore) -> DataFrame:
-    """The published order state without deleted orders or orders without a status."""
-    state = store.read("order_state", "order_state")
-    return state.where(F.col("order_status").isNotNull() & (F.col("order_status") != TOMBSTONE)).select(*LOG_COLUMNS)
-
-
 def raw_landing_stream(
     spark: SparkSession,
     source_dir: str,
@@ -171,7 +135,7 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
 def status_change_counts_stream(
     spark: SparkSession,
     source_dir: str,
-    store: LayerStore,
+    table_path: str,
     checkpoint: str,
     lateness: str = "35 days",
     files_per_batch: int = 1,
@@ -180,8 +144,8 @@ def status_change_counts_stream(
 
     Rows without ``updated_at`` are ignored.  The watermark trails the
     latest event time by ``lateness``; windows older than it are final and
-    leave the state store.  Each micro-batch's updated counts replace
-    theirs in the published ``status_changes`` table.
+    leave the state store.  Each micro-batch adds its updated counts to
+    ``table_path``, which :func:`status_changes` reads.
     """
     stream = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     timed = stream.where(F.col("updated_at").isNotNull()).withColumn(
@@ -200,7 +164,7 @@ def status_change_counts_stream(
             "order_status",
             "changes",
         )
-        _upsert(store, "status_changes", "status_changes", rows, ["window_start", "order_status"])
+        rows.write.mode("append").parquet(table_path)
 
     query = (
         counted.writeStream.outputMode("update")
@@ -212,9 +176,9 @@ def status_change_counts_stream(
     query.awaitTermination()
 
 
-def status_changes(store: LayerStore) -> DataFrame:
-    """The published daily status-change counts."""
-    return store.read("status_changes", "status_changes").select("window_start", "window_end", "order_status", "changes")
+def status_changes(spark: SparkSession, table_path: str) -> DataFrame:
+    """Daily status-change counts: the latest of each day and status, which is the largest."""
+    return spark.read.parquet(table_path).groupBy("window_start", "window_end", "order_status").agg(F.max("changes").alias("changes"))
 
 
 def daily_status_changes(log: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from marketlake.functions import columns as C
 from marketlake.operators import analytics, cleaning, curated, history, keys, reports, star
 from marketlake.operators.raw import land, raw_envelope, unpack_payload
 from marketlake.operators.regional import regional_monthly_revenue
+from marketlake.plans import jobs
 from marketlake.sources.tables import SOURCE_SCHEMAS
 
 T0 = dt.datetime(2021, 1, 1, 0, 0, 0)
@@ -209,11 +211,14 @@ def test_snapshot_merge_is_idempotent_and_keeps_tombstones(spark):
     d = dt.datetime
     old = spark.createDataFrame([(1, 1, "pending", d(2023, 1, 1), d(2023, 1, 1)), (2, 2, "deleted", d(2023, 1, 1), d(2023, 2, 1))], LOG)
     batch = spark.createDataFrame([(2, 2, "pending", d(2023, 1, 1), None), (1, 1, "shipped", d(2023, 1, 1), d(2024, 1, 5))], LOG)
-    state = history.newest_rows(old)
-    once = history.merge_snapshot(state, batch)
-    twice = history.merge_snapshot(once, batch)
-    assert sorted(map(tuple, history.live(once).collect())) == sorted(map(tuple, history.live(twice).collect()))
-    assert sorted(r.order_id for r in history.live(twice).collect()) == [1]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/orders"
+    jobs.merge_order_snapshot(path, old)
+    for _ in range(2):
+        jobs.merge_order_snapshot(path, batch)
+        assert [(r.order_id, r.order_status) for r in jobs.order_snapshot(spark, path).collect()] == [(1, "shipped")]
+    jobs.compact_order_snapshot(spark, path, f"{path}-compact")
+    assert spark.read.parquet(f"{path}-compact").count() == 2
+    assert jobs.order_snapshot(spark, f"{path}-compact").exceptAll(jobs.order_snapshot(spark, path)).isEmpty()
 
 
 def test_regional_revenue_of_a_small_calendar(spark):

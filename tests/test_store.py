@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import history, star
 from marketlake.operators.checks import CheckFailed, check_foreign_key, check_not_null, check_unique
 from marketlake.operators.quality import duplicate_summary
-from marketlake.plans import jobs, pipeline
+from marketlake.plans import pipeline
 from marketlake.plans.store import LayerStore
 
 
@@ -51,11 +51,10 @@ def test_a_failed_check_keeps_the_published_table(spark):
 
 
 def test_tables_published_alone_do_not_hide_each_other(spark):
-    store, log = new_store(spark), "order_id long, customer_id long, order_status string, order_date timestamp_ntz, updated_at timestamp_ntz"
-    rows = spark.createDataFrame([(1, 1, "pending", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1))], log)
-    jobs.publish_order_snapshot(store, rows)
+    store = new_store(spark)
+    store.publish_table("history", "product_versions", spark.range(3))
     store.publish_table("history", "customer_versions", spark.range(1))
-    assert jobs.merge_order_snapshot(store, rows).count() == 1
+    assert store.read("history.product_versions", "product_versions").count() == 3
 
 
 def test_warehouses_have_their_own_databases(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import history
 from marketlake.operators.keys import position_ids
 from marketlake.operators.raw import unpack_payload
-from marketlake.plans.store import LayerStore
+from marketlake.plans import jobs
 from marketlake.sources.tables import SOURCE_SCHEMAS, read_table
 from marketlake.streaming import jobs as streams
 
@@ -46,15 +46,14 @@ def test_latest_state_and_daily_counts_streams(spark, sf0001):
     log = read_table(spark, sf0001, "order_status_log").select(*history.LOG_COLUMNS)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     files = _pieces(log, root, 4, "parquet")
-    store = LayerStore(spark, f"{root}/tables", register_catalog=False)
     for group in (files[:2], files[2:]):
         _arrive(group, f"{root}/in")
-        streams.latest_state_stream(spark, f"{root}/in", store, f"{root}/ck_state")
-        streams.status_change_counts_stream(spark, f"{root}/in", store, f"{root}/ck_counts")
-    live = streams.live_orders(store)
+        streams.latest_state_stream(spark, f"{root}/in", f"{root}/state", f"{root}/ck_state")
+        streams.status_change_counts_stream(spark, f"{root}/in", f"{root}/counts", f"{root}/ck_counts")
+    live = jobs.order_snapshot(spark, f"{root}/state")
     expected = history.order_latest_state(log)
     assert live.exceptAll(expected).count() == 0 and expected.exceptAll(live).count() == 0
-    counts = streams.status_changes(store)
+    counts = streams.status_changes(spark, f"{root}/counts")
     batch = streams.daily_status_changes(log)
     assert counts.exceptAll(batch).count() == 0 and batch.exceptAll(counts).count() == 0
 
