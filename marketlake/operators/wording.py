@@ -34,18 +34,19 @@ def review_complaint_words(reviews: DataFrame) -> DataFrame:
     return counted.where(F.col("word").isNotNull()).withColumn("odds_ratio", odds)
 
 
-def plain_spelling(city: str) -> str:
-    """A city name without case, accents and extra white space."""
-    letters = (c for c in unicodedata.normalize("NFD", city) if not unicodedata.category(c).startswith("M"))
-    return " ".join("".join(letters).casefold().split())
-
-
 def city_spelling_map(places: DataFrame) -> DataFrame:
     """Map each (state, city) to the most frequent spelling of that city in its state; ties go to the smallest.
 
     Only distinct spellings are compared, so the work on text does not grow
     with the number of rows that mention a city.
     """
+
+    def plain_spelling(city: str) -> str:
+        """The name without case, accents and extra white space."""
+        letters = (c for c in unicodedata.normalize("NFD", city) if not unicodedata.category(c).startswith("M"))
+        return " ".join("".join(letters).casefold().split())
+
+    # A nested function travels to the workers by itself, so they need not have this package.
     plain = F.pandas_udf(lambda cities: cities.map(plain_spelling), "string")
     mentions = places.where(F.col("state").isNotNull() & F.col("city").isNotNull()).groupBy("state", "city").agg(F.count("*").alias("mention_rows"))
     spelt = mentions.withColumn("plain", plain("city"))
