@@ -1,19 +1,15 @@
 """Finds benchmark items inside documents, also with small edits.
 
 Texts are compared in lower case, with punctuation and white space as single
-spaces. The longest pairs of neighbouring words of an item are its anchors:
-where a document has one, the window of the item's size around it is a candidate. The CGK random walk
-copies a string letter by letter and steps on or stays put by random bits that
-depend on the letter, which turns a small edit distance into a small Hamming
-distance. Random samples of positions of the two walks are then compared; one
-sample that agrees in full is enough, and their number follows from the wanted
-recall. A few unlucky bits can keep two walks apart for long, so each pair of
-strings takes several independent walks. What is left is checked by its exact edit distance.
+spaces. An item is cut into more short pieces than it may have edits, so any
+part of a document within the limit still holds some of them unchanged, and at
+about the same distances. The hashes of all pieces are looked up at every letter
+of a document; where enough pieces of one item meet, the exact edit distance
+decides. No item within the limit is missed.
 """
 
 from __future__ import annotations
 
-import math
 import string
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,32 +21,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EDIT_SHARE = 0.1  # edits for each letter of the item
-ANCHORS = 12
-WALKS = 4
-SAMPLED = 6  # positions in one sample
-RECALL = 0.99
-WALK_SHARE = 0.45  # share of positions in which the walks of a pair at the edit limit may differ
+PIECE = 8  # letters in a piece, fewer where an item would have too few pieces
 SHARD_BYTES = 16 << 20  # benchmark text that is sent to all tasks at once
-SLICE = 1000
+SLICE = 1 << 18  # letters of documents that are searched at once
 
 LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("edits", T.IntegerType())]))
 BLANK = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def plain_words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(BLANK).split()
 
 
-def edit_distance_within(item: bytes, text: bytes) -> int:
+def plain(text: str | None) -> str:
+    return b" ".join(plain_words(text)).decode()
+
+
+def edit_distance_within(item: str | bytes, text: str | bytes) -> int:
     """The fewest edits that turn the item into some part of the text, by bit-parallel dynamic programming."""
-    where: dict[int, int] = defaultdict(int)
-    for i, byte in enumerate(item):
-        where[byte] |= 1 << i
+    where: dict[int | str, int] = defaultdict(int)
+    for i, letter in enumerate(item):
+        where[letter] |= 1 << i
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
     more, less, edits = full, 0, len(item)
     best = edits
-    for byte in text:
-        same = where.get(byte, 0)
+    for letter in text:
+        same = where.get(letter, 0)
         across = (((same & more) + more) ^ more) | same | less
         up, down = less | (~(across | more) & full), more & across
         edits += bool(up & top) - bool(down & top)
@@ -60,75 +57,98 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
+def piece_hashes(text: str, sizes: list[int]) -> Iterator[np.ndarray]:
+    """For each size, in rising order, the hashes of the pieces that begin at each letter of the text."""
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    hashes, size = letters, 1
+    for wanted in sizes:
+        while size < wanted:
+            hashes = hashes[:-1] * FACTOR + letters[size:]
+            size += 1
+        yield hashes ^ (hashes >> np.uint64(32))
+
+
+def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count says, and the numbers from 0 within each."""
+    each = np.repeat(np.arange(len(counts)), counts)
+    return each, np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+class Pieces:
+    """The pieces of one size, in the order of their hashes."""
+
+    def __init__(self, size: int, texts: list[str], items: list[int]):
+        self.size = size
+        each, nth = spread(np.array([len(texts[k]) // size for k in items]))
+        hashes = np.concatenate([next(piece_hashes(texts[k], [size]))[::size] for k in items])
+        order = np.argsort(hashes)
+        self.hashes, self.items, self.offsets = hashes[order], np.array(items)[each][order], (nth * size)[order]
+        self.shift = np.uint64(64 - min(26, max(16, (64 * len(order)).bit_length())))
+        self.seen = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.seen[self.slots(self.hashes)] = True
+
+    def slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes * FACTOR) >> self.shift
+
+    def found(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where pieces are: the items, and the places where these would begin."""
+        at = np.flatnonzero(self.seen[self.slots(hashes)])
+        first = np.searchsorted(self.hashes, hashes[at])
+        each, nth = spread(np.searchsorted(self.hashes, hashes[at], "right") - first)
+        rows = first[each] + nth
+        return self.items[rows], at[each] - self.offsets[rows]
+
+
 class Items:
-    """Benchmark items with their anchors, walks and samples."""
-
-    def __init__(self, rows: list[tuple[int, str]], edit_share: float, recall: float, seed: int = 5):
-        self.ids = [i for i, _ in rows]
-        words = [plain_words(text) for _, text in rows]
-        self.texts = [b" ".join(w) for w in words]
-        self.anchors: dict[tuple[bytes, ...], list[tuple[int, int]]] = defaultdict(list)
-        for k, item in enumerate(words):
-            starts = np.cumsum([0, *(len(w) + 1 for w in item)]).tolist()
-            pairs = list(zip(item, item[1:]))
-            for i in sorted(range(len(pairs)), key=lambda i: (-sum(map(len, pairs[i])), i))[:ANCHORS]:
-                self.anchors[pairs[i]].append((k, starts[i]))
-        self.limits = [int(len(t) * edit_share) for t in self.texts]
-        rng = np.random.default_rng(seed)
-        longest = max(map(len, self.texts), default=0)
-        self.moves = rng.integers(0, 2, (WALKS, 2 * longest, 256), np.uint8)
-        repeats = math.ceil(math.log(1 - recall) / math.log(1 - (1 - WALK_SHARE) ** SAMPLED) / WALKS)
-        self.samples = rng.random((WALKS, repeats, SAMPLED))
-        self.walks = [self.walk(self.texts, moves) for moves in self.moves]
-
-    @staticmethod
-    def walk(texts: list[bytes], moves: np.ndarray) -> np.ndarray:
-        """The texts' random walks as rows; beyond a text's end they hold zeros."""
-        width = max(map(len, texts), default=0)
-        letters = np.zeros((len(texts), width + 1), np.uint8)
-        for row, text in zip(letters, texts):
-            row[: len(text)] = np.frombuffer(text, np.uint8)
-        at, out, each = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(moves)), np.uint8), np.arange(len(texts))
-        for step in range(2 * width):
-            out[:, step] = now = letters[each, at]
-            at = np.minimum(at + moves[step, now], width)
-        return out
-
-    def alike(self, windows: list[bytes], items: list[int]) -> np.ndarray:
-        """For each window, whether one of the samples agrees with the item's in full."""
-        # A walk takes about two steps for each letter.
-        spans = np.array([2 * len(self.texts[k]) for k in items])
-        found = np.zeros(len(items), bool)
-        for moves, ours, samples in zip(self.moves, self.walks, self.samples):
-            left = np.flatnonzero(~found)
-            if len(left):
-                walks, theirs = self.walk([windows[i] for i in left], moves), ours[np.array(items)[left]]
-                same = np.pad(walks == theirs[:, : walks.shape[1]], ((0, 0), (0, 1)))
-                at = (spans[left, None, None] * samples).astype(np.int64)
-                found[left] = same[np.arange(len(left))[:, None, None], at].all(axis=2).any(axis=1)
-        return found
+    """Benchmark items with their pieces."""
+
+    def __init__(self, rows: list[tuple[int, str]], edit_share: float):
+        self.ids, self.texts = [i for i, _ in rows], [plain(text) for _, text in rows]
+        self.lengths = np.array([len(t) for t in self.texts])
+        self.limits = (self.lengths * edit_share).astype(int)
+        sizes = np.minimum(PIECE, self.lengths // (self.limits + 1))
+        # An edit spoils one piece at most.
+        self.unspoilt = self.lengths // sizes - self.limits
+        self.pieces = [Pieces(size, self.texts, np.flatnonzero(sizes == size).tolist()) for size in np.unique(sizes).tolist()]
+
+    def places(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """Items and parts of the text (begin, end) that hold all their occurrences within the limit."""
+        for pieces, hashes in zip(self.pieces, piece_hashes(text, [p.size for p in self.pieces])):
+            items, starts = pieces.found(hashes)
+            order = np.lexsort((starts, items))
+            items, starts = items[order], starts[order]
+            # The places that an occurrence's pieces give for its beginning differ by its edits at most.
+            last = np.arange(len(items)) + self.unspoilt[items] - 1
+            there = np.minimum(last, len(items) - 1)
+            met = (last == there) & (items[there] == items) & (starts[there] - starts <= self.limits[items])
+            items, starts = items[met], starts[met]
+            if len(items):
+                begins, ends = starts - self.limits[items], starts + self.lengths[items] + self.limits[items]
+                new = np.flatnonzero(np.append(True, (items[1:] != items[:-1]) | (begins[1:] > ends[:-1])))
+                yield from zip(items[new].tolist(), np.maximum(0, begins[new]).tolist(), ends[np.append(new[1:], len(items)) - 1].tolist())
 
     def leaks(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text the items that it holds, with their fewest edits."""
-        anchors, places = self.anchors, []
-        for row, text in enumerate(texts):
-            words = plain_words(text)
-            pairs = list(zip(words, words[1:]))
-            hits = [i for i, pair in enumerate(pairs) if pair in anchors]
-            if hits:
-                joined, starts = b" ".join(words), np.cumsum([0, *map(len, words)])
-                places += {(row, k, max(0, int(starts[i]) + i - offset)): joined for i in hits for k, offset in anchors[pairs[i]]}.items()
         found: list[dict[int, int]] = [{} for _ in texts]
-        for begin in range(0, len(places), SLICE):
-            some = places[begin : begin + SLICE]
-            windows = [joined[at : at + len(self.texts[k])] for (_, k, at), joined in some]
-            for i in np.flatnonzero(self.alike(windows, [k for (_, k, _), _ in some])).tolist():
-                (row, k, at), joined = some[i]
-                item, limit = self.texts[k], self.limits[k]
-                if found[row].get(self.ids[k], limit + 1) > 0:
-                    edits = 0 if windows[i] == item else edit_distance_within(item, joined[max(0, at - limit) : at + len(item) + limit])
-                    if edits <= limit:
-                        found[row][self.ids[k]] = min(edits, found[row].get(self.ids[k], edits))
+        texts, begin = [plain(text) for text in texts], 0
+        while begin < len(texts):
+            end, size = begin + 1, len(texts[begin])
+            while end < len(texts) and size + len(texts[end]) < SLICE:
+                size += len(texts[end])
+                end += 1
+            starts = np.cumsum([0, *(len(t) + 1 for t in texts[begin:end])])
+            joined = "\n".join(texts[begin:end])
+            for k, first, last in self.places(joined):
+                item, limit = self.texts[k], int(self.limits[k])
+                # A place can reach over several short texts.
+                for row in range(int(np.searchsorted(starts, first, "right")) - 1, min(int(np.searchsorted(starts, last)), end - begin)):
+                    part = joined[max(first, starts[row]) : min(last, starts[row + 1] - 1)]
+                    best = found[begin + row].get(self.ids[k], limit + 1)
+                    if best > 0 and len(part) >= len(item) - limit:
+                        edits = 0 if item in part else edit_distance_within(item, part)
+                        if edits < best:
+                            found[begin + row][self.ids[k]] = edits
+            begin = end
         return [[{"item_id": i, "edits": n} for i, n in sorted(f.items())] for f in found]
 
 
@@ -147,17 +167,19 @@ def shards(benchmark: DataFrame, id_col: str, text_col: str, most: int) -> Itera
         yield part
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", text_col: str = "text", edit_share: float = EDIT_SHARE, recall: float = RECALL) -> DataFrame:
+def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", text_col: str = "text", edit_share: float = EDIT_SHARE) -> DataFrame:
     """The documents with an array of the benchmark items they hold: item_id and edits, the fewest found.
 
     An item counts if some part of the document differs from it by at most
-    ``edit_share`` edits a letter. Null texts hold nothing, and items of less
+    ``edit_share`` edits a letter, which is below 1. Null texts hold nothing, and items of less
     than two words are left out. The benchmark goes to the tasks in shards of a bounded size, one pass for each.
     """
+    if not 0 <= edit_share < 1:
+        raise ValueError(f"edit_share is {edit_share}, not from 0 to below 1")
     found = docs.withColumn(name, F.array().cast(LEAKS))
     at = docs.columns.index(text_col)
     for rows in shards(benchmark, "item_id", "text", SHARD_BYTES):
-        items = docs.sparkSession.sparkContext.broadcast((rows, edit_share, recall))
+        items = docs.sparkSession.sparkContext.broadcast((rows, edit_share))
 
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             known = Items(*items.value)

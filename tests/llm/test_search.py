@@ -65,6 +65,20 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     assert all(not r.leaks for r in decontaminate.with_leaks(frame, bench.limit(0)).collect())
 
 
+def test_every_item_at_the_edit_limit_is_found():
+    dice = random.Random(7)
+    words = ["".join(dice.choices("abcdeinorstñé", k=dice.randint(1, 9))) for _ in range(400)]
+    items = [(i, " ".join(dice.choices(words, k=n))) for i, n in enumerate([2, 3, 5, 8, 13, 40, 400] * 12)]
+    known = decontaminate.Items(items, decontaminate.EDIT_SHARE)
+    texts = [" ".join([*dice.choices(words, k=9), edited(text, len(text) // 10, dice), *dice.choices(words, k=9)]) for _, text in items]
+    n_found = 0
+    for (i, text), doc, leaks in zip(items, texts, known.leaks(texts)):
+        edits = decontaminate.edit_distance_within(text, decontaminate.plain(doc))
+        assert {x["item_id"]: x["edits"] for x in leaks}.get(i) == (edits if edits <= len(text) // 10 else None)
+        n_found += edits <= len(text) // 10
+    assert n_found >= 0.9 * len(items)
+
+
 def test_shards_give_the_same_leaks(spark, monkeypatch):
     items = [(i, f"item {i} says number{i} and then letter{i * 7} for ever{i}") for i in range(9)]
     bench, docs = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame([(1, " ".join(t for _, t in items))], "doc_id long, text string")
