@@ -153,11 +153,11 @@ class Items:
 
 
 def shards(benchmark: DataFrame, id_col: str, text_col: str, most: int) -> Iterator[list[tuple[int, str]]]:
-    """The items that have an id and at least two words, in parts of a bounded size."""
+    """The items that have an id and any letters, in parts of a bounded size."""
     rows = benchmark.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long"), text_col).distinct()
     part, held = [], 0
     for row in rows.toLocalIterator():
-        if len(plain_words(row[1])) > 1:
+        if plain_words(row[1]):
             part.append((row[0], row[1]))
             held += len(row[1])
         if held > most:
@@ -171,8 +171,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", text_
     """The documents with an array of the benchmark items they hold: item_id and edits, the fewest found.
 
     An item counts if some part of the document differs from it by at most
-    ``edit_share`` edits a letter, which is below 1. Null texts hold nothing, and items of less
-    than two words are left out. The benchmark goes to the tasks in shards of a bounded size, one pass for each.
+    ``edit_share`` edits a letter, which is below 1. Parts may
+    begin and end inside words, as many scripts do not set words apart. Null texts
+    hold nothing, and items of punctuation only are left out. The benchmark goes to the tasks in shards of a bounded size, one pass for each.
     """
     if not 0 <= edit_share < 1:
         raise ValueError(f"edit_share is {edit_share}, not from 0 to below 1")

@@ -79,6 +79,15 @@ def test_every_item_at_the_edit_limit_is_found():
     assert n_found >= 0.9 * len(items)
 
 
+def test_items_without_spaces_are_found(spark):
+    items = [(1, "水在标准大气压下的沸点是多少摄氏度?"), (2, "日本で一番高い山は何ですか。 その高さは何メートルですか。"), (3, "น้ำเดือดที่อุณหภูมิเท่าใด"), (4, "Photosynthesis"), (5, "?!")]
+    docs = [(10 + i, f"以前{text}以后") for i, text in items]
+    docs += [(20, "问题:水在标准大气压下的沸点为多少摄氏度?"), (21, "日本で一番低い山は何ですか。 その長さは何メートルですか。"), (22, "photosinthesis")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: {x["item_id"]: x["edits"] for x in r.leaks} for r in decontaminate.with_leaks(frame, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {11: {1: 0}, 12: {2: 0}, 13: {3: 0}, 14: {4: 0}, 15: {}, 20: {1: 1}, 21: {2: 2}, 22: {4: 1}}
+
+
 def test_shards_give_the_same_leaks(spark, monkeypatch):
     items = [(i, f"item {i} says number{i} and then letter{i * 7} for ever{i}") for i in range(9)]
     bench, docs = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame([(1, " ".join(t for _, t in items))], "doc_id long, text string")
