@@ -3,11 +3,16 @@
 A text is brought to one form: lower case, without punctuation and copyright
 lines, and with one spelling for words and names that are written in several
 ways. Its digest is then looked up among those of the known texts. Whole
-documents are looked up, and each of their lines as a notice of its own.
+documents are looked up, and each of their lines as a notice of its own. In
+whole documents it doesn't matter where lines are broken and whom a licence
+names as the owner.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +44,9 @@ NAMES = {
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
 }
 
+# Licences whose texts don't say their names; copies often begin with them.
+UNTITLED = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"]
+
 # How a notice begins before the licence's name.
 OPENINGS = [
     "", "Licensed under ", "Released under ", "Distributed under ", "Available under ", "Published under ",
@@ -51,6 +59,13 @@ APART = r"\b(sub|non|share) (?=licen[cs]e|infringement|commercial|alike)"
 OPTIONAL = r"\b(?:version (?=\d)|v(?=\d)|terms of |the (?=terms of|apache|mit|isc|gnu|mozilla|bsd|cc|creative|mpl))|(?<=\d) 0\b"
 COPYRIGHT = r"^(?:(?:copyright|c) (?:c )?(?:\d{4}|by)\b|all rights reserved$|copyright (?:c )?\p{L}+(?: \p{L}+){0,3} \d{4})"
 
+# What copies of a licence have or lack, such as owners' names and the publisher's address; for lines in their one form that are joined.
+LICENSE_WORDS = ["licens", "permission", "redistribution"]
+LOOSE = (
+    r"(?<=neither the name of ).{1,200}?(?= nor the names )|(?<=provided by ).{1,200}?(?= as is )|(?<=in no event shall ).{1,200}?(?= be liable )"
+    r"|(?<=\b(?:sub|non|share)) (?=licen[cs]e|infringement|commercial|alike)|\b(?:the|terms|of|version|v|https?|fsf org|everyone is permitted .{1,120}? not allowed|5[19] (?:franklin|temple) .{1,60}? usa)\b ?|[“”‘’•] ?"
+)
+
 
 def canonical(text: Column) -> Column:
     """A line in its one form; a copyright line is empty."""
@@ -64,14 +79,36 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(text, r"[\r\n]+"), canonical), lambda line: line != "")
 
 
+def whole_text(lines: Column) -> Column:
+    """Canonical lines as one text, the same wherever they were broken."""
+    joined = F.array_join(lines, " ")
+    legal = F.lit(False)
+    for word in LICENSE_WORDS:
+        legal |= joined.contains(word)
+    return F.when(legal, F.regexp_replace(joined, LOOSE, "")).otherwise(joined)
+
+
+def full_texts() -> dict[str, list[str]]:
+    """The licences' full texts, each also without the advice on its use and the numbers of its points."""
+    texts = {"MIT": [MIT, "The MIT License (MIT)\n" + MIT], "ISC": [ISC]}
+    for file in (files("marketlake.llm") / "license_texts").iterdir():
+        text = file.read_text(encoding="utf-8")
+        texts[file.name.removesuffix(".txt")] = [text, re.sub(r"(?s)(?<=END OF TERMS AND CONDITIONS).*", "", text)]
+    for name in UNTITLED:
+        texts[name] += [re.sub(r"(?m)^\s*\d\. +", "", text) for text in texts[name]]
+        texts[name] += [f"{called}\n{text}" for called in NAMES[name] for text in texts[name]]
+    return texts
+
+
 def known_licenses(spark: SparkSession, texts: dict[str, list[str]] | None = None) -> DataFrame:
     """Digests and licence names of the known texts: given ones, or the full texts and notices listed here."""
     if texts is None:
         texts = {name: [start + called for called in ways for start in OPENINGS] for name, ways in NAMES.items()}
-        texts["MIT"] += [MIT, "MIT License\n" + MIT, "The MIT License (MIT)\n" + MIT]
-        texts["ISC"] += [ISC, "ISC License\n" + ISC]
-    rows = spark.createDataFrame([(name, text) for name, ways in texts.items() for text in ways], "license string, text string")
-    return rows.select(F.sha2(F.array_join(canonical_lines(F.col("text")), " "), 256).alias("known"), "license").distinct()
+        for name, full in full_texts().items():
+            texts[name] += full
+    rows = spark.createDataFrame([(name, text) for name, ways in texts.items() for text in ways], "license string, text string").select("license", canonical_lines(F.col("text")).alias("lines"))
+    forms = F.array(F.array_join("lines", " "), whole_text(F.col("lines")))
+    return rows.select(F.explode(forms).alias("form"), "license").select(F.sha2("form", 256).alias("known"), "license").distinct()
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -83,7 +120,7 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     """
     rows = docs.select(F.col(id_col), canonical_lines(F.col(text_col)).alias("lines")).where(F.size("lines") > 0)
     digest = lambda text: F.sha2(text, 256)
-    whole = F.array(F.struct(F.lit(True).alias("whole"), digest(F.array_join("lines", " ")).alias("known")))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), digest(whole_text(F.col("lines"))).alias("known")))
     each = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), digest(line).alias("known")))
     looked_up = rows.select(id_col, F.explode(F.concat(whole, each)).alias("unit")).select(id_col, "unit.*").join(F.broadcast(known), "known")
     return looked_up.groupBy(id_col, "license").agg(F.max("whole").alias("whole_text"), F.count(F.when(~F.col("whole"), 1)).alias("n_lines"))

@@ -2,6 +2,9 @@
 
 import hashlib
 import random
+import re
+import textwrap
+from pathlib import Path
 
 import corpus_pipeline
 from pyspark.sql import functions as F
@@ -62,6 +65,19 @@ def test_licenses(spark):
     assert found == {(1, "MIT", True, 0), (2, "Apache-2.0", False, 1), (3, "MIT", True, 1), (7, "GPL-3.0", False, 2), (8, "CC-BY-NC-4.0", True, 1)}
 
 
+def test_full_license_texts(spark):
+    folder = Path(licenses.__file__).with_name("license_texts")
+    texts = {file.stem: file.read_text() for file in folder.iterdir()}
+    assert set(licenses.NAMES) - set(texts) == {"MIT", "ISC", "AGPL-3.0", "CC-BY-NC-4.0"}
+    # Paragraphs on single lines and broken elsewhere; the owner is made up.
+    for width in (50, 10**6):
+        texts |= {f"{name} {width}": "\n\n".join(textwrap.fill(part, width, break_long_words=False, break_on_hyphens=False) for part in re.split(r"\n\s*\n", texts[name])) for name in ("Apache-2.0", "GPL-3.0", "MPL-2.0", "CC-BY-4.0")}
+    texts["BSD-3-Clause owner"] = "BSD 3-Clause License\n\nCopyright (c) 2020 Some Person\n\n" + texts["BSD-3-Clause"].replace("the University", "Some Person").replace("THE REGENTS", "THE COPYRIGHT HOLDERS").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    docs = spark.createDataFrame([*texts.items(), ("half", texts["GPL-3.0"][:9000])], "doc_id string, text string")
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs, licenses.known_licenses(spark)).where("whole_text").collect()}
+    assert found == {(name, name.split()[0]) for name in texts}
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     scored = queries.quality_scores(spark, sf001.replace("sf0.01", "sf0.1")).where("held_out")
     labels = queries.read(spark, sf001.replace("sf0.01", "sf0.1"), "labels")
