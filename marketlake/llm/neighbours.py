@@ -51,22 +51,24 @@ def polytope(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return np.concatenate([turned, -turned], axis=1)
 
 
-def filed(rows: DataFrame, width: int, tables: int, probes: int, seed: int) -> DataFrame:
-    """Each vector once for each table and each of its nearest signed axes there."""
-    signs = rotations(width, tables, seed)
+def filed(rows: DataFrame, tables: int, probes: int, seed: int) -> DataFrame:
+    """Each vector once for each table and each of its nearest signed axes there; vectors of each length have their own files."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.iloc[start : start + 1000]
-                vectors = np.stack(batch["vector"].to_numpy())
-                for table in range(tables):
-                    along = polytope(vectors, signs[table])
-                    axes = np.argpartition(-along, probes - 1, axis=1)[:, :probes] if probes > 1 else along.argmax(1)[:, None]
-                    again = np.repeat(np.arange(len(batch)), axes.shape[1])
-                    yield pd.DataFrame({"file": table * along.shape[1] + axes.ravel(), "id": batch["id"].to_numpy()[again], "vector": batch["vector"].to_numpy()[again]})
+            for width, alike in whole.groupby(whole["vector"].map(len)):
+                signs = rotations(width, tables, seed)
+                for start in range(0, len(alike), 1000):
+                    batch = alike.iloc[start : start + 1000]
+                    vectors = np.stack(batch["vector"].to_numpy())
+                    for table in range(tables):
+                        along = polytope(vectors, signs[table])
+                        most = min(probes, 2 * width)
+                        axes = np.argpartition(-along, most - 1, axis=1)[:, :most] if most > 1 else along.argmax(1)[:, None]
+                        again = np.repeat(np.arange(len(batch)), axes.shape[1])
+                        yield pd.DataFrame({"width": width, "file": table * along.shape[1] + axes.ravel(), "id": batch["id"].to_numpy()[again], "vector": batch["vector"].to_numpy()[again]})
 
-    return rows.mapInPandas(run, "file long, id long, vector array<double>")
+    return rows.mapInPandas(run, "width int, file long, id long, vector array<double>")
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", tables: int = TABLES, probes: int = PROBES, seed: int = 1) -> DataFrame:
@@ -74,24 +76,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
 
     ``is_query`` is a condition on the column ``id``. Nearness is the inner
     product of the original vectors in double precision, ties go to the smaller
-    id, and a query never finds itself. Vectors of another length than most
-    queries' cannot be compared: the length is that of the smallest id, and
-    others take no part. Copies of a vector tie, so of each distinct vector
+    id, and a query never finds itself. Vectors are compared with those of their
+    own length. Copies of a vector tie, so of each distinct vector
     only the k + 1 smallest ids can be among the results; the others are left
     out of the search.
     """
     rows = usable(vectors, id_col, vector_col)
-    width = rows.agg(F.min(F.struct("id", F.size("vector").alias("width"))).alias("x")).select("x.width").first()[0]
-    if width is None:
-        width = 1
-    rows = rows.where(F.size("vector") == width)
     copies = Window.partitionBy("vector").orderBy("id")
-    shelved = filed(rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector"), width, tables, 1, seed)
-    asked = filed(rows.where(is_query), width, tables, min(probes, 2 * width), seed)
-    # At most one row for each table and signed axis.
-    parts = shelved.groupBy("file").agg(F.ceil(F.count("*") / FILE_ROWS).cast("int").alias("parts"))
-    shelved = shelved.join(F.broadcast(parts), "file").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
-    asked = asked.join(F.broadcast(parts), "file").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    shelved = filed(rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector"), tables, 1, seed)
+    asked = filed(rows.where(is_query), tables, probes, seed)
+    # At most one row for each length, table and signed axis.
+    parts = shelved.groupBy("width", "file").agg(F.ceil(F.count("*") / FILE_ROWS).cast("int").alias("parts"))
+    shelved = shelved.join(F.broadcast(parts), ["width", "file"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
+    asked = asked.join(F.broadcast(parts), ["width", "file"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
     def search(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or found.empty:
@@ -107,7 +104,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
         out = pd.concat(out)
         return out[out["score"] > -np.inf]
 
-    met = asked.groupBy("file", "part").cogroup(shelved.groupBy("file", "part")).applyInPandas(search, "query_id long, neighbour long, score double")
+    met = asked.groupBy("width", "file", "part").cogroup(shelved.groupBy("width", "file", "part")).applyInPandas(search, "query_id long, neighbour long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour")
     ranked = met.groupBy("query_id", "neighbour").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int").alias("rank"), F.col("neighbour").alias(id_col), "score")

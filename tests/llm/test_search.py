@@ -40,6 +40,14 @@ def test_few_and_no_vectors(spark):
     assert neighbours.nearest(frame.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(3)
+    rows = [(0, [1.0]), (1, [2.0]), *((i, rng.normal(size=8).tolist()) for i in range(2, 200))]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") % 20 == 0, k=5).collect()
+    assert [r.vec_id for r in found if r.query_id == 0] == [1]
+    assert {r.query_id for r in found} == set(range(0, 200, 20)) and all(r.vec_id > 1 for r in found if r.query_id)
+
+
 def edited(text: str, edits: int, dice: random.Random) -> str:
     letters = list(text)
     for _ in range(edits):
