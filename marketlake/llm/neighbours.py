@@ -3,7 +3,8 @@
 A table rotates every unit vector by random signs and fast Hadamard transforms
 and files it under the signed axis it then points along. A query looks into the
 files of its nearest axes in each table, and what it finds there is ranked by
-the exact inner product. Files larger than a bound are split into parts, so
+the exact inner product. Queries that find too few vectors there are compared
+with all of them. Files larger than a bound are split into parts, so
 none has to fit into one task.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 TABLES = 8
 PROBES = 16
 FILE_ROWS = 20_000  # vectors in one part of a file
+BLOCK_ROWS = 1000  # vectors in one part where a query is compared with all
 ROUNDS = 3
 
 
@@ -72,7 +74,7 @@ def filed(rows: DataFrame, tables: int, probes: int, seed: int) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", tables: int = TABLES, probes: int = PROBES, seed: int = 1) -> DataFrame:
-    """The k vectors found nearest to each query: query_id, rank from 1, the neighbour's id and score.
+    """The k vectors found nearest to each query, or all where there are fewer: query_id, rank from 1, the neighbour's id and score.
 
     ``is_query`` is a condition on the column ``id``. Nearness is the inner
     product of the original vectors in double precision, ties go to the smaller
@@ -83,12 +85,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
     """
     rows = usable(vectors, id_col, vector_col)
     copies = Window.partitionBy("vector").orderBy("id")
-    shelved = filed(rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector"), tables, 1, seed)
-    asked = filed(rows.where(is_query), tables, probes, seed)
-    # At most one row for each length, table and signed axis.
-    parts = shelved.groupBy("width", "file").agg(F.ceil(F.count("*") / FILE_ROWS).cast("int").alias("parts"))
-    shelved = shelved.join(F.broadcast(parts), ["width", "file"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
-    asked = asked.join(F.broadcast(parts), ["width", "file"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    kept = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector")
 
     def search(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or found.empty:
@@ -104,7 +101,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
         out = pd.concat(out)
         return out[out["score"] > -np.inf]
 
-    met = asked.groupBy("width", "file", "part").cogroup(shelved.groupBy("width", "file", "part")).applyInPandas(search, "query_id long, neighbour long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour")
-    ranked = met.groupBy("query_id", "neighbour").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int").alias("rank"), F.col("neighbour").alias(id_col), "score")
+    def best(asked: DataFrame, shelved: DataFrame, most: int) -> DataFrame:
+        # At most one row for each length, table and signed axis.
+        parts = shelved.groupBy("width", "file").agg(F.ceil(F.count("*") / most).cast("int").alias("parts"))
+        shelved = shelved.join(F.broadcast(parts), ["width", "file"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
+        asked = asked.join(F.broadcast(parts), ["width", "file"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+        met = asked.groupBy("width", "file", "part").cogroup(shelved.groupBy("width", "file", "part")).applyInPandas(search, "query_id long, neighbour long, score double")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour")
+        ranked = met.groupBy("query_id", "neighbour").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
+        return ranked.where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int").alias("rank"), F.col("neighbour").alias(id_col), "score")
+
+    def in_one_file(rows: DataFrame) -> DataFrame:
+        return rows.select(F.size("vector").alias("width"), F.lit(0).alias("file"), F.col("id").alias("id"), F.col("vector").alias("vector"))
+
+    queries = rows.where(is_query)
+    found = best(filed(queries, tables, probes, seed), filed(kept, tables, 1, seed), FILE_ROWS).checkpoint()
+    full = found.where(F.col("rank") == k).select("query_id")
+    short = queries.join(full, queries["id"] == full["query_id"], "left_anti").checkpoint()
+    if short.isEmpty():
+        return found
+    return found.join(full, "query_id", "left_semi").unionByName(best(in_one_file(short), in_one_file(kept), BLOCK_ROWS))

@@ -40,6 +40,14 @@ def test_few_and_no_vectors(spark):
     assert neighbours.nearest(frame.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_small_tables_are_ranked_in_full(spark):
+    rng = np.random.default_rng(2)
+    vectors = {i: rng.normal(size=64) for i in range(15)}
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame, F.col("id") < 3, k=20).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(q, i) for q in range(3) for i in ranked(vectors, q, 20)]
+
+
 def test_vectors_of_several_lengths(spark):
     rng = np.random.default_rng(3)
     rows = [(0, [1.0]), (1, [2.0]), *((i, rng.normal(size=8).tolist()) for i in range(2, 200))]
@@ -88,6 +96,7 @@ def test_every_item_at_the_edit_limit_is_found():
 
 
 def test_items_without_spaces_are_found(spark):
+    # Made-up questions, some deliberately altered.
     items = [(1, "水在标准大气压下的沸点是多少摄氏度?"), (2, "日本で一番高い山は何ですか。 その高さは何メートルですか。"), (3, "น้ำเดือดที่อุณหภูมิเท่าใด"), (4, "Photosynthesis"), (5, "?!")]
     docs = [(10 + i, f"以前{text}以后") for i, text in items]
     docs += [(20, "问题:水在标准大气压下的沸点为多少摄氏度?"), (21, "日本で一番低い山は何ですか。 その長さは何メートルですか。"), (22, "photosinthesis")]
