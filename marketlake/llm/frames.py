@@ -25,3 +25,16 @@ def text_digest(text: Column | str) -> Column:
 def input_bytes(df: DataFrame, text_col: str) -> int:
     """Size in bytes of all texts in a column."""
     return df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+
+
+def join_counted(rows: DataFrame, values: DataFrame, key: str, count: str) -> DataFrame:
+    """The rows with the columns of ``values``, which has one row for each key and the number of rows that hold it.
+
+    Keys of more than a thousandth of all rows, so a thousand keys at most, are
+    sent to every task. So no key gathers its rows in one place. Both frames are
+    read twice and should be checkpointed.
+    """
+    most = (values.agg(F.sum(count)).first()[0] or 0) // 1000
+    often, others = values.where(F.col(count) > most), values.where(F.col(count) <= most)
+    here = rows.join(F.broadcast(often), key)
+    return here.unionByName(rows.join(F.broadcast(often.select(key)), key, "left_anti").join(others, key)).drop(count)

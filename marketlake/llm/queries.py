@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import bpe, chat, decontaminate, licenses, neighbours, quality, repeats, simhash, token_counts, warc
+from marketlake.llm import bpe, centroids, chat, decontaminate, infill, licenses, minhash, neighbours, quality, repeats, simhash, token_counts, warc
 from marketlake.settings import checkpoint_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -103,3 +103,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Known licence texts and notices in every document."""
     return licenses.find_licenses(read(spark, folder, "documents"), licenses.known_licenses(spark))
+
+
+def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for filling in its middle, with digests of the new text and of the source restored from it."""
+    made = infill.with_infill(read(spark, folder, "documents").select("doc_id", "text"))
+    source = infill.restored(F.col("infill"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        sha256("infill").alias("output_sha256"), sha256(source).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster and distance after ten rounds of k-means with eight centroids."""
+    found = centroids.clusters(read(spark, folder, "embeddings"))
+    digest = sha256(F.concat_ws(",", F.col("centroid").cast("array<string>")))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def documents_with_common_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document by its four-word shingles."""
+    return minhash.near_duplicates(read(spark, folder, "documents"))
