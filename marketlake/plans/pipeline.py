@@ -56,6 +56,17 @@ REQUIRED_COLUMNS = {
 }
 
 
+# Large tables are written in pieces, so that a load of new rows leaves most of them as they are:
+# by month where new rows belong to recent months, else by a hash of the order.
+PIECES = {
+    "orders_enriched": "date_format(order_purchase_timestamp, 'yyyyMM')",
+    "order_items_enriched": "pmod(xxhash64(order_id), 32)",
+    "customer_summary": "date_format(last_order_date, 'yyyyMM')",
+    "delivery_performance": "date_format(order_purchase_timestamp, 'yyyyMM')",
+    "fact_sales": "floor(date_id / 31)",  # ids follow the dates
+}
+
+
 class Tables:
     """Every layer derived lazily from the source tables of one folder.
 
@@ -197,7 +208,7 @@ def run_together(tasks: dict[str, Callable[[], object]], threads: int = 4) -> di
 def _write_and_count(store: LayerStore, layer: str, run_id: str, tables: dict[str, Callable[[], DataFrame]]):
     def task(name: str, build: Callable[[], DataFrame]) -> Callable[[], int]:
         def run() -> int:
-            store.write(layer, run_id, name, build())
+            store.write(layer, run_id, name, build(), PIECES.get(name))
             return store.count(layer, run_id, name)
 
         return run
@@ -266,7 +277,7 @@ def star_schema_build(store: LayerStore) -> list[tuple[str, int]]:
     :class:`CheckFailed` and nothing is published.
     """
     cur = store.current_run("curated")
-    proc = store.parent_run("curated", "processed")
+    proc = store.built_from("curated")["processed"]
     orders_e = store.read("curated", "orders_enriched", cur)
     items_e = store.read("curated", "order_items_enriched", cur)
     reviews = store.read("processed", "order_reviews", proc)
@@ -282,11 +293,11 @@ def star_schema_build(store: LayerStore) -> list[tuple[str, int]]:
     fact = star.fact_sales(
         items_e, orders_e, dims["dim_date"], dims["dim_customer"], dims["dim_product"], dims["dim_seller"], reviews
     )
-    store.write("warehouse", run_id, "fact_sales", fact)
+    store.write("warehouse", run_id, "fact_sales", fact, PIECES["fact_sales"])
     written = {name: store.read_run("warehouse", run_id, name) for name in WAREHOUSE_TABLES}
     verify_warehouse(written)
     counts = [(name, written[name].count()) for name in WAREHOUSE_TABLES]
-    store.publish("warehouse", run_id, list(WAREHOUSE_TABLES), {"curated": cur})
+    store.publish("warehouse", run_id, list(WAREHOUSE_TABLES), {"curated": cur, "processed": proc})
     return counts
 
 

@@ -61,12 +61,50 @@ def test_warehouses_have_their_own_databases(spark):
     one, two = new_store(spark), new_store(spark)
     one.publish_table("curated", "t", spark.range(1))
     two.publish_table("curated", "t", spark.range(5))
-    assert [spark.table(f"{s.database('curated')}.t").count() for s in (one, two)] == [1, 5]
+    assert [spark.table(f"{s.current_database('curated.t')}.t").count() for s in (one, two)] == [1, 5]
+
+
+def test_a_table_published_alone_leaves_the_layer_as_it_is(spark):
+    """Customer 1 has key 1 in the layer; a later table of customers alone gives key 1 to another."""
+    store = new_store(spark)
+    run = store.new_run_id()
+    customers = spark.createDataFrame([(1, "one"), (2, "two")], "sk long, name string")
+    store.write("warehouse", run, "customers", customers)
+    store.write("warehouse", run, "sales", spark.createDataFrame([(1, 10), (2, 20), (1, 30)], "sk long, price long"), pieces="price % 3")
+    store.publish("warehouse", run, ["customers", "sales"])
+    database = store.current_database("warehouse")
+    renumbered = spark.createDataFrame([(1, "zero"), (2, "one"), (3, "two")], "sk long, name string")
+    store.publish_table("warehouse", "customers", renumbered)
+    assert store.current_database("warehouse") == database == store.database("warehouse", store.current_run("warehouse"))
+    joined = spark.sql(f"SELECT name, price FROM {database}.sales JOIN {database}.customers USING (sk)")
+    assert sorted(map(tuple, joined.collect())) == [("one", 10), ("one", 30), ("two", 20)]
+    for table in ("customers", "sales"):
+        by_name = spark.table(f"{database}.{table}")
+        assert by_name.columns == store.read("warehouse", table).columns
+        assert by_name.exceptAll(store.read("warehouse", table)).isEmpty()
+    assert spark.table(f"{store.current_database('warehouse.customers')}.customers").count() == 3
+
+
+def test_a_version_names_folders_of_an_earlier_one(spark):
+    store = new_store(spark)
+    rows = spark.range(10).withColumn("v", F.col("id") * 2)
+    store.write("curated", "r1", "t", rows, pieces="id % 5")
+    store.publish("curated", "r1", ["t"])
+    held = store.folders_with("curated", "r1", "t", spark.createDataFrame([(3,), (99,)], "id long"))
+    assert len(held) == 1 and len(store.folders("curated", "r1", "t")) == 5
+    store.write("curated", "r2", "t", rows.where("id = 3"), keep=[f for f in store.folders("curated", "r1", "t") if f not in held])
+    store.publish("curated", "r2", ["t"])
+    again = LayerStore(spark, store.root)
+    for found in (again.read("curated", "t"), spark.table(f"{again.current_database('curated')}.t")):
+        assert sorted(r.id for r in found.collect()) == [0, 1, 2, 3, 4, 5, 6, 7, 9]
+    assert again.read("curated", "t", "r1").count() == 10
+    store.write("curated", "r3", "t", rows.limit(0), pieces="id % 5")
+    assert store.read_run("curated", "r3", "t").columns == ["id", "v"]
 
 
 def test_a_catalog_that_fails_is_an_error(spark, monkeypatch):
     store = new_store(spark)
-    monkeypatch.setattr(LayerStore, "database", lambda self, layer: "no`name")
+    monkeypatch.setattr(LayerStore, "database", lambda self, layer, run_id=None: "no`name")
     with pytest.raises(Exception):
         store.publish_table("curated", "t", spark.range(1))
     with pytest.raises(LookupError):
@@ -75,8 +113,9 @@ def test_a_catalog_that_fails_is_an_error(spark, monkeypatch):
 
 def test_layers_remember_what_they_were_built_from(spark):
     store = new_store(spark, register_catalog=False)
+    store.write("curated", "r1", "t", spark.range(1))
     store.publish("curated", "r1", ["t"], {"processed": "r0"})
-    assert store.parent_run("curated", "processed") == "r0"
+    assert store.built_from("curated") == {"processed": "r0"}
 
 
 def test_keys_do_not_follow_the_settings(spark, sf0001):
