@@ -1,73 +1,126 @@
-"""Dashboard reports over the star schema.
+"""Dashboard reports over the lines of the sales fact.
 
 Revenue is the item price without freight and with no status filter; a
-fact row is an item per review, so an item with two reviews counts twice.
-Each report is a partial aggregate before the shuffle and, for the top
-lists, a bounded top-k (``TakeOrderedAndProject``) instead of a full sort.
+line is an item per review, so an item with two reviews counts twice.
+Lines come from a published warehouse or straight from the cleaned tables.
+All four reports are sums by one attribute, so one aggregate with a grouping
+set for each makes them in a single pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import period_label
+from marketlake.functions.columns import padded_month_name, period_label
+from marketlake.operators import star
 from marketlake.operators.curated import curated_sql
 
+LINE_COLUMNS = ("order_id", "full_date", "customer_state", "category", "price", "review_score")
+GROUPS = ("month", "category", "customer_state", "review_score")
+
+
+def published_lines(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The lines of a published fact; the attributes that a report doesn't use are not read."""
+    dated = fact.join(dim_date.select("date_id", "full_date"), "date_id").join(dim_customer.select("customer_sk", "customer_state"), "customer_sk")
+    categories = dim_product.select("product_sk", F.col("product_category_en").alias("category"))
+    return dated.join(categories, "product_sk", "left").select(*LINE_COLUMNS)
+
+
+def once(table: DataFrame, dimension: str, attributes: tuple[str, ...]) -> DataFrame:
+    """One row for each key of a source table: its attributes, its number of rows, and whether they differ."""
+    key, *rest = attributes
+    rows = table.groupBy(key).agg(F.min(F.struct(*rest)).alias("low"), F.max(F.struct(*rest)).alias("high"), F.count("*").alias(f"{dimension}_copies"))
+    return rows.select(key, "high.*", f"{dimension}_copies", (~F.col("low").eqNullSafe(F.col("high"))).alias(f"{dimension}_differs"))
+
+
+def joined_once(rows: DataFrame, table: DataFrame, dimension: str, attributes: tuple[str, ...], how: str) -> DataFrame:
+    """Rows with the attributes of a key, repeated as often as its source row; fails where a key in use has two attribute sets."""
+    key, copies = attributes[0], f"{dimension}_copies"
+    # The order's id keeps the check behind the join, so that keys without orders don't fail.
+    problem = F.raise_error(F.concat_ws(" ", F.lit(f"{dimension}: {key}"), key, F.lit("of order"), "order_id", F.lit("has several attribute sets")))
+    met = rows.join(once(table, dimension, attributes), key, how)
+    sound = met.where(F.when(F.col(f"{dimension}_differs"), problem.cast("boolean")).otherwise(True))
+    return sound.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.coalesce(F.col(copies), F.lit(1)).cast("int"))))
+
+
+def source_lines(cleaned: dict[str, DataFrame]) -> DataFrame:
+    """The lines that the fact would have, from the cleaned tables, each read once.
+
+    Nothing is numbered or stored.  As in the star schema, a customer, product
+    or seller with two attribute sets is an error.
+    """
+    named = cleaned["products"].join(
+        cleaned["product_category_translation"].select("product_category_name", "product_category_name_english"), "product_category_name", "left"
+    ).withColumn("product_category_en", F.coalesce("product_category_name_english", "product_category_name"))
+    items = cleaned["order_items"].select("order_id", "product_id", "seller_id", "price")
+    items = joined_once(items, named, "dim_product", star.DIM_PRODUCT_ATTRS, "left")
+    items = joined_once(items, cleaned["sellers"], "dim_seller", star.DIM_SELLER_ATTRS, "left")
+    orders = cleaned["orders"].where(F.col("order_purchase_timestamp").isNotNull())
+    orders = orders.select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("full_date"))
+    orders = joined_once(orders, cleaned["customers"], "dim_customer", star.DIM_CUSTOMER_ATTRS, "inner")
+    lines = items.join(orders, "order_id").join(cleaned["order_reviews"].select("order_id", "review_score"), "order_id", "left")
+    return lines.withColumnRenamed("product_category_en", "category").select(*LINE_COLUMNS)
+
+
+def _month() -> Column:
+    return F.trunc("full_date", "month").alias("month")
+
+
+def _sums() -> list[Column]:
+    return [F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("cnt")]
+
 
 def top_k(df: DataFrame, measure: str, k: int, tie_key: str) -> DataFrame:
     """The k rows with the largest measure, NULL ranking first, ties by ``tie_key`` ascending."""
     return df.orderBy(F.desc_nulls_first(measure), F.asc_nulls_last(tie_key)).limit(k)
 
 
-def monthly_revenue(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def _by_month(totals: DataFrame) -> DataFrame:
+    year, month = F.year("month").cast("smallint").alias("year"), F.month("month").cast("smallint").alias("month")
+    named = totals.select(year, month, padded_month_name("month").alias("month_name"), "revenue")
+    return named.withColumn("label", period_label("month_name", "year")).orderBy("year", "month")
+
+
+def _by_category(totals: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(totals.where(F.col("category").isNotNull()).select("category", "revenue"), "revenue", k, "category")
+
+
+def _by_score(totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("review_score").isNotNull()).select("review_score", "cnt").orderBy("review_score")
+
+
+def _by_state(totals: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(totals.where(F.col("customer_state").isNotNull()).select("customer_state", "revenue"), "revenue", k, "customer_state")
+
+
+def monthly_revenue(lines: DataFrame) -> DataFrame:
     """Sum of price per calendar month in time order, with a 'January 2023' label."""
-    months = dim_date.select("date_id", "year", "month", "month_name")
-    return (
-        fact.select("date_id", "price")
-        .join(months, "date_id", "inner")
-        .groupBy("year", "month", "month_name")
-        .agg(F.sum("price").alias("revenue"))
-        .select("year", "month", "month_name", "revenue", period_label("month_name", "year").alias("label"))
-        .orderBy("year", "month")
-    )
-
-
-def top_categories(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
+    return _by_month(lines.groupBy(_month()).agg(*_sums()))
+
+
+def top_categories(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k categories (English where translated) with the highest revenue."""
-    cats = dim_product.select("product_sk", F.col("product_category_en").alias("category"))
-    revenue = (
-        fact.where(F.col("product_sk").isNotNull())
-        .select("product_sk", "price")
-        .join(cats, "product_sk", "inner")
-        .where(F.col("category").isNotNull())
-        .groupBy("category")
-        .agg(F.sum("price").alias("revenue"))
-    )
-    return top_k(revenue, "revenue", k, "category")
-
-
-def review_distribution(fact: DataFrame) -> DataFrame:
-    """Fact rows per non-NULL review score, in score order."""
-    return (
-        fact.where(F.col("review_score").isNotNull())
-        .groupBy("review_score")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .orderBy("review_score")
-    )
-
-
-def top_states(fact: DataFrame, dim_customer: DataFrame, k: int = 10) -> DataFrame:
+    return _by_category(lines.groupBy("category").agg(*_sums()), k)
+
+
+def review_distribution(lines: DataFrame) -> DataFrame:
+    """Lines per non-NULL review score, in score order."""
+    return _by_score(lines.groupBy("review_score").agg(*_sums()))
+
+
+def top_states(lines: DataFrame, k: int = 10) -> DataFrame:
     """The k customer states with the highest revenue."""
-    states = dim_customer.select("customer_sk", "customer_state")
-    revenue = (
-        fact.select("customer_sk", "price")
-        .join(states, "customer_sk", "inner")
-        .where(F.col("customer_state").isNotNull())
-        .groupBy("customer_state")
-        .agg(F.sum("price").alias("revenue"))
-    )
-    return top_k(revenue, "revenue", k, "customer_state")
+    return _by_state(lines.groupBy("customer_state").agg(*_sums()), k)
+
+
+def all_reports(lines: DataFrame) -> dict[str, DataFrame]:
+    """The four reports by name, from one pass over the lines; their sums, a row for each group, are checkpointed."""
+    rows = lines.select(_month(), *LINE_COLUMNS)
+    totals = rows.groupingSets([[group] for group in GROUPS], *GROUPS).agg(*_sums(), F.grouping_id().alias("set")).checkpoint()
+    made = {"monthly_revenue": _by_month, "top_categories": _by_category, "top_states": _by_state, "review_distribution": _by_score}
+    # A set's number has a bit for each column that it leaves out, the first column's highest.
+    return {name: report(totals.where(F.col("set") == 15 - (8 >> place))) for place, (name, report) in enumerate(made.items())}
 
 
 # The fact by natural keys: dimensions are one row per natural key, so joining them only

@@ -128,22 +128,19 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder).report_tables()
-    return reports.monthly_revenue(t["fact_sales"], t["dim_date"])
+    return reports.monthly_revenue(Tables(spark, folder).sales_lines)
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder).report_tables()
-    return reports.top_categories(t["fact_sales"], t["dim_product"])
+    return reports.top_categories(Tables(spark, folder).sales_lines)
 
 
 def review_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.review_distribution(Tables(spark, folder).report_tables()["fact_sales"])
+    return reports.review_distribution(Tables(spark, folder).sales_lines)
 
 
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder).report_tables()
-    return reports.top_states(t["fact_sales"], t["dim_customer"])
+    return reports.top_states(Tables(spark, folder).sales_lines)
 
 
 # -- checks --------------------------------------------------------------------
@@ -214,28 +211,15 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.warehouse_refresh(spark, folder, warehouse_root(spark, folder))
 
 
-REPORTS = ("monthly_revenue", "top_categories", "review_distribution", "top_states")
-
-
 def run_dashboard_reports(store: LayerStore) -> DataFrame:
-    """Run the four reports against one published warehouse version and publish their tables."""
+    """Run the four reports in one pass over one published warehouse version and publish their tables."""
     run = store.current_run("warehouse")
-
-    def w(name: str) -> DataFrame:
-        return store.read("warehouse", name, run)
-
-    results = {
-        "monthly_revenue": reports.monthly_revenue(w("fact_sales"), w("dim_date")),
-        "top_categories": reports.top_categories(w("fact_sales"), w("dim_product")),
-        "review_distribution": reports.review_distribution(w("fact_sales")),
-        "top_states": reports.top_states(w("fact_sales"), w("dim_customer")),
-    }
-    run_id = store.new_run_id()
-    rows = []
+    lines = reports.published_lines(*[store.read("warehouse", name, run) for name in ("fact_sales", "dim_date", "dim_customer", "dim_product")])
+    run_id, results = store.new_run_id(), reports.all_reports(lines)
     for name, df in results.items():
         store.write("reports", run_id, name, df)
-        rows.append((name, store.count("reports", run_id, name)))
-    store.publish("reports", run_id, list(results))
+    store.publish("reports", run_id, list(results), {"warehouse": run})
+    rows = [(name, store.count("reports", run_id, name)) for name in results]
     return store.spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 
@@ -270,7 +254,7 @@ def freight_per_kg_by_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return analytics.fact_revenue_reconciliation(t.processed("order_items"), t.report_tables()["fact_sales"])
+    return analytics.fact_revenue_reconciliation(t.processed("order_items"), t.sales_lines)
 
 
 def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marketlake.operators import cleaning, curated, star
+from marketlake.operators import cleaning, curated, reports, star
 from marketlake.operators.checks import CheckFailed, check_not_null, check_unique, require_none, require_zero_nulls
 from marketlake.operators.raw import land, raw_envelope, unpack_payload
 from marketlake.plans.store import LayerStore
@@ -158,20 +158,10 @@ class Tables:
             "dim_seller": self.dim_seller,
         }
 
-    def report_tables(self) -> dict[str, DataFrame]:
-        """The fact and its dimensions for a report, by natural keys.
-
-        Nothing is numbered or stored, so a report's plan reads only the
-        columns that it uses.
-        """
-        tables = {
-            "dim_date": star.dim_date(self.orders_enriched, numbered=False),
-            "dim_customer": star.dim_customer(self.orders_enriched, numbered=False),
-            "dim_product": star.dim_product(self.order_items_enriched, numbered=False),
-            "dim_seller": star.dim_seller(self.order_items_enriched, numbered=False),
-        }
-        fact = star.fact_rows(self.order_items_enriched, self.orders_enriched, *tables.values(), self.processed("order_reviews"))
-        return tables | {"fact_sales": fact}
+    @cached_property
+    def sales_lines(self) -> DataFrame:
+        """The lines of the sales fact for a report, without building the star schema."""
+        return reports.source_lines({name: self.processed(name) for name in SOURCE_SCHEMAS})
 
     def fact_sales(self) -> DataFrame:
         self.prepare_star()

@@ -51,7 +51,7 @@ def test_revenue_differences_add_up(spark, sf001):
     t = Tables(spark, sf001)
     total = lambda df: df.agg(F.sum("price")).first()[0]
     assert found.count() > 0
-    assert found.agg(F.sum("difference")).first()[0] == total(t.report_tables()["fact_sales"]) - total(t.processed("order_items"))
+    assert found.agg(F.sum("difference")).first()[0] == total(t.sales_lines) - total(t.processed("order_items"))
 
 
 def test_product_history(spark, sf001):

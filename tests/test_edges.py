@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 from decimal import Decimal
 
@@ -138,44 +139,36 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
 
 
 def test_top_k_puts_null_first_and_breaks_ties_by_name(spark):
-    fact = spark.createDataFrame(
-        [(i, Decimal(p) if p is not None else None) for i, p in
-         [(1, None), (2, "10.00"), (3, "30.00"), (4, "20.00"), (5, "20.00")] + [(6 + j, "1.00") for j in range(8)]],
-        "product_sk long, price decimal(18,2)",
+    lines = spark.createDataFrame(
+        [(c, Decimal(p) if p is not None else None) for c, p in
+         [("nulls", None), ("ten", "10.00"), ("thirty", "30.00"), ("twenty_b", "20.00"), ("twenty_a", "20.00")] + [(f"z{j}", "1.00") for j in range(8)]],
+        "category string, price decimal(18,2)",
     )
-    dim = spark.createDataFrame(
-        [(1, "nulls"), (2, "ten"), (3, "thirty"), (4, "twenty_b"), (5, "twenty_a")] + [(6 + j, f"z{j}") for j in range(8)],
-        "product_sk long, product_category_en string",
-    )
-    rows = [tuple(r) for r in reports.top_categories(fact, dim, k=4).collect()]
+    rows = [tuple(r) for r in reports.top_categories(lines, k=4).collect()]
     assert rows == [("nulls", None), ("thirty", Decimal("30.00")), ("twenty_a", Decimal("20.00")),
                     ("twenty_b", Decimal("20.00"))]
 
 
 def test_scd2_moves_close_and_open_versions(spark):
+    """One customer moves three times in a batch, one comes back to an earlier address, one is new, one stays."""
+    row = lambda i, street, start, end: (i, f"Buyer {i}", street, "Harbour", "HB", start, end, end is None)
+    day = lambda month, n, hour=0: dt.datetime(2030, month, n, hour)
     dim = spark.createDataFrame(
-        [(1, "Person One", "1 Old Road", "Town A", "AA", dt.datetime(2023, 1, 1), None, True),
-         (2, "Person Two", "3 Same Road", "Town B", "BB", dt.datetime(2022, 6, 15), None, True)],
+        [row(51, "Quay 1", day(1, 7), None), row(52, "Mill 4", day(1, 2), day(2, 20)), row(52, "Mill 5", day(2, 20), None), row(53, "Lane 9", day(3, 3), None)],
         "customer_id long, full_name string, address string, city string, state string, valid_from timestamp_ntz, "
         "valid_to timestamp_ntz, is_current boolean",
     )
-    t = dt.datetime(2024, 9, 2, 10, 0)
+    moved = [(51, "Quay 2", day(5, 5)), (51, "Quay 4", day(7, 1)), (51, "Quay 3", day(5, 5, 6)), (52, "Mill 4", day(6, 11)), (54, "Dock 7", day(6, 30)), (54, "Dock 7", day(6, 30))]
     moves = spark.createDataFrame(
-        [(1, "Person One", "2 New Road", "Town A", "AA", t),
-         (1, "Person One", "2 New Road", "Town A", "AA", t),
-         (9, "Person Nine", "4 First Road", "Town C", "CC", t),
-         (2, "Person Two", "3 Same Road", "Town B", "BB", t)],
+        [(i, f"Buyer {i}", street, "Harbour", "HB", at) for i, street, at in moved],
         "customer_id long, full_name string, address string, city string, state string, changed_at timestamp_ntz",
     )
-    out = sorted(tuple(r) for r in history.scd2_apply(dim, moves).collect())
-    assert out == [
-        (1, "Person One", "1 Old Road", "Town A", "AA", dt.datetime(2023, 1, 1), t, False),
-        (1, "Person One", "2 New Road", "Town A", "AA", t, None, True),
-        (2, "Person Two", "3 Same Road", "Town B", "BB", dt.datetime(2022, 6, 15), t, False),
-        (2, "Person Two", "3 Same Road", "Town B", "BB", t, None, True),
-        (9, "Person Nine", "4 First Road", "Town C", "CC", t, None, True),
-    ]
-    assert history.version_problems(history.scd2_apply(dim, moves)).count() == 0
+    found = history.scd2_apply(dim, moves)
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [
+        row(51, "Quay 1", day(1, 7), day(5, 5)), row(51, "Quay 2", day(5, 5), day(5, 5, 6)), row(51, "Quay 3", day(5, 5, 6), day(7, 1)), row(51, "Quay 4", day(7, 1), None),
+        row(52, "Mill 4", day(1, 2), day(2, 20)), row(52, "Mill 5", day(2, 20), day(6, 11)), row(52, "Mill 4", day(6, 11), None),
+        row(53, "Lane 9", day(3, 3), None), row(54, "Dock 7", day(6, 30), None)]))
+    assert history.version_problems(found).count() == 0
 
 
 LOG = "order_id long, customer_id long, order_status string, order_date timestamp_ntz, updated_at timestamp_ntz"
@@ -222,20 +215,16 @@ def test_snapshot_merge_is_idempotent_and_keeps_tombstones(spark):
 
 
 def test_regional_revenue_of_a_small_calendar(spark):
-    cal = spark.createDataFrame(
-        [(1, dt.date(2024, 1, 15), 2024, 1, 1), (2, dt.date(2024, 1, 28), 2024, 1, 1), (3, dt.date(2024, 2, 10), 2024, 2, 1),
-         (4, dt.date(2024, 3, 5), 2024, 3, 1)],
-        "date_id int, full_date date, year int, month int, quarter int",
-    )
+    """A month over the turn of a year, a region without a name, a refund, and a sale on a day that the calendar lacks."""
+    days = [dt.date(2029, 12, 30), dt.date(2029, 12, 31), dt.date(2030, 1, 1)]
+    cal = spark.createDataFrame([(d, d.year, d.month) for d in days], "full_date date, year int, month int")
     sales = spark.createDataFrame(
-        [(1, 101, 1, dt.date(2024, 1, 15), Decimal("1500.00"), "Nord"), (2, 102, 2, dt.date(2024, 1, 28), Decimal("800.00"), "Sud"),
-         (3, 103, 3, dt.date(2024, 1, 28), Decimal("1200.00"), "Nord"), (4, 104, 4, dt.date(2024, 2, 10), Decimal("950.00"), "Est"),
-         (5, 105, 5, dt.date(2024, 3, 5), Decimal("2100.00"), "Sud"), (6, 106, 6, dt.date(2024, 3, 6), Decimal("1.00"), "Sud")],
-        "sale_id int, product_id int, customer_id int, sale_date date, revenue decimal(10,2), region string",
+        [(days[0], Decimal("12.50"), "hills"), (days[1], Decimal("-2.25"), "hills"), (days[2], Decimal("7.00"), "hills"),
+         (days[2], Decimal("3.10"), None), (days[2], Decimal("0.40"), None), (dt.date(2030, 1, 2), Decimal("99.00"), "coast")],
+        "sale_date date, revenue decimal(10,2), region string",
     )
     out = [tuple(r) for r in regional_monthly_revenue(sales, cal).collect()]
-    assert out == [(2024, 1, "Nord", Decimal("2700.00")), (2024, 1, "Sud", Decimal("800.00")),
-                   (2024, 2, "Est", Decimal("950.00")), (2024, 3, "Sud", Decimal("2100.00"))]
+    assert out == [(2029, 12, "hills", Decimal("10.25")), (2030, 1, "hills", Decimal("7.00")), (2030, 1, None, Decimal("3.50"))]
 
 
 def test_reviews_multiply_fact_rows(spark):
@@ -258,7 +247,17 @@ def test_reviews_multiply_fact_rows(spark):
     sells = spark.createDataFrame([(1, "s1")], "seller_sk long, seller_id string")
     fact = star.fact_sales(items, orders, dates, custs, prods, sells, reviews)
     assert fact.count() == 4 and sorted(r.sale_id for r in fact.collect()) == [1, 2, 3, 4]
-    assert reports.monthly_revenue(fact, dates).first().revenue == Decimal("60.00")
+    lines = reports.published_lines(fact, dates, custs.withColumn("customer_state", F.lit("SP")), prods.withColumn("product_category_en", F.lit("toys")))
+    assert reports.monthly_revenue(lines).first().revenue == Decimal("60.00")
+    both = {name: [tuple(r) for r in found.collect()] for name, found in reports.all_reports(lines).items()}
+    assert both == {name: [tuple(r) for r in getattr(reports, name)(lines).collect()] for name in both}
+    assert both["top_states"] == [("SP", Decimal("60.00"))] and both["review_distribution"] == [(1, 2), (5, 2)]
+
+
+def test_reports_read_each_source_once(spark, sf0001):
+    plan = jobs.review_distribution(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    scans = [re.sub(r"#\w+", "", columns) for columns in re.findall(r"Relation \[([^\]]*)\]", plan)]
+    assert len(scans) == len(set(scans)) == 7
 
 
 def test_category_pairs_match_a_brute_force_count(spark):
