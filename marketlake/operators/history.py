@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.sequence import next_in_order
+from marketlake.operators.sequence import next_in_order, rows_after
 from marketlake.settings import timestamp_literal
 
 LOG_COLUMNS = ("order_id", "customer_id", "order_status", "order_date", "updated_at")
@@ -52,6 +52,17 @@ def order_latest_state(log: DataFrame) -> DataFrame:
     return live(newest_rows(log)).select(*LOG_COLUMNS)
 
 
+def change_versions(log: DataFrame) -> DataFrame:
+    """Every row of the log with ``rn``, its number among the rows of its order: 1 for the newest, without gaps.
+
+    Identical rows are counted together and take consecutive numbers.
+    """
+    counted = log.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("copies"))
+    placed = rows_after(counted, "order_id", _newest_struct(), F.to_date("updated_at"), "copies", "newer")
+    numbers = F.sequence(F.col("newer") + 1, F.col("newer") + F.col("copies"))
+    return placed.select(*LOG_COLUMNS, F.explode(numbers.cast("array<int>")).alias("rn"))
+
+
 def scd2_apply(dimension: DataFrame, moves: DataFrame) -> DataFrame:
     """Apply a batch of changes to a type 2 dimension and return the whole new dimension.
 
@@ -147,8 +158,17 @@ def version_problems(dimension: DataFrame) -> DataFrame:
 
 
 def order_customer_as_of(log: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each distinct (order, customer, order date) with the customer version valid at the order date."""
+    """Each distinct (order, customer, order date) with the customer version valid at the order date.
+
+    Versions are filed under every month of orders in which they are valid, and
+    orders look only into their own month.  So a customer's orders are never
+    all compared with all of its versions.
+    """
     orders = log.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "order_date").distinct()
+    first, last = orders.agg(F.min(_month("order_date")), F.max(_month("order_date"))).first()
+    start = F.greatest(_month("valid_from"), F.lit(first))
+    end = F.least(_month("valid_to"), F.lit(last))
+    months = F.when(start <= end, F.sequence(start, end, F.expr("interval 1 month")))
     v = versions.select(
         F.col("customer_id").alias("_cid"),
         "full_name",
@@ -156,9 +176,11 @@ def order_customer_as_of(log: DataFrame, versions: DataFrame) -> DataFrame:
         "state",
         F.col("valid_from").alias("version_valid_from"),
         F.col("valid_to").alias("_valid_to"),
+        F.explode(months).alias("_in"),
     )
     cond = (
         (F.col("customer_id") == F.col("_cid"))
+        & (_month("order_date") == F.col("_in"))
         & (F.col("version_valid_from") <= F.col("order_date"))
         & (F.col("_valid_to").isNull() | (F.col("_valid_to") > F.col("order_date")))
     )
@@ -176,6 +198,13 @@ SELECT order_id, customer_id, order_status, order_date, updated_at FROM (
 WHERE rn = 1 AND order_status IS NOT NULL AND order_status <> 'deleted'
 """
 
+ORDER_CHANGE_VERSIONS_SQL = """
+SELECT order_id, customer_id, order_status, order_date, updated_at,
+       CAST(row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, order_status DESC NULLS LAST,
+            customer_id DESC NULLS LAST, order_date DESC NULLS LAST) AS INTEGER) AS rn
+FROM order_status_log
+"""
+
 CUSTOMER_SNAPSHOT_AS_OF_SQL = """
 SELECT customer_id, full_name, address, city, state, valid_from, valid_to, is_current
 FROM customer_versions

@@ -27,6 +27,22 @@ def next_in_order(rows: DataFrame, key: str, order: Column, part: Column, name:
     return met.select(*rows.columns, F.coalesce(_NEXT, "_ml_later").alias(name))
 
 
+def rows_after(rows: DataFrame, key: str, order: Column, part: Column, copies: str, name: str) -> DataFrame:
+    """Add how many rows with the same key come later in ``order``, each row counting ``copies`` times.
+
+    ``part`` must rise with ``order``, as in :func:`next_in_order`.  Rows are
+    sorted within a key's part only; of the later parts their counts are added.
+    """
+    placed = rows.withColumn(_PART, part).withColumn(_ORDER, order)
+    later = (Window.unboundedPreceding, -1)
+    inside = F.sum(copies).over(Window.partitionBy(key, _PART).orderBy(F.desc(_ORDER)).rowsBetween(*later))
+    counts = placed.groupBy(key, _PART).agg(F.sum(copies).alias("held"))
+    beyond = F.sum("held").over(Window.partitionBy(key).orderBy(F.desc(_PART)).rowsBetween(*later))
+    after = counts.select(F.col(key).alias("_ml_key"), F.col(_PART).alias("_ml_of"), beyond.alias("_ml_later"))
+    met = placed.withColumn(_NEXT, inside).join(after, F.col(key).eqNullSafe(F.col("_ml_key")) & F.col(_PART).eqNullSafe(F.col("_ml_of")))
+    return met.select(*rows.columns, (F.coalesce(_NEXT, F.lit(0)) + F.coalesce("_ml_later", F.lit(0))).alias(name))
+
+
 def fifth_bounds(rows: DataFrame, measures: dict[str, Column]) -> dict[str, list[Decimal | None]]:
     """For each measure, the least values that exceed at least 1, 2, 3 and 4 fifths of the rows.
 

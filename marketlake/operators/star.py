@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.columns import is_weekend, padded_day_name, padded_month_name
-from marketlake.operators.checks import check_foreign_key
+from marketlake.operators.checks import check_foreign_keys
 from marketlake.operators.keys import bucket_ids
 
 DIM_CUSTOMER_ATTRS = ("customer_id", "customer_city", "customer_state", "zip_code_prefix")
@@ -232,11 +232,7 @@ def fact_sales(
 
 def fact_key_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact keys with no dimension row, for all four dimensions."""
-    out = None
-    for table, (_, surrogate) in DIMENSION_KEYS.items():
-        part = check_foreign_key(fact, surrogate, dims[table], surrogate)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return check_foreign_keys(fact, {surrogate: dims[table] for table, (_, surrogate) in DIMENSION_KEYS.items()})
 
 
 # SQL over the source tables stating the date dimension and the candidate-key check.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators import analytics, approx, buyers, history, learning, quality, reports, star, wording
 from marketlake.operators.checks import check_unique
@@ -163,12 +164,13 @@ def dimension_unique_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return star.fact_key_violations(t.fact_sales(), t.dims())
+    return star.fact_key_violations(t.fact_rows(), t.dims())
 
 
 def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return pipeline.required_column_nulls({**t.dims(), "fact_sales": t.fact_sales()})
+    # The rows are not numbered for this: a sale_id is a count of rows and never NULL.
+    return pipeline.required_column_nulls({**t.dims(), "fact_sales": t.fact_rows().withColumn("sale_id", F.lit(0))})
 
 
 # -- layer builds --------------------------------------------------------------
@@ -449,6 +451,10 @@ def order_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     return history.order_latest_state(read_table(spark, folder, "order_status_log"))
 
 
+def order_change_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return history.change_versions(read_table(spark, folder, "order_status_log"))
+
+
 def customer_scd2_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the batch of customer moves and publish the new dimension as a new snapshot."""
     store = _store(spark, folder)

@@ -163,17 +163,15 @@ class Tables:
         """The lines of the sales fact for a report, without building the star schema."""
         return reports.source_lines({name: self.processed(name) for name in SOURCE_SCHEMAS})
 
+    def _fact(self, build: Callable[..., DataFrame]) -> DataFrame:
+        return build(self.star_items, self.star_orders, *self.dims().values(), self.processed("order_reviews"))
+
+    def fact_rows(self) -> DataFrame:
+        """The fact without ``sale_id``, for checks that don't need the rows numbered."""
+        return self._fact(star.fact_rows)
+
     def fact_sales(self) -> DataFrame:
-        self.prepare_star()
-        return star.fact_sales(
-            self.star_items,
-            self.star_orders,
-            self.dim_date,
-            self.dim_customer,
-            self.dim_product,
-            self.dim_seller,
-            self.processed("order_reviews"),
-        )
+        return self._fact(star.fact_sales)
 
 
 def run_together(tasks: dict[str, Callable[[], object]], threads: int = 4) -> dict[str, object]:

@@ -187,6 +187,17 @@ def test_newest_state_of_a_small_log(spark):
     assert out == [(1, 10, "confirmed", d(2024, 1, 13, 14)), (3, 30, "confirmed", d(2024, 1, 12, 10))]
 
 
+def test_overlapping_and_backward_versions_of_a_customer(spark):
+    """Made-up versions that overlap, end before they start, or lie after all orders."""
+    d = dt.datetime
+    log = spark.createDataFrame([(1, 7, "pending", d(2030, 3, 31, 23), None), (2, 7, "pending", d(2030, 5, 1), None), (3, 8, "pending", d(2030, 5, 1), None), (4, None, "pending", d(2030, 5, 1), None)], LOG)
+    rows = [(7, "early", d(2029, 1, 1), d(2030, 4, 1)), (7, "both", d(2030, 3, 31), None), (7, "back", d(2030, 5, 1), d(2030, 2, 1)), (8, "late", d(2031, 1, 1), None)]
+    versions = spark.createDataFrame([(i, name, "c", "s", a, b) for i, name, a, b in rows], "customer_id long, full_name string, city string, state string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    found = history.order_customer_as_of(log, versions).collect()
+    assert sorted((r.order_id, str(r.full_name)) for r in found) == [(1, "both"), (1, "early"), (2, "both"), (3, "None")]
+    assert history.order_customer_as_of(log.limit(0), versions).count() == 0
+
+
 def test_cdc_revival_null_status_and_case(spark):
     d = dt.datetime
     log = spark.createDataFrame(

@@ -65,6 +65,7 @@ CASES = {
     "zip_centroids": (quality.ZIP_CENTROIDS_SQL, False),
     "untranslated_categories": (quality.UNTRANSLATED_CATEGORIES_SQL, False),
     "order_latest_state": (history.ORDER_LATEST_STATE_SQL, False),
+    "order_change_versions": (history.ORDER_CHANGE_VERSIONS_SQL, False),
     "customer_snapshot_as_of": (history.CUSTOMER_SNAPSHOT_AS_OF_SQL, False),
     "order_customer_as_of": (history.ORDER_CUSTOMER_AS_OF_SQL, False),
     "customer_scd2_apply": (history.CUSTOMER_SCD2_APPLY_SQL, False),

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import buyers, learning, wording
-from marketlake.operators.sequence import next_in_order
+from marketlake.operators.sequence import next_in_order, rows_after
 from marketlake.plans import jobs
 
 
@@ -23,6 +23,16 @@ def test_next_row_equals_a_plain_window(spark):
     assert found.exceptAll(plain).count() == 0 and plain.exceptAll(found).count() == 0
 
 
+def test_later_rows_equal_a_plain_window(spark):
+    """One key has most rows; some have no time."""
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.lit(1)).otherwise(F.hash("id") % 9).alias("key"), F.when(F.col("id") % 50 > 0, F.abs(F.hash(F.col("id") + 7)) % 900).alias("at"), "id", (F.col("id") % 4).alias("copies"))
+    order = F.struct("at", "id")
+    found = rows_after(rows, "key", order, F.floor(F.col("at") / 30), "copies", "later")
+    earlier = Window.partitionBy("key").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    plain = rows.withColumn("later", F.coalesce(F.sum("copies").over(earlier), F.lit(0)))
+    assert found.exceptAll(plain).count() == 0 and plain.exceptAll(found).count() == 0
+
+
 def test_scores_of_few_persons(spark):
     day = lambda n: dt.datetime(2024, 1, n, 23)
     rows = [("a", "1", day(1), D("5.00")), ("a", "1", day(1), D("5.00")), ("a", "2", day(3), None), ("b", "3", day(9), None), (None, "4", day(20), D("1.00")), ("c", "5", None, D("1.00"))]

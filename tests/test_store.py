@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import history, star
-from marketlake.operators.checks import CheckFailed, check_foreign_key, check_not_null, check_unique
+from marketlake.operators.checks import CheckFailed, check_foreign_keys, check_not_null, check_unique
 from marketlake.operators.quality import duplicate_summary
 from marketlake.plans import pipeline
 from marketlake.plans.store import LayerStore
@@ -23,7 +23,7 @@ def test_checks_report_violations(spark):
     fact = spark.createDataFrame([(1, "a"), (1, None), (7, None), (7, "b"), (None, "c")], "k long, v string")
     dim = spark.createDataFrame([(1,), (2,)], "k long")
     assert {(r.column_name, r.null_count) for r in check_not_null(fact, ["k", "v"], "t").collect()} == {("k", 1), ("v", 2)}
-    assert [tuple(r) for r in check_foreign_key(fact, "k", dim, "k").collect()] == [("k", 7, 2)]
+    assert [tuple(r) for r in check_foreign_keys(fact, {"k": dim}).collect()] == [("k", 7, 2)]
     assert {(r.key_value, r.row_count) for r in check_unique(fact, "k", "t").collect()} == {("1", 2), ("7", 2)}
 
 
