@@ -41,13 +41,14 @@ def curated_folder(folder: str) -> str:
     return root
 
 
-def duckdb_rows(folder: str, sql: str) -> list[tuple]:
+def duckdb_rows(folder: str, sql: str, files: str = "") -> list[tuple]:
+    """The rows of a statement over the tables of a folder; ``files`` is a pattern where tables are folders."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}{files}')")
     for t in CURATED:
         if t in sql:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{curated_folder(folder)}/{t}/*.parquet')")
