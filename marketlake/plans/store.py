@@ -154,13 +154,13 @@ class LayerStore:
         sql, database = self.spark.sql, self.database(layer, run_id)
         sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for table in tables:
-            folders = self.folders(layer, run_id, table)
+            folders, schema = self.folders(layer, run_id, table), T.StructType.fromJson(self._table(layer, run_id, table)["schema"])
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
             if len(folders) == 1:
-                sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING parquet LOCATION '{folders[0]}'")
+                sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) USING parquet LOCATION '{folders[0]}'")
                 continue
             # A table in several folders is a view of a table with one partition for each.
-            schema, pieces = T.StructType.fromJson(self._table(layer, run_id, table)["schema"]), f"`{database}`.`{table}_pieces`"
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            pieces = f"`{database}`.`{table}_pieces`"
             sql(f"CREATE TABLE IF NOT EXISTS {pieces} ({columns}, {_PIECE} int) USING parquet PARTITIONED BY ({_PIECE}) LOCATION '{self.table_path(layer, run_id, table)}'")
             places = " ".join(f"PARTITION ({_PIECE} = {n}) LOCATION '{folder}'" for n, folder in enumerate(folders))
             sql(f"ALTER TABLE {pieces} ADD IF NOT EXISTS {places}")
