@@ -3,10 +3,10 @@
     <turn>user
     text of the turn</turn>
 
-A turn's role ends at the line break. Texts go in as they are where a parser
-recovers them from the result; where it recovers something else, control
-strings inside the text are escaped. The whole is then read again and must give
-the source back. Everything is built-in SQL expressions.
+A turn's role ends at the line break. A text that holds a marker, or that a
+parser would not recover from the result, is escaped, so markers stand only
+where turns begin and end. Other texts go in as they are. The whole is then read
+again and must give the source back. Everything is built-in SQL expressions.
 """
 
 from __future__ import annotations
@@ -64,10 +64,11 @@ def format_conversations(rows: DataFrame) -> DataFrame:
     """
     source = rows.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     source = source.withColumn("safe_role", escaped_role(F.col("role")))
-    # The text goes in as it is if the parser then finds one turn with this text.
+    # The text goes in as it is if it holds no marker and the parser then finds one turn with this text.
     back = raw_turns(rendered(F.col("safe_role"), F.col("text")))
     same = (F.size(back) == 1) & (restored(F.try_element_at(back, F.lit(1))["text"]) == F.col("text"))
-    source = source.withColumn("safe_text", F.when(same, F.col("text")).otherwise(escaped(F.col("text"))))
+    marked = F.contains("text", F.lit(OPEN)) | F.contains("text", F.lit(CLOSE.strip()))
+    source = source.withColumn("safe_text", F.when(same & ~marked, F.col("text")).otherwise(escaped(F.col("text"))))
     source = source.withColumn("piece", rendered(F.col("safe_role"), F.col("safe_text")))
     earlier = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("piece")).over(earlier), F.lit(0)) + len(OPEN) + F.length("safe_role") + len(BREAK) + 1

@@ -1,11 +1,14 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 A table rotates every unit vector by random signs and fast Hadamard transforms
-and files it under the signed axis it then points along. A query looks into the
-files of its nearest axes in each table, and what it finds there is ranked by
-the exact inner product. Queries that find too few vectors there are compared
-with all of them. Files larger than a bound are split into parts, so
-none has to fit into one task.
+and files it under the signed axis it then points along. A second rotation
+chooses a drawer of that file, again by the nearest axis, and the more vectors
+there are, the more drawers a file has. So a query meets a share of all vectors
+that falls as the table grows. It looks into the drawers that lie nearest to it
+in each table, and what it finds there is ranked by the exact inner product.
+Queries that find too few vectors there are compared with all of them. Files are
+split into parts, and so are the queries of a file, so none has to fit into one
+task.
 """
 
 from __future__ import annotations
@@ -17,9 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TABLES = 8
-PROBES = 16
-FILE_ROWS = 20_000  # vectors in one part of a file
+TABLES = 10
+PROBES = 64  # drawers that a query looks into in each table
+FILE_ROWS = 20_000  # vectors, and queries, in one part of a file
 BLOCK_ROWS = 1000  # vectors in one part where a query is compared with all
 ROUNDS = 3
 
@@ -53,24 +56,46 @@ def polytope(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return np.concatenate([turned, -turned], axis=1)
 
 
-def filed(rows: DataFrame, tables: int, probes: int, seed: int) -> DataFrame:
-    """Each vector once for each table and each of its nearest signed axes there; vectors of each length have their own files."""
+def drawers_of(vectors: int) -> int:
+    """Drawers in a file, about the fourth root of the number of vectors and a power of two."""
+    return 2 ** max(1, round(np.log2(max(vectors, 2)) / 4))
+
+
+def distances(vectors: np.ndarray, signs: np.ndarray, most: int) -> np.ndarray:
+    """How far each unit vector is from the first signed axes of a rotation, from 0 for its nearest."""
+    along = polytope(vectors, signs)
+    half = along.shape[1] // 2
+    along = along / np.linalg.norm(along[:, :half], axis=1)[:, None]
+    used = min(half, max(1, most // 2))
+    along = np.concatenate([along[:, :used], along[:, half : half + used]], axis=1)
+    return (along.max(axis=1)[:, None] - along) ** 2
+
+
+def filed(rows: DataFrame, tables: int, probes: int, drawers: int, seed: int) -> DataFrame:
+    """Each vector once for each table and file in which its nearest drawers lie, with these; vectors of each length have their own files."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
             for width, alike in whole.groupby(whole["vector"].map(len)):
-                signs = rotations(width, tables, seed)
-                for start in range(0, len(alike), 1000):
-                    batch = alike.iloc[start : start + 1000]
+                signs = rotations(width, 2 * tables, seed)
+                for start in range(0, len(alike), 500):
+                    batch = alike.iloc[start : start + 500]
                     vectors = np.stack(batch["vector"].to_numpy())
                     for table in range(tables):
-                        along = polytope(vectors, signs[table])
-                        most = min(probes, 2 * width)
-                        axes = np.argpartition(-along, most - 1, axis=1)[:, :most] if most > 1 else along.argmax(1)[:, None]
-                        again = np.repeat(np.arange(len(batch)), axes.shape[1])
-                        yield pd.DataFrame({"width": width, "file": table * along.shape[1] + axes.ravel(), "id": batch["id"].to_numpy()[again], "vector": batch["vector"].to_numpy()[again]})
-
-    return rows.mapInPandas(run, "width int, file long, id long, vector array<double>")
+                        axes, inner = distances(vectors, signs[2 * table], 1 << 30), distances(vectors, signs[2 * table + 1], drawers)
+                        if probes == 1:
+                            who, file, within = np.arange(len(batch)), axes.argmin(axis=1), [[d] for d in inner.argmin(axis=1).tolist()]
+                        else:
+                            both = (axes[:, :, None] + inner[:, None, :]).reshape(len(batch), -1)
+                            most = min(probes, both.shape[1])
+                            places = np.sort(np.argpartition(both, most - 1, axis=1)[:, :most], axis=1)
+                            found = np.stack([np.repeat(np.arange(len(batch)), most), places.ravel() // inner.shape[1]])
+                            begins = np.flatnonzero(np.concatenate([[True], (found[:, 1:] != found[:, :-1]).any(axis=0)]))
+                            who, file = found[:, begins]
+                            within = np.split(places.ravel() % inner.shape[1], begins[1:])
+                        yield pd.DataFrame({"width": width, "file": table * axes.shape[1] + file, "drawers": within, "id": batch["id"].to_numpy()[who], "vector": batch["vector"].to_numpy()[who]})
+
+    return rows.mapInPandas(run, "width int, file long, drawers array<int>, id long, vector array<double>")
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", tables: int = TABLES, probes: int = PROBES, seed: int = 1) -> DataFrame:
@@ -92,30 +117,43 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
             return pd.DataFrame({"query_id": [], "neighbour": [], "score": []})
         found = found.sort_values("id")
         ids, there, out = found["id"].to_numpy(), np.stack(found["vector"].to_numpy()), []
+        drawer = np.array([d[0] for d in found["drawers"]])
+        held = {d: np.flatnonzero(drawer == d) for d in np.unique(drawer).tolist()}
         for start in range(0, len(queries), 500):
             some = queries.iloc[start : start + 500]
-            own = some["id"].to_numpy()[:, None]
-            scores = np.where(own == ids, -np.inf, np.einsum("qd,nd->qn", np.stack(some["vector"].to_numpy()), there))
+            own, vectors = some["id"].to_numpy()[:, None], np.stack(some["vector"].to_numpy())
+            scores = np.full((len(some), len(ids)), -np.inf)
+            for d, rows in held.items():
+                asking = np.flatnonzero([d in wanted for wanted in some["drawers"]])
+                scores[np.ix_(asking, rows)] = np.einsum("qd,nd->qn", vectors[asking], there[rows])
+            scores[own == ids] = -np.inf
             best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
             out.append(pd.DataFrame({"query_id": np.repeat(own.ravel(), best.shape[1]), "neighbour": ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()}))
         out = pd.concat(out)
         return out[out["score"] > -np.inf]
 
+    def split(rows: DataFrame, most: int, name: str) -> DataFrame:
+        """The number of parts for the rows of each file; at most one row for each length, table and signed axis."""
+        return F.broadcast(rows.groupBy("width", "file").agg(F.ceil(F.count("*") / most).cast("int").alias(name)))
+
     def best(asked: DataFrame, shelved: DataFrame, most: int) -> DataFrame:
-        # At most one row for each length, table and signed axis.
-        parts = shelved.groupBy("width", "file").agg(F.ceil(F.count("*") / most).cast("int").alias("parts"))
-        shelved = shelved.join(F.broadcast(parts), ["width", "file"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
-        asked = asked.join(F.broadcast(parts), ["width", "file"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-        met = asked.groupBy("width", "file", "part").cogroup(shelved.groupBy("width", "file", "part")).applyInPandas(search, "query_id long, neighbour long, score double")
+        parts, shares = split(shelved, most, "parts"), split(asked, FILE_ROWS, "shares")
+        own = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+        every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        placed = lambda rows: rows.join(parts, ["width", "file"]).join(shares, ["width", "file"])
+        shelved = placed(shelved).withColumn("part", own("parts")).withColumn("share", every("shares")).drop("parts", "shares")
+        asked = placed(asked).withColumn("share", own("shares")).withColumn("part", every("parts")).drop("parts", "shares")
+        met = asked.groupBy("width", "file", "part", "share").cogroup(shelved.groupBy("width", "file", "part", "share")).applyInPandas(search, "query_id long, neighbour long, score double")
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour")
         ranked = met.groupBy("query_id", "neighbour").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
         return ranked.where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int").alias("rank"), F.col("neighbour").alias(id_col), "score")
 
     def in_one_file(rows: DataFrame) -> DataFrame:
-        return rows.select(F.size("vector").alias("width"), F.lit(0).alias("file"), F.col("id").alias("id"), F.col("vector").alias("vector"))
+        return rows.select(F.size("vector").alias("width"), F.lit(0).alias("file"), F.array(F.lit(0)).alias("drawers"), F.col("id").alias("id"), F.col("vector").alias("vector"))
 
     queries = rows.where(is_query)
-    found = best(filed(queries, tables, probes, seed), filed(kept, tables, 1, seed), FILE_ROWS).checkpoint()
+    drawers = drawers_of(kept.count())
+    found = best(filed(queries, tables, probes, drawers, seed), filed(kept, tables, 1, drawers, seed), FILE_ROWS).checkpoint()
     full = found.where(F.col("rank") == k).select("query_id")
     short = queries.join(full, queries["id"] == full["query_id"], "left_anti").checkpoint()
     if short.isEmpty():

@@ -29,6 +29,7 @@ def test_conversations_are_read_back(spark):
         turns = [t[1:] for t in sorted(turns)]
         assert [tuple(t) for t in found[conv].turns] == turns
         assert found[conv].trained == "".join(text for role, text in turns if role == "assistant")
+        assert found[conv].formatted.count("<turn>") == found[conv].formatted.count("</turn>") == len(turns)
     assert "plain text" in found[71].formatted
     assert chat.format_conversations(frame.limit(0)).count() == 0
 

@@ -33,6 +33,27 @@ def test_nearest_vectors(spark):
     assert [i for _, i, _ in found[40]] == list(range(2000, 2020))  # ties go to the smaller id
 
 
+def test_queries_meet_a_share_that_falls_with_the_table(spark):
+    rng, shares = np.random.default_rng(7), []
+    for count in (1000, 16000):
+        frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(count, 32)))], "id long, vector array<double>")
+        drawers = neighbours.drawers_of(count)
+        shelved, asked = (neighbours.filed(frame.where(f"id % {n} = 0"), 2, probes, drawers, 1) for n, probes in ((1, 1), (100, neighbours.PROBES)))
+        held = shelved.groupBy("file", F.col("drawers")[0].alias("drawer")).count()
+        met = asked.select("id", "file", F.explode("drawers").alias("drawer")).join(held, ["file", "drawer"]).agg(F.sum("count")).first()[0]
+        shares.append(met / (2 * count * (count // 100)))
+    assert shares[1] < 0.7 * shares[0]
+
+
+def test_files_and_their_queries_are_split(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 16)))], "vec_id long, embedding array<double>")
+    whole = neighbours.nearest(frame, F.col("id") % 5 == 0, k=3)
+    rows = sorted(map(tuple, whole.collect()))
+    monkeypatch.setattr(neighbours, "FILE_ROWS", 3)
+    assert sorted(map(tuple, neighbours.nearest(frame, F.col("id") % 5 == 0, k=3).collect())) == rows
+
+
 def test_few_and_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [-1.0, 0.0])], "vec_id long, embedding array<double>")
     found = neighbours.nearest(frame, F.col("id") == 0, probes=4).collect()
