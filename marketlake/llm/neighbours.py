@@ -98,6 +98,14 @@ def filed(rows: DataFrame, tables: int, probes: int, drawers: int, seed: int) ->
     return rows.mapInPandas(run, "width int, file long, drawers array<int>, id long, vector array<double>")
 
 
+def highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Which are the k highest finite scores of each row; of equal ones the first."""
+    most = min(k, scores.shape[1])
+    least = np.partition(scores, scores.shape[1] - most, axis=1)[:, scores.shape[1] - most, None]
+    above, level = scores > least, scores == least
+    return (above | level & (level.cumsum(axis=1) <= most - above.sum(axis=1)[:, None])) & (scores > -np.inf)
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", tables: int = TABLES, probes: int = PROBES, seed: int = 1) -> DataFrame:
     """The k vectors found nearest to each query, or all where there are fewer: query_id, rank from 1, the neighbour's id and score.
 
@@ -122,15 +130,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
         for start in range(0, len(queries), 500):
             some = queries.iloc[start : start + 500]
             own, vectors = some["id"].to_numpy()[:, None], np.stack(some["vector"].to_numpy())
-            scores = np.full((len(some), len(ids)), -np.inf)
+            scores, wanted = np.full((len(some), len(ids)), -np.inf), np.zeros((len(some), 1 + max(held)), bool)
+            looked = np.concatenate(some["drawers"].to_numpy())
+            asker = np.repeat(np.arange(len(some)), some["drawers"].map(len))
+            wanted[asker[looked <= max(held)], looked[looked <= max(held)]] = True
             for d, rows in held.items():
-                asking = np.flatnonzero([d in wanted for wanted in some["drawers"]])
+                asking = np.flatnonzero(wanted[:, d])
                 scores[np.ix_(asking, rows)] = np.einsum("qd,nd->qn", vectors[asking], there[rows])
             scores[own == ids] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            out.append(pd.DataFrame({"query_id": np.repeat(own.ravel(), best.shape[1]), "neighbour": ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()}))
-        out = pd.concat(out)
-        return out[out["score"] > -np.inf]
+            who, where = np.nonzero(highest(scores, k))
+            out.append(pd.DataFrame({"query_id": own.ravel()[who], "neighbour": ids[where], "score": scores[who, where]}))
+        return pd.concat(out)
 
     def split(rows: DataFrame, most: int, name: str) -> DataFrame:
         """The number of parts for the rows of each file; at most one row for each length, table and signed axis."""
