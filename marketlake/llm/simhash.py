@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.llm.components import connected_components
-from marketlake.llm.frames import spare_name, text_digest
+from marketlake.llm.frames import join_counted, spare_name, text_digest
 
 SEED = 42
 BLOCKS = 4
@@ -92,19 +92,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
     components but never name one. One row per input row.
     """
     rows = with_fingerprints(docs.select(F.col(id_col), F.col(text_col)), shingle, text_col).select(id_col, "fingerprint").checkpoint()
-    return rows.join(components_of(rows, max_bits, F.min(id_col)), "fingerprint").select(id_col, "fingerprint", F.col("kept").alias("component_id"))
+    named = components_of(rows, max_bits, F.col(id_col)).checkpoint()
+    return join_counted(rows, named, "fingerprint", "rows").select(id_col, "fingerprint", F.col("kept").alias("component_id"))
 
 
-def components_of(rows: DataFrame, max_bits: int, kept: Column) -> DataFrame:
-    """For each distinct fingerprint, the aggregate ``kept`` over its component."""
+def components_of(rows: DataFrame, max_bits: int, value: Column) -> DataFrame:
+    """For each distinct fingerprint its number of rows, and the smallest ``value`` in its component as ``kept``."""
     if max_bits not in (0, 2):
         raise ValueError("max_bits must be 0 or 2")
+    prints = rows.groupBy("fingerprint").agg(F.min(value).alias("kept"), F.count("*").alias("rows"))
     if max_bits == 0:
-        return rows.groupBy("fingerprint").agg(kept.alias("kept"))
-    roots = connected_components(close_links(rows.select("fingerprint").distinct())).withColumnRenamed("node", "fingerprint")
-    placed = rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    chosen = placed.groupBy("root").agg(kept.alias("kept"))
-    return placed.select("fingerprint", "root").distinct().join(chosen, "root").select("fingerprint", "kept")
+        return prints
+    roots = connected_components(close_links(prints.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
+    placed = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return placed.drop("kept").join(placed.groupBy("root").agg(F.min("kept").alias("kept")), "root").select("fingerprint", "rows", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -116,7 +117,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, i
     name = spare_name(docs, "digest")
     rows = with_fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), shingle)
     rows = rows.select("id", text_digest("text").alias("digest"), "fingerprint").checkpoint()
-    first = F.min(F.struct(F.col("id").isNull().alias("last"), F.col("id"), F.col("digest")))
+    first = F.struct(F.col("id").isNull().alias("last"), F.col("id"), F.col("digest"))
     kept = components_of(rows, max_bits, first).select(F.col("kept.id").alias("kept_id"), F.col("kept.digest").alias("kept_digest")).distinct()
     marked = docs.withColumn(name, text_digest(text_col))
     found = marked.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.col(name) == F.col("kept_digest")))

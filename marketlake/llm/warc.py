@@ -3,8 +3,9 @@
 Each record is a gzip member of its own, so one can be read without its file.
 The capture index lists where every record lies, sorted by the URL's key (host
 reversed, then path) and packed into compressed blocks. A small directory holds
-the first key of each block. A lookup finds its block there by binary search,
-reads that block, and then only the record's bytes.
+the first key and page of each block. A lookup finds its block there by binary
+search, its line in that block in the same way, and then reads only the record's
+bytes, so many captures of one URL cost no more than those of many.
 
 Files go through Arrow's file systems, so the folder can be local or in an
 object store, as long as every worker reaches it. A task that runs again writes
@@ -18,7 +19,7 @@ import hashlib
 import posixpath
 import re
 import uuid
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -31,10 +32,12 @@ BLOCK_LINES = 2000
 MOST_BLOCKS = 500_000  # larger archives get larger blocks, so the directory stays small enough to send to every task
 SLICE = 500
 FILE_BYTES = 256 << 20
+READ_BYTES = 8 << 20  # compressed records that one task reads back
 LEAST_SHARED = 100  # payloads below this size are never stored by reference
+REPEATED = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"  # the standard's name for revisits of an equal payload
 WRITTEN_AT = "2025-01-01T00:00:00Z"
 LINE = "key string, page_id long, file string, at long, size long"
-ENTRY = "first_key string, file string, at long, size long"
+ENTRY = "first_key string, first_page long, file string, at long, size long"
 CAPTURE = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload string"
 
 
@@ -51,13 +54,14 @@ def url_key(url: str | None) -> str:
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """A response, or a revisit without payload that names the response it repeats."""
     kind, body = ("revisit", b"") if refers_to is not None else ("response", payload)
+    record_id = f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"
     fields = [
-        ("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Date", WRITTEN_AT),
+        ("WARC-Type", kind), ("WARC-Record-ID", record_id), ("WARC-Date", WRITTEN_AT),
         ("WARC-Target-URI", re.sub(r"[\r\n]", "%0A", url or "")), ("WARC-Payload-Digest", f"sha256:{digest}"),
         ("X-Payload-Length", len(payload)), ("Content-Type", "text/html"), ("Content-Length", len(body)),
     ]
     if refers_to is not None:
-        fields.insert(2, ("WARC-Refers-To", f"<urn:page:{refers_to}>"))
+        fields[2:2] = [("WARC-Refers-To", f"<urn:page:{refers_to}>"), ("WARC-Profile", REPEATED)]
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields) + "\r\n"
     return head.encode() + body + b"\r\n\r\n"
 
@@ -135,7 +139,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def write_index(lines: DataFrame, folder: str) -> DataFrame:
-    """Packs sorted index lines into compressed blocks; returns and keeps the directory: first_key, file, at and size of each."""
+    """Packs sorted index lines into compressed blocks; returns and keeps the directory: first_key, first_page, file, at and size of each."""
     length = max(BLOCK_LINES, lines.count() // MOST_BLOCKS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +161,18 @@ def write_index(lines: DataFrame, folder: str) -> DataFrame:
 
 def block(out: Members, rows: list[dict]) -> tuple:
     lines = [" ".join("-" if x is None else str(x) for x in row.values()) for row in rows]
-    return (rows[0]["key"], *out.add("\n".join(lines).encode()))
+    return (rows[0]["key"], rows[0]["page_id"], *out.add("\n".join(lines).encode()))
+
+
+def place(key: str, page_id: int | None) -> tuple[str, bool, int]:
+    """Sorts as the index does: by key, then page, missing ones first."""
+    return key, page_id is not None, page_id or 0
+
+
+def index_lines(data: bytes) -> tuple[list[tuple], list[list[str]]]:
+    """The places of a block's lines, and for each the file, start and size of its record."""
+    lines = [line.split(" ") for line in data.decode().split("\n")]
+    return [place(key, None if page == "-" else int(page)) for key, page, *_ in lines], [line[2:] for line in lines]
 
 
 def read_captures(asked: DataFrame, directory: DataFrame, folder: str) -> DataFrame:
@@ -167,32 +182,29 @@ def read_captures(asked: DataFrame, directory: DataFrame, folder: str) -> DataFr
     Pages that the archive lacks are left out. Asked rows count once.
     """
     # At most MOST_BLOCKS entries and one for each task that wrote the index.
-    entries = asked.sparkSession.sparkContext.broadcast(sorted(map(tuple, directory.select("first_key", "file", "at", "size").collect())))
+    found = [(place(e.first_key, e.first_page), e.file, e.at, e.size) for e in directory.collect()]
+    entries = asked.sparkSession.sparkContext.broadcast(sorted(found))
     key = F.udf(lambda url: url_key(url), "string")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks, files = entries.value, Reader(folder)
-        firsts, last, lines = [b[0] for b in blocks], -1, []
+        firsts, last, places, records = [b[0] for b in blocks], -1, [], []
         for rows in rows_of(batches):
             found = []
             for row in rows:
-                wanted = f"{row['key']} {'-' if row['page_id'] is None else row['page_id']} "
-                at = max(0, bisect_left(firsts, row["key"]) - 1)
-                while at < len(blocks) and firsts[at] <= row["key"]:
+                wanted = place(row["key"], row["page_id"])
+                at = max(0, bisect_left(firsts, wanted) - 1)
+                while at < len(blocks) and firsts[at] <= wanted:
                     if at != last:
-                        last, lines = at, files.read(*blocks[at][1:]).decode().split("\n")
-                    begin = bisect_left(lines, row["key"], key=lambda line: line.split(" ", 1)[0])
-                    for line in lines[begin:]:
-                        if not line.startswith(row["key"] + " "):
-                            break
-                        if line.startswith(wanted):
-                            name, start, size = line.split(" ")[2:]
-                            found.append(capture(files.read(name, int(start), int(size))))
+                        last, (places, records) = at, index_lines(files.read(*blocks[at][1:]))
+                    for name, start, size in records[bisect_left(places, wanted) : bisect_right(places, wanted)]:
+                        found.append(capture(files.read(name, int(start), int(size))))
                     at += 1
             yield table(found, CAPTURE)
 
     keyed = asked.select(F.col("page_id").cast("long"), key("url").alias("key")).distinct()
-    return keyed.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(read, CAPTURE)
+    size = asked.sparkSession.read.parquet(posixpath.join(folder, "lines")).agg(F.sum("size")).first()[0] or 0
+    return keyed.repartitionByRange(1 + size // READ_BYTES, "key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(read, CAPTURE)
 
 
 def capture(data: bytes) -> tuple:

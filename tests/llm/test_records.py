@@ -1,5 +1,6 @@
 """Chat templates and WARC archives as exact round trips; licences, quality and the corpus pipeline."""
 
+import gzip
 import hashlib
 import random
 import re
@@ -50,12 +51,27 @@ def test_archives_are_read_back(spark, tmp_path, monkeypatch):
         first = 200 if html == large and number not in (None, 200) else None
         assert (r.record_type, r.refers_to) == (("revisit", first) if first else ("response", None))
         assert r.payload == (None if first else html or "")
+    stored = gzip.decompress(b"".join(f.read_bytes() for f in sorted((tmp_path / "archive").glob("warc-*.gz")))).decode()
+    assert stored.count("WARC-Type: revisit") == stored.count("WARC-Profile: ") == 4
+    ids = re.findall("WARC-Record-ID: (.*)", stored)
+    assert len(ids) == len(set(ids)) == len(pages)
     some = warc.read_captures(frame.where("page_id = 4"), directory, str(tmp_path / "archive")).collect()
     assert [r.page_id for r in some] == [4]
     nothing = warc.write_archive(frame.limit(0), str(tmp_path / "none"))
     assert warc.read_captures(frame, nothing, str(tmp_path / "none")).count() == 0
 
 
+def test_many_captures_of_one_url_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_LINES", 50)
+    monkeypatch.setattr(warc, "READ_BYTES", 50_000)
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("http://one.example/").alias("url"), F.concat(F.lit("<p>"), F.col("id")).alias("html"))
+    pages = pages.union(pages.where("page_id = 7"))
+    found = warc.read_captures(pages, warc.write_archive(pages, str(tmp_path / "archive")), str(tmp_path / "archive"))
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 1500
+    assert sorted((r.page_id, r.payload) for r in found.collect()) == sorted([*((i, f"<p>{i}") for i in range(3000)), (7, "<p>7")])
+
+
 def test_licenses(spark):
     mit = "Copyright (c) 2020 Some Person\n\n" + licenses.MIT.replace("sublicense", "sub-license").upper()
     rows = spark.createDataFrame([
