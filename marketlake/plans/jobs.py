@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import analytics, approx, buyers, history, learning, quality, reports, star, wording
+from marketlake.operators import analytics, approx, buyers, history, learning, quality, recommend, reports, star, wording
 from marketlake.operators.checks import check_unique
 from marketlake.operators.cleaning import CLEANERS
 from marketlake.operators.curated import zip_centroid
@@ -368,6 +368,11 @@ def customer_repeat_interval(spark: SparkSession, folder: str) -> DataFrame:
     return buyers.customer_repeat_interval(t.processed("orders"), t.processed("customers"))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    p = Tables(spark, folder).processed
+    return recommend.product_recommendations(p("order_items"), p("orders"), p("customers"))
+
+
 def review_complaint_words(spark: SparkSession, folder: str) -> DataFrame:
     return wording.review_complaint_words(Tables(spark, folder).processed("order_reviews"))
 

@@ -2,8 +2,9 @@
 
 Files are parsed by Spark's CSV reader on the executors: a byte-order mark
 is dropped, double-quoted values may hold doubled quotes and line breaks,
-and text keeps its spaces.  Quoted line breaks make a file unsplittable, so
-``multi_line`` is a per-file option; files without them split across tasks.
+and text keeps its spaces.  Files are read line by line, so several tasks share
+a large one.  Only files whose quoted texts hold line breaks are read whole, each
+by one task; ``multi_line`` says which.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import types as T
 from marketlake.plans.store import LayerStore
 from marketlake.sources.tables import SOURCE_SCHEMAS
 
+# Sources whose texts hold line breaks.
+WITH_LINE_BREAKS = frozenset({"order_reviews"})
+
 # Tokens a CSV export uses for a missing value (the defaults of the pandas CSV reader),
 # read as NULL together with the empty field.
 MISSING_TOKENS = (
@@ -66,7 +70,7 @@ def _require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A CSV file (or folder of parts) as text columns, missing-value tokens as NULL."""
     _require_path(spark, path)
     raw = _reader(spark, multi_line).csv(path)
@@ -99,7 +103,7 @@ def infer_types(text: DataFrame) -> DataFrame:
 
 
 def csv_ingest(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Read one CSV source: with a schema, columns are cast to it by header name; otherwise inferred."""
     text = read_csv_text(spark, path, multi_line)
@@ -137,7 +141,7 @@ def load_manifest(
 
     def load(name: str, path: str):
         def run() -> int:
-            store.write(layer, run_id, name, csv_ingest(spark, path, SOURCE_SCHEMAS.get(name), (multi_line or {}).get(name, True)))
+            store.write(layer, run_id, name, csv_ingest(spark, path, SOURCE_SCHEMAS.get(name), (multi_line or {}).get(name, name in WITH_LINE_BREAKS)))
             return store.count(layer, run_id, name)
 
         return run

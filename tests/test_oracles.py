@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marketlake.operators import analytics, buyers, cleaning, history, quality, reports, star, wording
+from marketlake.operators import analytics, buyers, cleaning, history, quality, recommend, reports, star, wording
 from marketlake.plans import jobs, pipeline
 from tests.conftest import data_root
 from tests.oracle import assert_same, duckdb_rows
@@ -55,6 +55,7 @@ CASES = {
     "customer_repeat_interval": (buyers.CUSTOMER_REPEAT_INTERVAL_SQL, False),
     "review_complaint_words": (wording.REVIEW_COMPLAINT_WORDS_SQL, False),
     "city_spelling_map": (wording.CITY_SPELLING_MAP_SQL, False),
+    "product_recommendations": (recommend.PRODUCT_RECOMMENDATIONS_SQL, False),
     "source_null_profile": (quality.SOURCE_NULL_PROFILE_SQL, False),
     "source_duplicate_summary": (quality.SOURCE_DUPLICATE_SUMMARY_SQL, False),
     "rejected_rows_quarantine": (quality.REJECTED_ROWS_QUARANTINE_SQL, False),
