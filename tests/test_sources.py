@@ -21,6 +21,18 @@ def test_a_failed_export_leaves_the_table(spark):
     assert jdbc.replace_table(spark.range(3), DATABASE, "sales", {}) == 3  # also after a failure
 
 
+def test_ranges_hold_as_many_rows_although_keys_are_missing(spark):
+    """Nine tenths of the keys are missing, most of them in one gap; one row has none."""
+    kept = spark.range(40_000).where("id < 3000 or id > 39000 or id % 400 = 0").select("id", F.lit("x").alias("v"))
+    total = jdbc.replace_table(kept.union(spark.createDataFrame([(None, "no key")], "id long, v string")), DATABASE, "gaps", {})
+    read = jdbc.read_in_ranges(spark, DATABASE, "gaps", "id", 8, {}, kept.schema)
+    held = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == total and 7 <= len(held) <= 9 and max(held) < 2 * total / 8
+    assert read.where("id is not null").exceptAll(kept).isEmpty() and read.where("id is null").count() == 1
+    jdbc.replace_table(kept.limit(0), DATABASE, "gaps", {})
+    assert jdbc.read_in_ranges(spark, DATABASE, "gaps", "id", 8, {}).count() == 0
+
+
 def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
     lines = "\n".join(f'{i},"text, ""{i}"""' for i in range(5000))
     (tmp_path / "large.csv").write_text(f"n,t\n{lines}\n")
