@@ -115,8 +115,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, length: int, percent: int) ->
     return met.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def links(docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links a, b that join all nodes with similar sets, directly or over others.
+def groups(docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFrame:
+    """Each node with its root, which all nodes share that similar sets join, directly or over others.
 
     ``docs`` has the columns digest and text; ``sets`` a row for each node with
     its signature and the digest of one of its texts.
@@ -136,7 +136,8 @@ def links(docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFr
     near = confirmed(likely, texts, length, percent).checkpoint()
 
     roots = connected_components(near)
-    placed = filed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = lambda rows, name: rows.join(roots.withColumnsRenamed({"node": name, "root": f"{name}_root"}), name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
+    placed = rooted(filed, "node").withColumnRenamed("node_root", "root")
     mixed = placed.groupBy("band", "word").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").drop("least", "most")
     placed = placed.join(mixed, ["band", "word"]).join(wanted.select("node", "bands"), "node")
     parts = F.ceil(F.col("held") / PART).cast("int")
@@ -145,7 +146,9 @@ def links(docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFr
     here = F.expr("l.band = r.band and l.word = r.word and l.part = r.part and l.node > r.node and l.root <> r.root")
     first = F.expr("array_position(zip_with(l.bands, r.bands, (x, y) -> x = y), true) = l.band + 1")  # a pair that shares several bands counts once
     rest = left.join(right, here & first & (similarity("l.bands", "r.bands") >= bound(percent))).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-    return near.union(confirmed(rest, texts, length, percent))
+    late = rooted(rooted(confirmed(rest, texts, length, percent), "a"), "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+    merged = connected_components(late).withColumnsRenamed({"node": "node_root", "root": "last"})
+    return rooted(sets.select("node"), "node").join(merged, "node_root", "left").select("node", F.coalesce("last", "node_root").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,8 +166,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     rows = sketched(source, shingle).checkpoint()
     filled = rows.where("n_shingles > 0")
     sets = filled.groupBy("node").agg(F.min("id").alias("least"), F.count("*").alias("rows"), F.min("digest").alias("digest"), F.any_value("bands").alias("bands")).checkpoint()
-    roots = connected_components(links(source.select("digest", "text"), sets, shingle, percent))
-    placed = sets.select("node", "least", "rows").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = sets.select("node", "least", "rows").join(groups(source.select("digest", "text"), sets, shingle, percent), "node")
     named = placed.join(placed.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "rows", "component_id").checkpoint()
     grouped = join_counted(filled.select("id", "n_shingles", "node"), named, "node", "rows").select("id", "n_shingles", "component_id")
     alone = rows.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
