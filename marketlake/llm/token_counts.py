@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from marketlake.llm.bpe import byte_letters
 
 SLICE = 2000  # documents whose words share one trie
+LONG = 200  # bytes; few words share so much, so longer ones are scored one by one
 
 
 class PieceTrie:
@@ -39,6 +40,7 @@ class PieceTrie:
             for byte in piece:
                 node = step.setdefault(node * 256 + byte, len(step) + 1)
             ends[node] = -float(np.log(rank + 2))
+        self.next, self.ends = step, ends
         self.keys = np.array(sorted(step), np.int64)
         self.nodes = np.array([step[k] for k in self.keys.tolist()], np.int64)
         self.score = np.full(len(step) + 1, -np.inf)
@@ -96,6 +98,20 @@ def best_counts(words: list[bytes], pieces: PieceTrie) -> list[int]:
     return result.tolist()
 
 
+def best_count(word: bytes, pieces: PieceTrie) -> int:
+    """The same number for a single word, in time that grows with its length."""
+    best = [(0.0, 0)] + [(-np.inf, 0)] * len(word)  # score and, negative, tokens of what precedes each byte
+    for start, (score, tokens) in enumerate(best):
+        node = 0
+        for end in range(start, len(word)):
+            node = pieces.next.get(node * 256 + word[end])
+            if node is None:
+                break
+            if node in pieces.ends:
+                best[end + 1] = max(best[end + 1], (score + pieces.ends[node], tokens - 1))
+    return -best[-1][1]
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Words and unigram tokens of each whole text.
 
@@ -114,7 +130,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 batch = whole.slice(begin, SLICE)
                 texts = [(t.as_py() or "").encode().split() for t in batch.column(1)]
                 distinct = sorted(set(chain.from_iterable(texts)))
-                tokens = dict(zip(distinct, best_counts([b" " + w for w in distinct], pieces)))
+                short = [w for w in distinct if len(w) <= LONG]
+                tokens = dict(zip(short, best_counts([b" " + w for w in short], pieces)))
+                tokens |= {w: best_count(b" " + w, pieces) for w in distinct if len(w) > LONG}
                 totals = [sum(map(tokens.__getitem__, words)) for words in texts]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(totals, pa.int64())], names=schema.names)
 

@@ -60,3 +60,9 @@ def test_counts_are_those_of_the_most_probable_split(spark):
     for i, text in enumerate(texts):
         words = (text or "").encode().split()
         assert found[i] == (len(words), sum(pieces(b" " + w) for w in words))
+    assert token_counts.count_tokens(rows.limit(0), PATH).count() == 0
+    # Words on both sides of the length from which they are scored one by one, and a very long one.
+    words = [b" " + b"qxinternational" * n for n in (1, 12, 13, 14, 20)]
+    known = token_counts.read_pieces(open(PATH, encoding="utf-8").read())
+    assert [token_counts.best_count(w, known) for w in words] == token_counts.best_counts(words, known) == [pieces(w) for w in words]
+    assert token_counts.best_count(b"word" * 100_000, known) == 100_000 * pieces(b"word")
