@@ -31,11 +31,18 @@ NAMES = {
     "MIT": ["MIT License"],
     "ISC": ["ISC License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 License"],
+    "GPL-1.0": ["GNU General Public License, version 1", "GNU GPL v1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2", "GNU LGPL v2"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
+    "GFDL-1.2": ["GNU Free Documentation License, version 1.2", "GNU FDL v1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3", "GNU FDL v1.3"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "MPL 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "Artistic-1.0-Perl": ["Artistic License", "Artistic License 1.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC0-1.0": ["CC0 1.0"],
