@@ -15,14 +15,16 @@ from marketlake.functions.columns import elapsed_hours
 
 
 def approx_monthly_buyers(orders_enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact distinct orders and approximate distinct persons per purchase month."""
+    """Exact distinct orders and approximate distinct persons per purchase month.
+
+    The two are counted apart: in one aggregate, every order would hold a
+    sketch of its own until the orders are counted.
+    """
+    month = [F.year("order_purchase_timestamp").alias("year"), F.month("order_purchase_timestamp").alias("month")]
     dated = orders_enriched.where(F.col("order_purchase_timestamp").isNotNull())
-    return dated.groupBy(
-        F.year("order_purchase_timestamp").alias("year"), F.month("order_purchase_timestamp").alias("month")
-    ).agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("approx_buyers"),
-    )
+    orders = dated.select(*month, "order_id").distinct().groupBy("year", "month").agg(F.count("order_id").alias("order_count"))
+    buyers = dated.groupBy(*month).agg(F.approx_count_distinct("customer_unique_id", rsd).alias("approx_buyers"))
+    return orders.join(buyers, ["year", "month"])
 
 
 def approx_delivery_hours_quantiles(orders: DataFrame, customers: DataFrame, accuracy: int = 10000) -> DataFrame:

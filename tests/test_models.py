@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -29,6 +30,13 @@ def test_approx_buyers_within_bounds(spark, sf001):
     assert within5 >= 0.95 * len(exact)
 
 
+def test_buyers_are_not_sketched_per_order(spark, sf001, capsys):
+    """A sketch takes some kilobytes, so there is one for each month and task only."""
+    jobs.approx_monthly_buyers(spark, sf001).explain("formatted")
+    keys = re.findall(r"Keys \[\d+\]: (.*)\nFunctions \[\d+\]: .*approx_count_distinct", capsys.readouterr().out)
+    assert keys and not [k for k in keys if "order_id" in k]
+
+
 def test_delivery_quantiles_within_rank_bounds(spark, sf001):
     t = Tables(spark, sf001)
     got = {r.customer_state: r for r in jobs.approx_delivery_hours_quantiles(spark, sf001).collect()}
