@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 _MARKER = re.compile(r"^(\d{12})-([0-9a-z_]+)$")
 _PIECE = "_ml_piece"
 CURRENT = "current"
+COMPRESSION = "zstd"  # keys are hexadecimal texts, which it halves
 
 
 class LayerStore:
@@ -69,15 +70,16 @@ class LayerStore:
     def write(self, layer: str, run_id: str, table: str, df: DataFrame, pieces: str | None = None, keep: list[str] | None = None) -> str:
         """Write one table of a run; a second attempt of the same run replaces it.
 
-        With the expression ``pieces``, each of its values has a folder of its own.  ``keep`` are
+        With the expression ``pieces``, each of its values has a folder of its own, with a file from
+        each task that has such rows: the rows are not shuffled once more for this.  ``keep`` are
         folders of an earlier version whose rows belong to the table as well.
         """
         path = self.table_path(layer, run_id, table)
         if pieces is None:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
             folders = [path]
         else:
-            df.withColumn(_PIECE, F.expr(pieces)).hint("rebalance", _PIECE).write.mode("overwrite").partitionBy(_PIECE).parquet(path)
+            df.withColumn(_PIECE, F.expr(pieces)).write.mode("overwrite").partitionBy(_PIECE).parquet(path, compression=COMPRESSION)
             folders = [f"{path}/{name}" for name in self._names(path) if name.startswith(f"{_PIECE}=")] or [path]
         places = [f.removeprefix(f"{self.root}/{layer}/") for f in [*(keep or []), *folders]]
         self._tables.setdefault((layer, run_id), {})[table] = {"folders": places, "schema": df.schema.jsonValue()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,15 @@ def test_a_version_names_folders_of_an_earlier_one(spark):
     assert store.read_run("curated", "r3", "t").columns == ["id", "v"]
 
 
+def test_pieces_are_written_by_the_tasks_that_hold_their_rows(spark):
+    """No further shuffle gathers a piece's rows, and files are compressed well."""
+    store = new_store(spark)
+    store.write("curated", "r1", "t", spark.range(0, 1000, 1, 4), pieces="id % 2")
+    files = [file.removeprefix("file://") for file in store.read_run("curated", "r1", "t").inputFiles()]
+    assert len(files) == 4 * 2
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_a_catalog_that_fails_is_an_error(spark, monkeypatch):
     store = new_store(spark)
     monkeypatch.setattr(LayerStore, "database", lambda self, layer, run_id=None: "no`name")
