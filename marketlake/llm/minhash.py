@@ -9,9 +9,10 @@ estimates the similarity with a standard error under 0.02. Candidates that may
 reach the bound are compared on their full sets.
 
 Documents with the same set are one node, so copies are never paired. The nodes
-of a band value are first compared with the smallest of them only. That joins
-most groups, and afterwards only nodes that are still in different groups are
-compared with each other.
+of a band value are first compared with the smallest of them only, and of these
+smallest ones a node first meets the one it shares most bands with. That joins
+most groups with one link a node, and afterwards only nodes that are still in
+different groups are compared with each other.
 """
 
 from __future__ import annotations
@@ -127,17 +128,30 @@ def groups(docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataF
     wanted = sets.join(filed.select("node").distinct(), "node").select("node", "digest", "bands").checkpoint()
     texts = docs.groupBy("digest").agg(F.any_value("text").alias("text")).join(wanted.select("node", "digest"), "digest").select("node", "text").checkpoint()
 
-    def signed(pairs: DataFrame, side: str) -> DataFrame:
-        return pairs.join(wanted.select(F.col("node").alias(side), F.col("bands").alias(f"bands_{side}")), side)
+    def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+        """Pairs a, b of nodes with their roots, of those that are in different groups."""
+        for side in ("a", "b"):
+            pairs = pairs.join(roots.withColumnsRenamed({"node": side, "root": f"{side}_root"}), side)
+        return pairs.where("a_root <> b_root")
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(wanted.select(F.col("node").alias(side), F.col("bands").alias(f"bands_{side}")), side)
+        return pairs.where(similarity("bands_a", "bands_b") >= bound(percent))
+
+    def merged(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The roots of all nodes after the groups of similar pairs are joined."""
+        links = apart(confirmed(pairs, texts, length, percent), roots).select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+        last = connected_components(links).withColumnsRenamed({"root": "last", "node": "root"})
+        return roots.join(last, "root", "left").select("node", F.coalesce("last", "root").alias("root")).checkpoint()
 
     firsts = filed.groupBy("band", "word").agg(F.min("node").alias("b"))
-    stars = filed.join(firsts, ["band", "word"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-    likely = signed(signed(stars, "a"), "b").where(similarity("bands_a", "bands_b") >= bound(percent))
-    near = confirmed(likely, texts, length, percent).checkpoint()
+    stars = filed.join(firsts, ["band", "word"]).where("node <> b").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("common")).checkpoint()
+    nearest = stars.groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
+    roots = merged(wanted.select("node", F.col("node").alias("root")), likely(nearest))
+    roots = merged(roots, likely(apart(stars, roots)))
 
-    roots = connected_components(near)
-    rooted = lambda rows, name: rows.join(roots.withColumnsRenamed({"node": name, "root": f"{name}_root"}), name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
-    placed = rooted(filed, "node").withColumnRenamed("node_root", "root")
+    placed = filed.join(roots, "node")
     mixed = placed.groupBy("band", "word").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").drop("least", "most")
     placed = placed.join(mixed, ["band", "word"]).join(wanted.select("node", "bands"), "node")
     parts = F.ceil(F.col("held") / PART).cast("int")
@@ -146,9 +160,7 @@ def groups(docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataF
     here = F.expr("l.band = r.band and l.word = r.word and l.part = r.part and l.node > r.node and l.root <> r.root")
     first = F.expr("array_position(zip_with(l.bands, r.bands, (x, y) -> x = y), true) = l.band + 1")  # a pair that shares several bands counts once
     rest = left.join(right, here & first & (similarity("l.bands", "r.bands") >= bound(percent))).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-    late = rooted(rooted(confirmed(rest, texts, length, percent), "a"), "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
-    merged = connected_components(late).withColumnsRenamed({"node": "node_root", "root": "last"})
-    return rooted(sets.select("node"), "node").join(merged, "node_root", "left").select("node", F.coalesce("last", "node_root").alias("root"))
+    return sets.select("node").join(merged(roots, rest), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

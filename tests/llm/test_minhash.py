@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from marketlake.llm import minhash, queries
+from marketlake.llm import components, minhash, queries
 from marketlake.llm.repeats import WordHashes
 from tests.llm.test_duplicates import groups
 
@@ -59,6 +59,25 @@ def test_groups_of_common_shingles(spark, monkeypatch):
     assert minhash.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_a_group_of_near_copies_has_one_link_a_document(spark, monkeypatch):
+    dice, counts = random.Random(8), []
+    base, texts = [str(n) for n in range(300)], []
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(5):
+            copy[dice.randrange(300)] = str(dice.randrange(10**6))
+        texts.append((len(texts), " ".join(copy)))
+
+    def connected(links):
+        counts.append(links.count())
+        return components.connected_components(links)
+
+    monkeypatch.setattr(minhash, "connected_components", connected)
+    found = minhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert [r.doc_id for r in found.where("kept").collect()] == [0]
+    assert sum(counts) < 2 * len(texts)
+
+
 def test_estimates_follow_the_similarity(spark):
     dice, rows = np.random.default_rng(6), []
     for size in (20, 300, 5000):
