@@ -2,16 +2,16 @@
 
 Files are parsed by Spark's CSV reader on the executors: a byte-order mark
 is dropped, double-quoted values may hold doubled quotes and line breaks,
-and text keeps its spaces.  Files are read line by line, so several tasks share
-a large one.  Only files whose quoted texts hold line breaks are read whole, each
-by one task; ``multi_line`` says which.
+and text keeps its spaces.  Several tasks share a large file.  Where quoted texts
+hold line breaks, which ``multi_line`` tells, lines are first put together to
+records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,15 +46,8 @@ MISSING_TOKENS = (
 )
 
 
-def _reader(spark: SparkSession, multi_line: bool):
-    return (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("mode", "FAILFAST")
-    )
+def _options(multi_line: bool) -> dict[str, str]:
+    return {"multiLine": str(multi_line).lower(), "quote": '"', "escape": '"', "encoding": "UTF-8", "mode": "FAILFAST"}
 
 
 def _missing_as_null(c: str) -> Column:
@@ -70,10 +63,47 @@ def _require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(path)
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Columns file, number (from 1) and record: the records of CSV files whose quoted texts may hold line breaks.
+
+    A line goes on with the record before it if the file has an odd number of
+    quotes up to there.  Each block of a file counts its own quotes, and only
+    the blocks' totals are gathered.  Lines end with a line feed, which a
+    carriage return may precede.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
+    )
+    so_far = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    odd = F.pmod(F.sum("quotes").over(so_far) - F.col("quotes"), F.lit(2))
+    # How many records have begun in the block, if it begins outside quotes and if it begins inside them.
+    begun = lines.withColumn("odd", odd).select("*", F.sum(1 - F.col("odd")).over(so_far).alias("outside"), F.sum("odd").over(so_far).alias("inside")).checkpoint()
+    totals = begun.groupBy("file", "block").agg(F.sum("quotes"), F.max("outside"), F.max("inside")).collect()
+    starts, last = [], None
+    for file, block, quotes, outside, inside in sorted(map(tuple, totals)):
+        if file != last:
+            last, within, before = file, 0, 0
+        starts.append((file, block, within, before))
+        before += inside if within else outside
+        within = (within + quotes) % 2
+    known = spark.createDataFrame(starts, "file string, block long, within long, before long")
+    number = F.col("before") + F.when(F.col("within") == 1, F.col("inside")).otherwise(F.col("outside"))
+    parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
+    records = begun.join(F.broadcast(known), ["file", "block"]).groupBy("file", number.alias("number")).agg(F.array_join(parts["value"], "\n").alias("record"))
+    return records.withColumn("record", F.regexp_replace("record", "\\r\\z", ""))
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A CSV file (or folder of parts) as text columns, missing-value tokens as NULL."""
     _require_path(spark, path)
-    raw = _reader(spark, multi_line).csv(path)
+    raw = spark.read.options(header=True, **_options(multi_line)).csv(path)
+    if multi_line and raw.columns:
+        rows = read_records(spark, path).where("number > 1 and record <> ''")
+        raw = rows.select(F.from_csv("record", ", ".join(f"`{c}` string" for c in raw.columns), _options(True)).alias("row")).select("row.*")
     return raw.select(*[_missing_as_null(c).alias(c) for c in raw.columns])
 
 
@@ -116,7 +146,7 @@ def csv_ingest(
 
 
 def read_reviews_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The reviews export: quoted comments span lines, so the file is read whole per task."""
+    """The reviews export: quoted comments span lines."""
     return csv_ingest(spark, path, schema, multi_line=True)
 
 
