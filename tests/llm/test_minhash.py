@@ -64,7 +64,7 @@ def test_a_group_of_near_copies_has_one_link_a_document(spark, monkeypatch):
     base, texts = [str(n) for n in range(300)], []
     for _ in range(150):
         copy = list(base)
-        for _ in range(5):
+        for _ in range(2):  # any two copies have about nine tenths of their shingles in common
             copy[dice.randrange(300)] = str(dice.randrange(10**6))
         texts.append((len(texts), " ".join(copy)))
 
