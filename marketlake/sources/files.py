@@ -68,8 +68,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     A line goes on with the record before it if the file has an odd number of
     quotes up to there.  Each block of a file counts its own quotes, and only
-    the blocks' totals are gathered.  Lines end with a line feed, which a
-    carriage return may precede.
+    the blocks' totals are gathered.  So a field that holds quotes must be quoted
+    itself.  Lines end with a line feed, which a carriage return may precede.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
