@@ -31,6 +31,7 @@ BUCKET_BYTES = 24 << 20  # text whose windows meet in one bucket
 SLICE = 2000
 KNOWN_WORDS = 300_000
 PACKED = {"ids": np.int64, "digests": np.uint32, "counts": np.uint32, "hashes": np.uint64}
+MARKED = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), *[(n, pa.binary()) for n in ("ids", "digests", "counts", "bits")]])
 LAST = np.iinfo(np.int64).max
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -92,30 +93,35 @@ def dealt(rows: DataFrame, length: int, buckets: int) -> DataFrame:
     return rows.mapInArrow(run, "bucket int, ids binary, digests binary, counts binary, hashes binary")
 
 
-def marked(bucket: pd.DataFrame, shards: int) -> pd.DataFrame:
+def marked(bucket: pa.Table, shards: int) -> pa.Table:
     """One bit for each window of a bucket: whether a document with a smaller id has it too.
 
     Documents without such a window are left out. The others are packed by
     shard, as they came: ids, digests, numbers of windows, then all bits, each
-    document's beginning with a new byte.
+    document's beginning with a new byte. Windows are sorted a sixteenth at a
+    time, since sorting takes several times the memory of what it sorts.
     """
     ids, digests, counts, hashes = (unpacked(bucket[n], k) for n, k in PACKED.items())
-    owner = np.repeat(ids, counts)
-    order = np.argsort(hashes)
-    ranked = hashes[order]
-    group = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-    least = np.repeat(np.minimum.reduceat(owner[order], group), np.diff([*group, len(ranked)]))
+    owner = np.repeat(np.unique(ids, return_inverse=True)[1].astype(np.uint32), counts)
+    part = hashes.view(np.uint8)[7::8] >> 4  # the highest four bits
     later = np.zeros(len(hashes), bool)
-    later[order] = owner[order] > least
+    for k in range(16):
+        order = np.flatnonzero(part == k)
+        order = order[np.argsort(hashes[order])]
+        if not len(order):
+            continue
+        ranked, owners = hashes[order], owner[order]
+        group = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        later[order] = owners > np.repeat(np.minimum.reduceat(owners, group), np.diff([*group, len(ranked)]))
     ends = np.cumsum(counts.astype(np.int64))
     starts = ends - counts
-    some = np.flatnonzero(np.add.reduceat(later, starts, dtype=np.int64))
+    some = np.flatnonzero(np.logical_or.reduceat(later, starts))
     shard, out = (ids[some].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(shards), []
     for k in np.unique(shard).tolist():
         own = some[shard == k]
         bits = b"".join(np.packbits(later[a:z]).tobytes() for a, z in zip(starts[own].tolist(), ends[own].tolist()))
-        out.append((k, bucket["bucket"].iloc[0], ids[own].tobytes(), digests[own].tobytes(), counts[own].tobytes(), bits))
-    return pd.DataFrame(out, columns=["shard", "bucket", "ids", "digests", "counts", "bits"])
+        out.append((k, bucket["bucket"][0].as_py(), ids[own].tobytes(), digests[own].tobytes(), counts[own].tobytes(), bits))
+    return pa.Table.from_arrays([pa.array([row[i] for row in out], f.type) for i, f in enumerate(MARKED)], schema=MARKED)
 
 
 def gathered(shard: pd.DataFrame) -> pd.DataFrame:
@@ -130,8 +136,8 @@ def gathered(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": [i for i, _ in found], "digest": [d for _, d in found], "marks": marks})
 
 
-def unpacked(column: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(value.as_buffer(), kind) for value in column])
 
 
 def lost_words(marks: bytes, bucket: np.ndarray, words: int, length: int) -> np.ndarray:
@@ -160,7 +166,7 @@ def without_repeats(docs: DataFrame, length: int = WORDS, id_col: str = "doc_id"
     names = [spare_name(docs, n) for n in ("mark_id", "mark_digest", "marks")]
     rows = docs.select(*[c.alias(n) for c, n in zip(identity(id_col, text_col), names)], F.col(text_col).alias("text"))
     buckets = max(1, -(-input_bytes(rows, "text") // BUCKET_BYTES))
-    found = dealt(rows, length, buckets).groupBy("bucket").applyInPandas(lambda b: marked(b, buckets), "shard int, bucket int, ids binary, digests binary, counts binary, bits binary")
+    found = dealt(rows, length, buckets).groupBy("bucket").applyInArrow(lambda b: marked(b, buckets), "shard int, bucket int, ids binary, digests binary, counts binary, bits binary")
     marks = found.groupBy("shard").applyInPandas(gathered, "id long, digest long, marks binary").toDF(*names)
     kept = docs.drop(words_col, removed_col)
     met = kept.withColumns(dict(zip(names, identity(id_col, text_col)))).join(marks, names[:2], "left").select(*kept.columns, names[2])

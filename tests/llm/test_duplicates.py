@@ -2,7 +2,10 @@
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 
 from marketlake.llm import repeats, simhash
@@ -114,3 +117,17 @@ def test_texts_without_repeats_are_unchanged(spark):
     text = "  kept\n\n as   it is \t"
     rows = spark.createDataFrame([(1, text), (2, "other")], "doc_id long, text string")
     assert {r.text for r in repeats.without_repeats(rows).collect()} == {text, "other"}
+
+
+def test_a_bucket_needs_little_more_memory_than_its_windows():
+    hashes = np.random.default_rng(4).integers(0, 1 << 63, 1_000_000, np.uint64) * np.uint64(2)
+    hashes[-100:] = hashes[:100]  # the last document repeats the first
+    ids, digests, counts = np.arange(10_000), np.zeros(10_000, np.uint32), np.full(10_000, 100, np.uint32)
+    bucket = pa.table({"bucket": [0], "ids": [ids.tobytes()], "digests": [digests.tobytes()], "counts": [counts.tobytes()], "hashes": [hashes.tobytes()]})
+    tracemalloc.start()
+    found = repeats.marked(bucket, 1).to_pylist()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [np.frombuffer(r["ids"], np.int64).tolist() for r in found] == [[9999]]
+    assert np.unpackbits(np.frombuffer(found[0]["bits"], np.uint8)).sum() == 100
+    assert most < 3 * hashes.nbytes
