@@ -9,15 +9,18 @@ estimates the similarity with a standard error under 0.02. Candidates that may
 reach the bound are compared on their full sets.
 
 Documents with the same set are one node, so copies are never paired. The nodes
-of a band value are first compared with the smallest of them only, and of these
-smallest ones a node first meets the one it shares most bands with. That joins
-most groups with one link a node, and afterwards only nodes that are still in
-different groups are compared with each other.
+of a band value are first compared with one of them only, the centre, which is
+the one that meets most others, and of these centres a node meets the one it
+shares most bands with. An original has more in common with its copies than
+they have with each other, so this joins most groups with one link a node.
+Afterwards only nodes that are still in different groups are compared with each
+other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,7 @@ STRIDE = 2048  # shingles hashed at once
 ERRORS = 4  # standard errors by which an estimate may stay below the bound
 PART = 2000  # nodes of one band value that are compared in one task
 SLICE = 1000
+WORTH = 20  # turns go on while more than one in so many compared pairs is similar
 
 
 def shingles(text: str | None, length: int, known: WordHashes) -> np.ndarray:
@@ -125,31 +129,38 @@ def groups(docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataF
     filed = sets.select("node", F.posexplode("bands").alias("band", "word"))
     shared = filed.groupBy("band", "word").agg(F.count("*").alias("held")).where("held > 1")
     filed = filed.join(shared, ["band", "word"]).checkpoint()
-    wanted = sets.join(filed.select("node").distinct(), "node").select("node", "digest", "bands").checkpoint()
+    fellows = filed.groupBy("node").agg(F.sum("held").alias("fellows"))
+    wanted = sets.join(fellows, "node").select("node", "digest", "bands", "fellows").checkpoint()
     texts = docs.groupBy("digest").agg(F.any_value("text").alias("text")).join(wanted.select("node", "digest"), "digest").select("node", "text").checkpoint()
 
-    def apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-        """Pairs a, b of nodes with their roots, of those that are in different groups."""
-        for side in ("a", "b"):
-            pairs = pairs.join(roots.withColumnsRenamed({"node": side, "root": f"{side}_root"}), side)
-        return pairs.where("a_root <> b_root")
-
     def likely(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             pairs = pairs.join(wanted.select(F.col("node").alias(side), F.col("bands").alias(f"bands_{side}")), side)
-        return pairs.where(similarity("bands_a", "bands_b") >= bound(percent))
+        return pairs.where(similarity("bands_a", "bands_b") >= bound(percent)).select("a", "b")
 
-    def merged(roots: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The roots of all nodes after the groups of similar pairs are joined."""
-        links = apart(confirmed(pairs, texts, length, percent), roots).select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
-        last = connected_components(links).withColumnsRenamed({"root": "last", "node": "root"})
+    def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+        """The roots of all nodes after the groups of linked nodes are joined."""
+        for side in ("a", "b"):
+            links = links.join(roots.withColumnsRenamed({"node": side, "root": f"{side}_root"}), side)
+        last = connected_components(links.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))).withColumnsRenamed({"root": "last", "node": "root"})
         return roots.join(last, "root", "left").select("node", F.coalesce("last", "root").alias("root")).checkpoint()
 
-    firsts = filed.groupBy("band", "word").agg(F.min("node").alias("b"))
-    stars = filed.join(firsts, ["band", "word"]).where("node <> b").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("common")).checkpoint()
-    nearest = stars.groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
-    roots = merged(wanted.select("node", F.col("node").alias("root")), likely(nearest))
-    roots = merged(roots, likely(apart(stars, roots)))
+    roots = wanted.select("node", F.col("node").alias("root"))
+    for turn in count():
+        # The centre of a band value is the node that meets most others, as the original of many copies does; in later turns it varies.
+        weight = F.col("fellows") * (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1000)) if turn else 1)
+        placed = filed.join(roots.join(wanted.select("node", "fellows"), "node"), "node")
+        centres = placed.groupBy("band", "word").agg(F.max(F.struct(weight.alias("weight"), "node", "root")).alias("centre"), F.min("root").alias("least"), F.max("root").alias("most"))
+        mixed = placed.join(centres.where("least <> most").select("band", "word", "centre"), ["band", "word"]).checkpoint()
+        filed = mixed.select("band", "word", "node", "held")
+        shared = mixed.where("root <> centre.root").groupBy(F.col("node").alias("a"), F.col("centre.node").alias("b")).agg(F.count("*").alias("common"))
+        tried = likely(shared.groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))).checkpoint()
+        links = confirmed(tried, texts, length, percent).checkpoint()
+        found = links.count()
+        if found:
+            roots = merged(roots, links)
+        if found * WORTH <= tried.count():
+            break
 
     placed = filed.join(roots, "node")
     mixed = placed.groupBy("band", "word").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").drop("least", "most")
@@ -160,7 +171,7 @@ def groups(docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataF
     here = F.expr("l.band = r.band and l.word = r.word and l.part = r.part and l.node > r.node and l.root <> r.root")
     first = F.expr("array_position(zip_with(l.bands, r.bands, (x, y) -> x = y), true) = l.band + 1")  # a pair that shares several bands counts once
     rest = left.join(right, here & first & (similarity("l.bands", "r.bands") >= bound(percent))).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-    return sets.select("node").join(merged(roots, rest), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    return sets.select("node").join(merged(roots, confirmed(rest, texts, length, percent)), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -78,6 +78,26 @@ def test_a_group_of_near_copies_has_one_link_a_document(spark, monkeypatch):
     assert sum(counts) < 2 * len(texts)
 
 
+def test_copies_that_are_only_like_their_original_are_compared_with_it(spark, monkeypatch):
+    dice, counts, confirmed = random.Random(9), [], minhash.confirmed
+    base = [str(n) for n in range(300)]
+    texts = [(0, " ".join(base))]
+    for _ in range(150):
+        copy = list(base)
+        for n in range(5):  # 0.87 like the original, 0.76 like each other
+            copy[60 * n + dice.randrange(5, 55)] = str(dice.randrange(10**6))
+        texts.append((len(texts), " ".join(copy)))
+
+    def counted(pairs, *rest):
+        counts.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(minhash, "confirmed", counted)
+    found = minhash.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert [r.doc_id for r in found.where("kept").collect()] == [0]
+    assert sum(counts) < 2 * len(texts)
+
+
 def test_estimates_follow_the_similarity(spark):
     dice, rows = np.random.default_rng(6), []
     for size in (20, 300, 5000):
